@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White-space characters trimmed from text values.
+WHITESPACE = " \t\n\r\f"
+
 
 def trimmed(col: str | Column) -> Column:
-    """Trim surrounding white space; an empty result becomes null.
+    """Trim surrounding white space (space, tab, newline, carriage return, form feed); empty becomes null.
 
-    ``btrim``-style trimming of spaces alone would keep tabs and newlines, so
-    this strips every white-space character at both ends.
+    ``btrim`` with an explicit character set strips tabs and newlines too, and
+    is far cheaper per row than a regular expression.
     """
     c = F.col(col) if isinstance(col, str) else col
-    t = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
+    return F.nullif(F.btrim(c, F.lit(WHITESPACE)), F.lit(""))
 
 
 def normalized_name(col: str | Column) -> Column:

@@ -48,7 +48,9 @@ def deed_current(deeds: DataFrame) -> DataFrame:
 
     Running it on the feed with every row doubled gives the same table.
     """
-    return latest_per_key(clean_deeds(deeds), ["deed_id"], ["recorded_at"])
+    # Cleaning does not touch deed_id or recorded_at, so it runs after the
+    # shuffle, once per current deed instead of once per delivered record.
+    return clean_deeds(latest_per_key(deeds, ["deed_id"], ["recorded_at"]))
 
 
 def assessment_current(assessments: DataFrame, parcels: DataFrame) -> DataFrame:

@@ -11,22 +11,20 @@ latest version per key over the written changes; it equals the batch
 current table over the same records, whatever the arrival order, batch
 split or restarts.
 
-Neighborhood counts are maintained from per-deed state: when a deed's
-version changes, the old version's contribution is retracted and the new
-one added, and the sink stores the signed changes per batch id. Counts are
-their sum per neighborhood.
+Neighborhood counts are maintained from the same per-deed state: when a
+deed's version changes, the old version's contribution is retracted and the
+new one added, and the sink stores the signed changes per batch id. Counts
+are their sum per neighborhood.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tractlens import schemas
 from tractlens.functions.labels import BLACK, WHITE
@@ -131,75 +129,88 @@ def current_indicator_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # Neighborhood counts ---------------------------------------------------------------
 
-_COUNT_FIELDS = ("deeds", "sale_count", "ibuyer_buyer", "sfr_buyer", "sfr_seller", "ibuyer_seller", "white_seller", "black_seller", "white_buyer", "black_buyer")
-COUNT_DELTAS = T.StructType(
-    [T.StructField("npa_id", T.IntegerType())] + [T.StructField(c, T.LongType()) for c in _COUNT_FIELDS]
-)
-_STATE = T.StructType(
-    [T.StructField("recorded_at", T.LongType()), T.StructField("npa_id", T.IntegerType())]
-    + [T.StructField(c, T.LongType()) for c in _COUNT_FIELDS]
+_COUNT_FIELDS = (
+    "deeds",
+    "sale_count",
+    "ibuyer_buyer",
+    "sfr_buyer",
+    "sfr_seller",
+    "ibuyer_seller",
+    "white_seller",
+    "black_seller",
+    "white_buyer",
+    "black_buyer",
 )
 
 
-def _contribution(row) -> list[int]:
-    def flag(v) -> int:
-        return int(v) if v is not None and not pd.isna(v) and int(v) == 1 else 0
-
-    return [
-        1,
-        0 if row["deed_file_name"] is None or pd.isna(row["deed_file_name"]) else 1,
-        flag(row["ibuyer_buyer"]),
-        flag(row["sfr_buyer"]),
-        flag(row["sfr_seller"]),
-        flag(row["ibuyer_seller"]),
-        int(row["race_desc_seller"] == WHITE),
-        int(row["race_desc_seller"] == BLACK),
-        int(row["race_desc_buyer"] == WHITE),
-        int(row["race_desc_buyer"] == BLACK),
-    ]
-
-
-def _count_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Signed count changes of one deed when a newer version arrives."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    stamps = pdf["recorded_at"].astype("int64") // 1000 if pd.api.types.is_datetime64_any_dtype(pdf["recorded_at"]) else pdf["recorded_at"]
-    best_i = int(stamps.to_numpy().argmax())
-    best = pdf.iloc[best_i]
-    best_stamp = int(stamps.iloc[best_i])
-    rows = []
-    if state.exists:
-        old = state.get
-        if old[0] >= best_stamp:
-            return
-        rows.append([old[1], *[-v for v in old[2:]]])
-    new = _contribution(best)
-    npa = None if pd.isna(best["npa_id"]) else int(best["npa_id"])
-    rows.append([npa, *new])
-    state.update((best_stamp, npa, *new))
-    yield pd.DataFrame(rows, columns=["npa_id", *_COUNT_FIELDS])
+def _contributions(deeds: DataFrame) -> DataFrame:
+    """What one deed version adds to its neighborhood's counts."""
+    def flag(c: str):
+        return F.coalesce((F.col(c) == 1).cast("long"), F.lit(0).cast("long"))
 
+    def race(c: str, value: str):
+        return F.coalesce((F.col(c) == value).cast("long"), F.lit(0).cast("long"))
 
-def region_count_changes(spark: SparkSession, source: str, table_dir: str, checkpoint: str, files_per_batch: int | None = None):
-    """Stream deeds from ``source`` and store signed neighborhood count changes at ``table_dir``."""
-    stream = clean_deeds(read_stream(spark, source, schemas.DEEDS, files_per_batch)).select(
+    return deeds.select(
         "deed_id",
         "recorded_at",
         "npa_id",
-        "deed_file_name",
-        "ibuyer_buyer",
-        "sfr_buyer",
-        "sfr_seller",
-        "ibuyer_seller",
-        "race_desc_seller",
-        "race_desc_buyer",
-    )
-    changes = stream.groupBy("deed_id").applyInPandasWithState(
-        _count_changes, COUNT_DELTAS, _STATE, "append", GroupStateTimeout.NoTimeout
+        F.lit(1).cast("long").alias("deeds"),
+        F.col("deed_file_name").isNotNull().cast("long").alias("sale_count"),
+        *[flag(c).alias(c) for c in ("ibuyer_buyer", "sfr_buyer", "sfr_seller", "ibuyer_seller")],
+        race("race_desc_seller", WHITE).alias("white_seller"),
+        race("race_desc_seller", BLACK).alias("black_seller"),
+        race("race_desc_buyer", WHITE).alias("white_buyer"),
+        race("race_desc_buyer", BLACK).alias("black_buyer"),
     )
+
+
+def _count_change_sink(table_dir: str):
+    """Sink that turns each batch's new deed versions into signed neighborhood count changes.
+
+    The versions written by earlier batches hold each deed's previous
+    version; only those of deeds touched by this batch are read back. Rows
+    are written under the batch id, so a replayed batch reads the same earlier
+    batches and rewrites the same files.
+    """
+    versions_dir = os.path.join(table_dir, "versions")
+    changes_dir = os.path.join(table_dir, "changes")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # Store this batch's versions first and read them back, so the rest of
+        # the step is a plain batch job over files.
+        here = os.path.join(versions_dir, f"batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(here)
+        touched = spark.read.parquet(here)
+        earlier = spark.read.parquet(versions_dir).where(F.col("batch_id") < batch_id).drop("batch_id")
+        prev = latest_per_key(earlier.join(touched.select("deed_id"), "deed_id", "left_semi"), ["deed_id"], ["recorded_at"])
+        prev = prev.select("deed_id", *[F.col(c).alias(f"_prev_{c}") for c in prev.columns if c != "deed_id"])
+        pair = touched.join(prev, "deed_id", "left").where(
+            F.col("_prev_recorded_at").isNull() | (F.col("recorded_at") > F.col("_prev_recorded_at"))
+        )
+        added = pair.select("npa_id", *_COUNT_FIELDS)
+        removed = pair.where(F.col("_prev_recorded_at").isNotNull()).select(
+            F.col("_prev_npa_id").alias("npa_id"), *[(-F.col(f"_prev_{c}")).alias(c) for c in _COUNT_FIELDS]
+        )
+        delta = added.unionByName(removed).groupBy("npa_id").agg(*[F.sum(c).alias(c) for c in _COUNT_FIELDS])
+        delta.write.mode("overwrite").parquet(os.path.join(changes_dir, f"batch_id={batch_id}"))
+
+    return sink
+
+
+def region_count_changes(spark: SparkSession, source: str, table_dir: str, checkpoint: str, files_per_batch: int | None = None):
+    """Stream deeds from ``source`` and store signed neighborhood count changes at ``table_dir``.
+
+    The latest version of each deed lives in the state store; each batch's
+    changed deeds retract their previous version's counts and add the new.
+    """
+    stream = _contributions(clean_deeds(read_stream(spark, source, schemas.DEEDS, files_per_batch)))
+    latest = _latest_state(stream, ["deed_id"], ["recorded_at"])
     return (
-        changes.writeStream.outputMode("append")
+        latest.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_changes(table_dir))
+        .foreachBatch(_count_change_sink(table_dir))
         .trigger(availableNow=True)
         .start()
     )
@@ -208,8 +219,9 @@ def region_count_changes(spark: SparkSession, source: str, table_dir: str, check
 def region_counts_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current counts per neighborhood with at least one current deed."""
     path = os.path.join(table_dir, "changes")
+    fields = [T.StructField("npa_id", T.IntegerType())] + [T.StructField(c, T.LongType()) for c in _COUNT_FIELDS[1:]]
     if not os.path.exists(path):
-        return spark.createDataFrame([], COUNT_DELTAS).drop("deeds")
+        return spark.createDataFrame([], T.StructType(fields))
     changes = spark.read.parquet(path)
     sums = changes.groupBy("npa_id").agg(*[F.sum(c).cast("long").alias(c) for c in _COUNT_FIELDS])
     return sums.where(F.col("deeds") > 0).drop("deeds")
