@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlens.operators import current, linkage, parties, regions
+from tractlens.session import materialize
 from tractlens.sources import tables
 
 
@@ -63,6 +64,38 @@ def cohort_rows(spark: SparkSession, data_dir: str, cohort: str) -> DataFrame:
 COHORTS = ("sold_by_person", "sold_to_person", "resales")
 
 
+def all_cohort_rows(spark: SparkSession, data_dir: str, columns, cohorts=COHORTS) -> DataFrame:
+    """The named cohorts stacked with a ``cohort`` label and a ``row_order`` id, written once.
+
+    ``row_order`` is deed_id, or first_deed_id for resales. Both price cohorts
+    come from one pass over the analysis table (a sale may belong to both), and
+    the stacked rows are materialized because every caller reads them more
+    than once.
+    """
+    columns = list(dict.fromkeys(columns))
+    parts = []
+    price = [c for c in cohorts if c != "resales"]
+    if price:
+        a = analysis(spark, data_dir)
+        tests = {
+            "sold_by_person": (F.col("entity_type_coarse_seller") == parties.PERSONAL)
+            & F.col("entity_type_coarse_buyer").isin(parties.PERSONAL, parties.INSTITUTIONAL),
+            "sold_to_person": (F.col("entity_type_coarse_buyer") == parties.PERSONAL)
+            & F.col("entity_type_coarse_seller").isin(parties.PERSONAL, parties.INSTITUTIONAL),
+        }
+        labels = F.filter(F.array(*[F.when(tests[c], F.lit(c)) for c in price]), lambda x: x.isNotNull())
+        parts.append(
+            a.select(F.explode(labels).alias("cohort"), F.col("deed_id").alias("row_order"), *columns)
+        )
+    if "resales" in cohorts:
+        r = cohort_rows(spark, data_dir, "resales")
+        parts.append(r.select(F.lit("resales").alias("cohort"), F.col("first_deed_id").alias("row_order"), *columns))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return materialize(out)
+
+
 def indicator_names(latest: DataFrame) -> dict[str, list[str]]:
     """Distinct lower-cased indicator names per kind; bounded by the variable catalog, not the rows."""
     rows = latest.select("kind", F.lower("name").alias("name")).distinct().limit(100001).collect()

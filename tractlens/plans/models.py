@@ -12,6 +12,7 @@ from tractlens.operators.density import kernel_density
 from tractlens.plans import inputs
 from tractlens.plans.sqlparts import ANALYSIS_CHAIN
 from tractlens.schemas import HOUSE_LABELS
+from tractlens.session import materialize
 
 PRESET = design.ModelSpec()
 
@@ -42,10 +43,6 @@ MODE_COLUMNS = (
 )
 
 
-def _order_col(cohort: str) -> str:
-    return "first_deed_id" if cohort == "resales" else "deed_id"
-
-
 # Responses -------------------------------------------------------------------
 
 
@@ -109,7 +106,8 @@ SELECT deed_id, y, npa_id, sale_year, race_desc_seller, buyer_full_entity_type,
 
 
 def _fitted(spark: SparkSession, data_dir: str, spec: design.ModelSpec = PRESET):
-    frame = preset_frame(spark, data_dir, spec)
+    # The frame is read three times (levels, Gram, group sums): write it once.
+    frame = materialize(preset_frame(spark, data_dir, spec))
     des = design.build_design(frame, spec)
     feats = design.with_features(frame, des).select(spec.group, "y", "x")
     return frame, des, feats
@@ -134,11 +132,7 @@ def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_fit(spark: SparkSession, data_dir: str, spec: design.ModelSpec = PRESET) -> linear.MixedFit:
     _, des, feats = _fitted(spark, data_dir, spec)
-    feats = feats.persist()
-    try:
-        return linear.fit_linear_mixed(feats, des)
-    finally:
-        feats.unpersist()
+    return linear.fit_linear_mixed(feats, des)
 
 
 def fit_linear_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,71 +174,54 @@ def cell_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median of every numeric model column over each cohort."""
-    out = None
-    for cohort in inputs.COHORTS:
-        rows = inputs.cohort_rows(spark, data_dir, cohort)
-        for stat in ("mean", "median"):
-            part = describe.numeric_centers(rows, CENTER_COLUMNS, stat).select(
-                F.lit(cohort).alias("cohort"), F.lit(stat).alias("stat"), "column_name", "value"
-            )
-            out = part if out is None else out.unionByName(part)
-    return out
+    rows = inputs.all_cohort_rows(spark, data_dir, CENTER_COLUMNS)
+    return describe.numeric_centers(rows, CENTER_COLUMNS, ("mean", "median"), ["cohort"]).select(
+        "cohort", "stat", "column_name", "value"
+    )
 
 
 def categorical_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent value of every text model column and of sale year over each cohort."""
-    out = None
-    for cohort in inputs.COHORTS:
-        rows = inputs.cohort_rows(spark, data_dir, cohort)
-        part = describe.categorical_modes(rows, MODE_COLUMNS, _order_col(cohort)).select(
-            F.lit(cohort).alias("cohort"), "column_name", "mode", "rows"
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    rows = inputs.all_cohort_rows(spark, data_dir, MODE_COLUMNS)
+    return describe.categorical_modes(rows, MODE_COLUMNS, "row_order", ["cohort"]).select(
+        "cohort", "column_name", "mode", "rows"
+    )
 
 
-def typical_rows(spark: SparkSession, data_dir: str, cohort: str) -> DataFrame:
-    rows = inputs.cohort_rows(spark, data_dir, cohort)
-    typ = describe.typical_rows(rows, CENTER_COLUMNS, MODE_COLUMNS, _order_col(cohort))
-    return typ.withColumn("cohort", F.lit(cohort))
+def typical_rows(spark: SparkSession, data_dir: str, cohorts=inputs.COHORTS) -> DataFrame:
+    rows = inputs.all_cohort_rows(spark, data_dir, CENTER_COLUMNS + MODE_COLUMNS, cohorts)
+    return describe.typical_rows(rows, CENTER_COLUMNS, MODE_COLUMNS, "row_order", ["cohort"])
 
 
 def typical_home(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical home of each cohort: numeric centers beside categorical modes, per statistic."""
-    out = None
-    for cohort in inputs.COHORTS:
-        part = typical_rows(spark, data_dir, cohort)
-        out = part if out is None else out.unionByName(part)
-    return out.select("cohort", "stat", *CENTER_COLUMNS, *MODE_COLUMNS)
+    return typical_rows(spark, data_dir).select("cohort", "stat", *CENTER_COLUMNS, *MODE_COLUMNS)
 
 
-_GRID_SIDES = {
+# The race and party-type columns each cohort's scenarios set; resales vary intermediation.
+GRID_SIDES = {
     "sold_by_person": ("race_desc_seller", "buyer_full_entity_type"),
     "sold_to_person": ("race_desc_buyer", "seller_full_entity_type"),
     "resales": ("race_desc_seller", None),
 }
 
 
-def cohort_grid(spark: SparkSession, data_dir: str, cohort: str) -> DataFrame:
-    race_col, type_col = _GRID_SIDES[cohort]
-    grid = describe.scenario_grid(typical_rows(spark, data_dir, cohort), race_col, type_col)
-    return grid.drop("ib_intermediary_level")
+def cohort_grid(spark: SparkSession, data_dir: str, cohorts=inputs.COHORTS) -> DataFrame:
+    sides = {c: GRID_SIDES[c] for c in cohorts}
+    grid = describe.scenario_grid(typical_rows(spark, data_dir, cohorts), sides)
+    lead = ["cohort", "stat", "race", "party_type", "ib_intermediary"]
+    return grid.select(*lead, *[c for c in grid.columns if c not in lead])
 
 
 def scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical homes with race and party type, or intermediation, overridden."""
-    out = None
-    for cohort in inputs.COHORTS:
-        part = cohort_grid(spark, data_dir, cohort)
-        out = part if out is None else out.unionByName(part)
-    lead = ["cohort", "stat", "race", "party_type", "ib_intermediary"]
-    return out.select(*lead, *[c for c in out.columns if c not in lead])
+    return cohort_grid(spark, data_dir)
 
 
 def scenario_point_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted price of the mean and median first-cohort typical home per scenario, in dollars."""
     fit, des = linear_fit(spark, data_dir)
-    grid = cohort_grid(spark, data_dir, PRESET.cohort)
+    grid = cohort_grid(spark, data_dir, (PRESET.cohort,))
     pred = contrasts.predict(grid, des, fit)
     return pred.select(
         "stat", "race", "party_type", "predicted", targets.target_inverse(PRESET.target, "predicted").alias("dollars")
@@ -256,8 +233,8 @@ def scenario_point_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of first-cohort log prices by seller race and buyer type."""
-    rows = inputs.cohort_rows(spark, data_dir, "sold_by_person")
-    return describe.price_boxplot(rows)
+    rows = inputs.cohort_rows(spark, data_dir, "sold_by_person").select("race_desc_seller", "buyer_full_entity_type", "sale_price")
+    return describe.price_boxplot(materialize(rows))
 
 
 def observed_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,5 +257,5 @@ UNION ALL SELECT 'both', race_desc_seller || ' / ' || buyer_full_entity_type, co
 
 def observed_price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kernel density of observed prices of the fitted rows, prices limited to 0..1,000,000."""
-    frame = preset_frame(spark, data_dir)
-    return kernel_density(frame.where(F.col("sale_price").between(0, 1000000)), "sale_price")
+    prices = preset_frame(spark, data_dir).where(F.col("sale_price").between(0, 1000000)).select("sale_price")
+    return kernel_density(materialize(prices), "sale_price")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
@@ -28,24 +28,35 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables.
+    """The shared folder for checkpoints, streaming progress and intermediate tables.
 
-    Jobs that cut lineage or keep streaming progress write below it. It must be
-    set on the session (``spark.checkpoint.dir``); this never invents one.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). In
+    local mode, where every task runs on this machine, an unset folder is
+    replaced by a fresh temporary one; on a cluster it must be configured.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(path)
+        return path
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
+    path = tempfile.mkdtemp(prefix="tractlens-ckpt-")
+    spark.sparkContext.setCheckpointDir(path)
     return path
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the configured checkpoint folder, or a fresh local one when none is set (local runs only)."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="tractlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    """Checkpoint folder of the session, set up for ``DataFrame.checkpoint``."""
+    return checkpoint_dir(spark)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where a job reads the same intermediate several times: the upstream
+    plan runs once, lineage is cut, and a lost executor costs a re-read of
+    the written copy instead of a recomputation of the whole pipeline.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
