@@ -31,15 +31,17 @@ class Gram:
     yty: float
     ysum: float
     n: int
+    xsum: np.ndarray | None = None
 
 
 def gram(features: DataFrame, p: int) -> Gram:
     """Sufficient statistics of least squares for rows with ``x`` (array of p doubles) and ``y``."""
-    cells = p * p + p + 3
+    cells = p * p + 2 * p + 3
 
     def partial(batches):
         xtx = np.zeros((p, p))
         xty = np.zeros(p)
+        xs = np.zeros(p)
         yty = ysum = 0.0
         n = 0
         for pdf in batches:
@@ -49,10 +51,11 @@ def gram(features: DataFrame, p: int) -> Gram:
             y = pdf["y"].to_numpy(dtype=float)
             xtx += x.T @ x
             xty += x.T @ y
+            xs += x.sum(axis=0)
             yty += float(y @ y)
             ysum += float(y.sum())
             n += len(y)
-        flat = np.concatenate([xtx.ravel(), xty, [yty, ysum, float(n)]])
+        flat = np.concatenate([xtx.ravel(), xty, xs, [yty, ysum, float(n)]])
         nz = np.flatnonzero(flat)
         yield pd.DataFrame({"cell": nz.astype(np.int32), "value": flat[nz]})
 
@@ -68,7 +71,8 @@ def gram(features: DataFrame, p: int) -> Gram:
         flat[row["cell"]] = row["value"]
     xtx = flat[: p * p].reshape(p, p)
     xty = flat[p * p : p * p + p]
-    return Gram(xtx, xty, flat[-3], flat[-2], int(round(flat[-1])))
+    xsum = flat[p * p + p : p * p + 2 * p]
+    return Gram(xtx, xty, flat[-3], flat[-2], int(round(flat[-1])), xsum)
 
 
 def group_sums(features: DataFrame, group: str, p: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -119,6 +123,7 @@ class LinearFit:
     r2: float
     n: int
     rank: int
+    gram: Gram | None = None
 
     def coefficient(self, term: str) -> float | None:
         if term not in self.terms:
@@ -159,7 +164,7 @@ def fit_ols(g: Gram, terms: list[str]) -> LinearFit:
     cov = np.full((p, p), np.nan)
     cov[np.ix_(idx, idx)] = s2 * inv_k
     r2 = 1.0 - rss / tss if tss and tss > 0 else float("nan")
-    return LinearFit(terms, est, cov, float(np.sqrt(s2)), float(r2), g.n, len(idx))
+    return LinearFit(terms, est, cov, float(np.sqrt(s2)), float(r2), g.n, len(idx), gram=g)
 
 
 @dataclass
@@ -168,6 +173,8 @@ class MixedFit(LinearFit):
     group_ids: np.ndarray | None = None
     group_rows: np.ndarray | None = None
     group_effect: np.ndarray | None = None
+    ratio: float = float("nan")
+    groups: tuple | None = None
 
     def table(self) -> list[tuple]:
         rows = [r for r in super().table() if r[0] not in ("sigma", "r2")]
@@ -249,6 +256,9 @@ def fit_reml(g: Gram, groups: tuple, terms: list[str]) -> MixedFit:
         group_ids=ids,
         group_rows=n_j,
         group_effect=effects,
+        gram=g,
+        ratio=lam,
+        groups=groups,
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlens.functions import targets
-from tractlens.models import contrasts, design, linear
+from tractlens.models import contrasts, design, draws, linear
 from tractlens.operators import describe, shares
 from tractlens.operators.density import kernel_density
 from tractlens.plans import inputs
@@ -169,6 +169,79 @@ def cell_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _contrast_query(spark, data_dir, contrasts.CELL_CONTRASTS, key="cell")
 
 
+# Posterior draws and the summaries formed within them --------------------------------
+
+# Draws scored per row for WAIC: rows x draws x terms work, so fewer than the summaries use.
+WAIC_DRAWS = 4000
+
+
+def both_fits(spark: SparkSession, data_dir: str, spec: design.ModelSpec = PRESET) -> tuple[dict, design.Design, DataFrame]:
+    """The least-squares ('fe') and random-intercept ('re') fits of ``spec`` from one Gram pass."""
+    _, des, feats = _fitted(spark, data_dir, spec)
+    p = len(des.terms)
+    g = linear.gram(feats, p)
+    fits = {
+        "fe": linear.fit_ols(g, des.terms),
+        "re": linear.fit_reml(g, linear.group_sums(feats, spec.group, p), des.terms),
+    }
+    return fits, des, feats
+
+
+def posterior_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joint posterior draws (draw, term, value) of the preset least-squares price model's coefficients and scale."""
+    fit, _ = linear_fit(spark, data_dir)
+    post = draws.posterior(fit)
+    return draws.draws_long(draws.draw_table(spark, post), post)
+
+
+def _named_contrasts(spec: design.ModelSpec) -> dict[str, tuple[str, dict[str, float]]]:
+    names = contrasts.symbol_terms(spec)
+    out = {}
+    for family, table in (("gap", contrasts.GAP_CONTRASTS), ("discount", contrasts.DISCOUNT_CONTRASTS), ("cell", contrasts.CELL_CONTRASTS)):
+        if family == "cell" and spec.cohort != "sold_by_person":
+            continue
+        for name, weights in table.items():
+            out[name] = (family, {names[sym]: w for sym, w in weights.items()})
+    return out
+
+
+def contrast_draw_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap, discount and cell contrasts formed within each posterior draw of both price models, then summarized."""
+    fits, des, _ = both_fits(spark, data_dir)
+    named = _named_contrasts(des.spec)
+    family = F.create_map(*[x for n, (fam, _) in named.items() for x in (F.lit(n), F.lit(fam))])
+    parts = []
+    for model, fit in fits.items():
+        table = draws.draw_table(spark, draws.posterior(fit))
+        values = draws.contrast_draws(table, fit.terms, {n: w for n, (_, w) in named.items()})
+        parts.append(values.withColumn("model", F.lit(model)))
+    stacked = materialize(parts[0].unionByName(parts[1]))
+    return draws.draw_summary(stacked, ["model", "contrast"]).select(
+        "model", family[F.col("contrast")].alias("family"), "contrast", "mean", "sd", "lower", "upper", "draws"
+    )
+
+
+def bayes_r2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bayesian R-squared of both price models: var(mu) / (var(mu) + sigma^2) per draw, summarized."""
+    fits, _, _ = both_fits(spark, data_dir)
+    parts = []
+    for model, fit in fits.items():
+        post = draws.posterior(fit)
+        parts.append(draws.r2_draws(draws.draw_table(spark, post), fit, post).withColumn("model", F.lit(model)))
+    stacked = materialize(parts[0].unionByName(parts[1]))
+    return draws.draw_summary(stacked, ["model"], "r2")
+
+
+def waic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """WAIC of both price models from per-row log-likelihoods under posterior draws."""
+    fits, des, feats = both_fits(spark, data_dir)
+    parts = [
+        draws.waic(feats, draws.posterior(fit), WAIC_DRAWS, group=des.spec.group).select(F.lit(model).alias("model"), "*")
+        for model, fit in fits.items()
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 # Typical homes and scenarios -------------------------------------------------------
 
 
