@@ -20,6 +20,8 @@ TARGETS = {
     **{f"sp_root{k}": ("sale_price", "root", k) for k in ROOTS},
     "profit": ("profit", "identity", None),
     "log_profit": ("profit", "log", None),
+    # Binary outcome of the resale model: 1.0 when the end buyer is an institution.
+    "sold_to_institutional": ("sold_to_institutional", "identity", None),
 }
 
 

@@ -109,6 +109,19 @@ class ModelSpec:
             cols += ("sale_year",)
         return cols + (self.race_col, self.type_col)
 
+    @property
+    def race_base(self) -> str:
+        return BASE_RACE
+
+    @property
+    def type_base(self) -> str:
+        return BASE_PARTY_TYPE
+
+    @property
+    def products(self) -> tuple[tuple[str, str], ...]:
+        """Pairs of numeric columns whose product is a term, named ``a:b``."""
+        return ()
+
     @property
     def needs_indicators(self) -> bool:
         return self.neighborhood or self.demographics
@@ -119,6 +132,51 @@ class ModelSpec:
         return f"{self.cohort}_{sets}_{self.target}"
 
 
+@dataclass(frozen=True)
+class OutcomeSpec(ModelSpec):
+    """The resale model: whether the end buyer is an institution, by seller race and intermediation.
+
+    ``variant`` 'housing' controls for the house (numeric attributes, labels
+    and sale year); 'assessment' for the prior assessed value, the days since
+    that assessment, and their product.
+    """
+
+    cohort: str = "resales"
+    target: str = "sold_to_institutional"
+    variant: str = "housing"
+
+    @property
+    def race_col(self) -> str:
+        return "race_desc_seller"
+
+    @property
+    def type_col(self) -> str:
+        return "ib_intermediary"
+
+    @property
+    def type_base(self) -> str:
+        return "0"
+
+    @property
+    def numeric(self) -> tuple[str, ...]:
+        if self.variant == "assessment":
+            return ("prev_assessed_value", "days_since_prev_assessment")
+        return HOUSE_NUMERIC
+
+    @property
+    def products(self) -> tuple[tuple[str, str], ...]:
+        return (("prev_assessed_value", "days_since_prev_assessment"),) if self.variant == "assessment" else ()
+
+    @property
+    def factors(self) -> tuple[str, ...]:
+        base = HOUSE_LABELS + ("sale_year",) if self.variant == "housing" else ()
+        return base + (self.race_col, self.type_col)
+
+    @property
+    def name(self) -> str:
+        return f"{self.cohort}_{self.variant}_{self.target}"
+
+
 def model_frame(rows: DataFrame, spec: ModelSpec, indicators_wide: DataFrame | None = None) -> DataFrame:
     """Cohort rows with response ``y`` and every model column present; 'NA' text is a value."""
     frame = rows.withColumn("y", targets.target(spec.target))
@@ -150,7 +208,7 @@ class Design:
     terms: list[str] = field(default_factory=list)
 
     def __post_init__(self) -> None:
-        terms = ["intercept", *self.spec.numeric]
+        terms = ["intercept", *self.spec.numeric, *[f"{a}:{b}" for a, b in self.spec.products]]
         for f in self.spec.factors:
             terms += [f"{f}={lvl}" for lvl in self.levels[f] if lvl != self.bases[f]]
         r, t = self.spec.race_col, self.spec.type_col
@@ -167,6 +225,7 @@ class Design:
         """Array of the row's term values, in ``terms`` order."""
         parts: list[Column] = [F.lit(1.0)]
         parts += [F.col(c).cast("double") for c in self.spec.numeric]
+        parts += [F.col(a).cast("double") * F.col(b).cast("double") for a, b in self.spec.products]
         for f in self.spec.factors:
             v = F.col(f).cast("string")
             parts += [(v == lvl).cast("double") for lvl in self.levels[f] if lvl != self.bases[f]]
@@ -205,9 +264,9 @@ def build_design(frame: DataFrame, spec: ModelSpec) -> Design:
     bases = {}
     for f, lv in levels.items():
         if f == spec.race_col:
-            bases[f] = BASE_RACE
+            bases[f] = spec.race_base
         elif f == spec.type_col:
-            bases[f] = BASE_PARTY_TYPE
+            bases[f] = spec.type_base
         else:
             bases[f] = lv[0] if lv else None
     return Design(spec, levels, bases)

@@ -51,6 +51,7 @@ class Posterior:
     group_x: np.ndarray | None = None  # groups x estimable terms
     group_y: np.ndarray | None = None
     weight: np.ndarray | None = None  # lambda / (1 + n_j lambda)
+    fixed_scale: bool = False  # no residual scale to draw (logistic models)
 
     @property
     def mixed(self) -> bool:
@@ -59,7 +60,7 @@ class Posterior:
     def draw(self, d: int, seed: int) -> tuple[float, np.ndarray, np.ndarray | None]:
         """(sigma, coefficients over all terms with NaN for aliased ones, group intercepts or None)."""
         rng = np.random.default_rng([seed, int(d)])
-        s2 = self.rss / rng.chisquare(self.dof)
+        s2 = 1.0 if self.fixed_scale else self.rss / rng.chisquare(self.dof)
         z = rng.standard_normal(len(self.center))
         bk = self.center + math.sqrt(s2) * (self.chol @ z)
         beta = np.full(len(self.terms), np.nan)
@@ -93,6 +94,30 @@ def posterior(fit: LinearFit) -> Posterior:
     return post
 
 
+def logistic_posterior(fit) -> Posterior:
+    """Normal (Laplace) approximation of a logistic random-intercept fit's posterior.
+
+    Coefficients are drawn from N(b_hat, V) and each group intercept from its
+    conditional normal given the draw, u_j ~ N(u_hat_j - A_j'(b - b_hat) / h_j, 1 / h_j),
+    with A_j and h_j the cross and curvature sums at the mode.
+    """
+    keep = ~np.isnan(fit.estimate)
+    idx = np.flatnonzero(keep)
+    cov = fit.cov[np.ix_(idx, idx)]
+    chol = np.linalg.cholesky((cov + cov.T) / 2)
+    center = fit.estimate[idx].copy()
+    post = Posterior(list(fit.terms), keep, center, chol, 1.0, 0, fixed_scale=True)
+    if fit.tau > 0:
+        h = np.asarray(fit.group_curvature, dtype=float)
+        a = np.asarray(fit.group_cross, dtype=float)
+        post.group_ids = np.asarray(fit.group_ids)
+        post.group_rows = None
+        post.group_x = a
+        post.group_y = h * np.asarray(fit.group_effect, dtype=float) + a @ center
+        post.weight = 1.0 / h
+    return post
+
+
 def draw_table(spark: SparkSession, post: Posterior, n_draws: int = DEFAULT_DRAWS, seed: int = DEFAULT_SEED) -> DataFrame:
     """One row per draw: ``draw``, ``sigma``, ``beta`` (array over ``post.terms``, NaN when aliased) and ``u``.
 

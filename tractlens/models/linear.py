@@ -64,11 +64,10 @@ def gram(features: DataFrame, p: int) -> Gram:
         .mapInPandas(partial, "cell int, value double")
         .groupBy("cell")
         .agg(F.sum("value").alias("value"))
-        .collect()
+        .toPandas()
     )
     flat = np.zeros(cells)
-    for row in sums:
-        flat[row["cell"]] = row["value"]
+    flat[sums["cell"].to_numpy(dtype=np.int64)] = sums["value"].to_numpy(dtype=float)
     xtx = flat[: p * p].reshape(p, p)
     xty = flat[p * p : p * p + p]
     xsum = flat[p * p + p : p * p + 2 * p]

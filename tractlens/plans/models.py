@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlens.functions import targets
-from tractlens.models import contrasts, design, draws, linear
+from tractlens.models import contrasts, design, draws, linear, logistic
 from tractlens.operators import describe, shares
 from tractlens.operators.density import kernel_density
 from tractlens.plans import inputs
@@ -242,6 +242,48 @@ def waic(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+# The resale outcome model ----------------------------------------------------------------
+
+OUTCOME_VARIANTS = ("housing", "assessment")
+
+
+def outcome_fit(spark: SparkSession, data_dir: str, variant: str) -> tuple[logistic.LogisticFit, design.Design]:
+    """Logistic random-intercept fit of sold-to-institution on the resale cohort."""
+    _, des, feats = _fitted(spark, data_dir, design.OutcomeSpec(variant=variant))
+    return logistic.fit_logistic_mixed(feats, des), des
+
+
+def fit_logistic_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-odds coefficients of selling to an institution, with a neighborhood random intercept, for both control sets."""
+    rows = []
+    for variant in OUTCOME_VARIANTS:
+        fit, _ = outcome_fit(spark, data_dir, variant)
+        rows += [(variant, t, e, s, fit.n) for t, e, s in fit.table()]
+    return spark.createDataFrame(rows, "model string, term string, estimate double, std_error double, n bigint")
+
+
+def intermediary_table(fit: logistic.LogisticFit, spec: design.OutcomeSpec, races: list[str]) -> dict[str, dict[str, float]]:
+    """ibuyer_gap_<race>: the intermediation coefficient plus that race's interaction (none for the base race)."""
+    t = f"{spec.type_col}=1"
+    out = {}
+    for race in races:
+        key = "ibuyer_gap_" + race.split("/")[0].lower()
+        out[key] = {t: 1.0} if race == spec.race_base else {t: 1.0, f"{spec.race_col}={race}:{t}": 1.0}
+    return out
+
+
+def intermediary_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-odds effect of instant-offer intermediation on selling to an institution, per seller race, over draws."""
+    parts = []
+    for variant in OUTCOME_VARIANTS:
+        fit, des = outcome_fit(spark, data_dir, variant)
+        table = intermediary_table(fit, des.spec, des.levels[des.spec.race_col])
+        drawn = draws.draw_table(spark, draws.logistic_posterior(fit))
+        parts.append(draws.contrast_draws(drawn, fit.terms, table).withColumn("model", F.lit(variant)))
+    stacked = materialize(parts[0].unionByName(parts[1]))
+    return draws.draw_summary(stacked, ["model", "contrast"])
+
+
 # Typical homes and scenarios -------------------------------------------------------
 
 
