@@ -121,3 +121,48 @@ def test_waic_matches_dense_computation(spark, model):
     assert got["p_waic"] == pytest.approx(pw.sum(), rel=1e-9)
     assert got["waic"] == pytest.approx(-2 * elpd.sum(), rel=1e-9)
     assert got["se_waic"] == pytest.approx(2 * np.sqrt(len(y) * elpd.var(ddof=1)), rel=1e-6)
+
+
+def test_replicated_group_means_match_row_by_row(spark):
+    from pyspark.sql import functions as F
+
+    fe, re, feats, x, y, npa = _fits(spark, n=600, groups=5)
+    post = draws.posterior(re)
+    rows = feats.withColumn("deed_id", F.monotonically_increasing_id()).withColumn("band", (F.col("y") > 12.8).cast("string")).cache()
+    pdf = rows.toPandas()
+    groupings = {"band": F.col("band"), "all": F.lit("all")}
+    got = draws.replicate_group_means(rows.repartition(3), post, groupings, 40, "gaussian", np.exp).collect()
+    sig, beta, u = _local_draws(post, 40)
+    pos = {g: k for k, g in enumerate(post.group_ids)}
+    xx = np.vstack(pdf["x"].to_numpy())
+    eta = xx @ np.nan_to_num(beta).T + u[:, [pos[g] for g in pdf["npa_id"]]].T
+    noise = np.vstack([np.random.default_rng([draws.DEFAULT_SEED, 1, int(i)]).standard_normal(40) for i in pdf["deed_id"]])
+    rep = np.exp(eta + noise * sig[None, :])
+    want = {}
+    for label in ("true", "false"):
+        m = pdf["band"].to_numpy() == label
+        for d in range(40):
+            want[("band", label, d)] = (int(m.sum()), rep[m, d].mean())
+    for d in range(40):
+        want[("all", "all", d)] = (len(pdf), rep[:, d].mean())
+    assert len(got) == len(want)
+    for r in got:
+        n, mean = want[(r["grouping"], r["group_label"], r["draw"])]
+        assert r["rows"] == n and r["mean"] == pytest.approx(mean, rel=1e-9)
+
+
+def test_predictive_check_summarizes_replicates(spark):
+    rng = np.random.default_rng(2)
+    reps = [("g", "a", d, float(v)) for d, v in enumerate(rng.normal(10, 2, 999))]
+    reps += [("g", "b", d, float(v)) for d, v in enumerate(rng.normal(0, 1, 500))]
+    rep = spark.createDataFrame(reps, "grouping string, group_label string, draw long, mean double")
+    obs = spark.createDataFrame([("g", "a", 10, 11.0), ("g", "b", 5, 0.0), ("g", "c", 3, 1.0)], "grouping string, group_label string, rows long, observed double")
+    got = {r["group_label"]: r for r in draws.predictive_check(obs, rep).collect()}
+    for label, observed in (("a", 11.0), ("b", 0.0)):
+        v = np.array([m for _, lab, _, m in reps if lab == label])
+        assert got[label]["rep_median"] == pytest.approx(np.quantile(v, 0.5), rel=1e-12)
+        assert got[label]["rep_lower"] == pytest.approx(np.quantile(v, 0.025), rel=1e-12)
+        assert got[label]["rep_upper"] == pytest.approx(np.quantile(v, 0.975), rel=1e-12)
+        assert got[label]["p_value"] == pytest.approx(np.mean(v >= observed), rel=1e-12)
+        assert got[label]["draws"] == len(v)
+    assert got["c"]["rep_median"] is None and got["c"]["draws"] is None

@@ -57,3 +57,15 @@ def target(name: str) -> Column:
 def target_inverse(name: str, col: str | Column) -> Column:
     _, kind, k = TARGETS[name]
     return inverse(col, kind, k)
+
+
+def inverse_array(name: str):
+    """NumPy version of :func:`target_inverse`, for values computed inside tasks."""
+    import numpy as np
+
+    _, kind, k = TARGETS[name]
+    if kind == "identity":
+        return lambda v: v
+    if kind == "log":
+        return np.exp
+    return lambda v: np.power(v, float(k))

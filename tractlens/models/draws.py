@@ -281,3 +281,110 @@ def waic(features: DataFrame, post: Posterior, n_draws: int, seed: int = DEFAULT
         ),
         F.lit(n_draws).cast("bigint").alias("draws"),
     )
+
+
+def replicate_group_means(
+    rows: DataFrame,
+    post: Posterior,
+    groupings: dict[str, Column],
+    n_draws: int,
+    outcome: str,
+    to_scale=None,
+    seed: int = DEFAULT_SEED,
+    row_id: str = "deed_id",
+    group: str = "npa_id",
+) -> DataFrame:
+    """(grouping, group_label, draw, rows, mean) of replicated outcomes over the rows of each label.
+
+    Each row is scored under every draw, with its group intercept and fresh
+    noise: Gaussian with the draw's sigma (then mapped by ``to_scale``, e.g.
+    back to dollars) for ``outcome='gaussian'``, a Bernoulli draw from the
+    fitted probability for ``outcome='bernoulli'``. The noise of a row comes
+    from a generator seeded by (seed, row id), so replicates do not depend on
+    partitioning. Only per-label sums leave a task.
+    """
+    names = list(groupings)
+    lab = rows.select(
+        F.col(row_id).cast("long").alias("_id"),
+        *([F.col(group)] if post.mixed else []),
+        "x",
+        *[F.coalesce(c.cast("string"), F.lit("NA")).alias(f"_g{k}") for k, c in enumerate(groupings.values())],
+    )
+    shared = rows.sparkSession.sparkContext.broadcast(post)
+    block = 512
+
+    def partial(batches):
+        p = shared.value
+        betas = np.empty((n_draws, int(p.keep.sum())))
+        sig = np.empty(n_draws)
+        us = None
+        for d in range(n_draws):
+            s, b, u = p.draw(d, seed)
+            sig[d] = s
+            betas[d] = b[p.keep]
+            if u is not None:
+                if us is None:
+                    us = np.empty((n_draws, len(u)))
+                us[d] = u
+        pos = {g: i for i, g in enumerate(p.group_ids)} if p.mixed else None
+        sums: dict[tuple[int, str], list] = {}
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.vstack(pdf["x"].to_numpy())[:, p.keep]
+            ids = pdf["_id"].to_numpy()
+            gi = None if pos is None else np.array([pos[g] for g in pdf[group].to_numpy()])
+            labels = [pdf[f"_g{k}"].to_numpy() for k in range(len(names))]
+            for a in range(0, len(ids), block):
+                eta = x[a : a + block] @ betas.T
+                if gi is not None:
+                    eta += us[:, gi[a : a + block]].T
+                gens = [np.random.default_rng([seed, 1, int(i)]) for i in ids[a : a + block]]
+                if outcome == "bernoulli":
+                    noise = np.vstack([g.random(n_draws) for g in gens])
+                    rep = (noise < 1.0 / (1.0 + np.exp(-eta))).astype(float)
+                else:
+                    noise = np.vstack([g.standard_normal(n_draws) for g in gens])
+                    rep = eta + noise * sig[None, :]
+                    if to_scale is not None:
+                        rep = to_scale(rep)
+                for k in range(len(names)):
+                    lk = labels[k][a : a + block]
+                    for value in np.unique(lk):
+                        m = lk == value
+                        acc = sums.setdefault((k, value), [np.zeros(n_draws), 0])
+                        acc[0] += rep[m].sum(axis=0)
+                        acc[1] += int(m.sum())
+        out = []
+        for (k, value), (total, count) in sums.items():
+            out.append(pd.DataFrame({"grouping": names[k], "group_label": value, "draw": np.arange(n_draws), "total": total, "rows": count}))
+        if out:
+            yield pd.concat(out, ignore_index=True)
+
+    parts = lab.mapInPandas(partial, "grouping string, group_label string, draw bigint, total double, rows bigint")
+    return (
+        parts.groupBy("grouping", "group_label", "draw")
+        .agg(F.sum("total").alias("total"), F.sum("rows").alias("rows"))
+        .select("grouping", "group_label", "draw", "rows", (F.col("total") / F.col("rows")).alias("mean"))
+    )
+
+
+def predictive_check(observed: DataFrame, replicated: DataFrame, prob: float = 0.95) -> DataFrame:
+    """Observed value of each label beside the median and ``prob`` interval of its replicated values.
+
+    ``observed`` has (grouping, group_label, rows, observed); ``replicated``
+    has (grouping, group_label, draw, mean). ``p_value`` is the share of
+    replicates at or above the observed value.
+    """
+    keys = ["grouping", "group_label"]
+    tail = (1.0 - prob) / 2.0
+    q = exact_quantiles(replicated, keys, "mean", [0.5, tail, 1.0 - tail], ["rep_median", "rep_lower", "rep_upper"])
+    joined = replicated.join(observed.select(*keys, "observed"), keys, "inner")
+    above = joined.groupBy(*keys).agg(
+        F.avg((F.col("mean") >= F.col("observed")).cast("double")).alias("p_value"), F.count(F.lit(1)).alias("draws")
+    )
+    return (
+        observed.join(q.select(*keys, "rep_median", "rep_lower", "rep_upper"), keys, "left")
+        .join(above, keys, "left")
+        .select(*keys, "rows", "observed", "rep_median", "rep_lower", "rep_upper", "p_value", "draws")
+    )

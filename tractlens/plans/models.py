@@ -284,6 +284,54 @@ def intermediary_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return draws.draw_summary(stacked, ["model", "contrast"])
 
 
+# Posterior predictive checks ----------------------------------------------------------------
+
+# Replicates per row in the original checks.
+PREDICTIVE_DRAWS = 5000
+
+
+def _observed(rows: DataFrame, groupings: dict, value) -> DataFrame:
+    """(grouping, group_label, rows, observed): the mean of ``value`` over the rows of each label."""
+    items = F.array(*[F.struct(F.lit(n).alias("grouping"), F.coalesce(c.cast("string"), F.lit("NA")).alias("group_label")) for n, c in groupings.items()])
+    return (
+        rows.select(F.inline(items), value.alias("_v"))
+        .groupBy("grouping", "group_label")
+        .agg(F.count(F.lit(1)).alias("rows"), F.avg("_v").alias("observed"))
+    )
+
+
+def predictive_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed mean sale price by buyer type, seller race and both, against means of prices replicated from the random-intercept model."""
+    frame, des, feats = _fitted(spark, data_dir)
+    spec = des.spec
+    fit = linear.fit_linear_mixed(feats, des)
+    groupings = {
+        "buyer_type": F.col(spec.type_col),
+        "race": F.col(spec.race_col),
+        "both": F.concat_ws(" / ", F.col(spec.race_col), F.col(spec.type_col)),
+    }
+    rows = design.with_features(frame, des)
+    rep = draws.replicate_group_means(
+        rows, draws.posterior(fit), groupings, PREDICTIVE_DRAWS, "gaussian", targets.inverse_array(spec.target), group=spec.group
+    )
+    return draws.predictive_check(_observed(frame, groupings, F.col("sale_price")), materialize(rep))
+
+
+def predictive_group_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed share of resales sold to institutions by intermediation, seller race and both, against replicated shares."""
+    spec = design.OutcomeSpec(variant="housing")
+    frame, des, feats = _fitted(spark, data_dir, spec)
+    fit = logistic.fit_logistic_mixed(feats, des)
+    groupings = {
+        "intermediation": F.col(spec.type_col),
+        "race": F.col(spec.race_col),
+        "both": F.concat_ws(" / ", F.col(spec.race_col), F.col(spec.type_col).cast("string")),
+    }
+    rows = design.with_features(frame, des)
+    rep = draws.replicate_group_means(rows, draws.logistic_posterior(fit), groupings, PREDICTIVE_DRAWS, "bernoulli", group=spec.group)
+    return draws.predictive_check(_observed(frame, groupings, F.col("y")), materialize(rep))
+
+
 # Typical homes and scenarios -------------------------------------------------------
 
 
