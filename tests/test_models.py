@@ -142,3 +142,27 @@ def test_design_long_lists_nonzero_terms(spark):
     per_row = long.groupBy("deed_id").agg(F.count("*").alias("k")).agg(F.min("k"), F.max("k")).first()
     assert per_row[0] >= 2 and per_row[1] <= 5
     assert long.where(F.col("value") == 0).count() == 0
+
+
+def test_many_responses_in_one_pass_match_one_at_a_time(spark):
+    rows = _rows(900)
+    # A second response missing on every seventh row, a third on rows with small areas.
+    data = [(i, y, n, r, t, a, None if i % 7 == 0 else y * 2 + 1, y if a > 1700 else None) for i, y, n, r, t, a in rows]
+    frame = spark.createDataFrame(data, SCHEMA + ", y2 double, y3 double")
+    des = design.build_design(frame, _Spec())
+    feats = design.with_features(frame, des).withColumn("ys", F.array("y", "y2", "y3")).cache()
+    p = len(des.terms)
+    grams = linear.gram_many(feats.select("x", "ys"), p, 3)
+    groups = linear.group_sums_many(feats.select("npa_id", "x", "ys"), "npa_id", p, 3)
+    for t, col in enumerate(("y", "y2", "y3")):
+        one = feats.where(F.col(col).isNotNull()).select("npa_id", "x", F.col(col).alias("y"))
+        g = linear.gram(one, p)
+        assert grams[t].n == g.n
+        assert grams[t].xtx == pytest.approx(g.xtx, rel=1e-12)
+        assert grams[t].xty == pytest.approx(g.xty, rel=1e-12)
+        assert grams[t].xsum == pytest.approx(g.xsum, rel=1e-12)
+        assert (grams[t].yty, grams[t].ysum) == pytest.approx((g.yty, g.ysum), rel=1e-12)
+        ids, n, s, ty = linear.group_sums(one, "npa_id", p)
+        assert list(groups[t][0]) == list(ids)
+        assert groups[t][1] == pytest.approx(n) and groups[t][3] == pytest.approx(ty, rel=1e-12)
+        assert groups[t][2] == pytest.approx(s, rel=1e-12)

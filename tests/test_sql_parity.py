@@ -61,3 +61,18 @@ def test_matches_reference_sql(spark, data_root, name, scale):
     got = job(spark, folder).toPandas()
     want = duck(folder).execute(sql).df()
     assert_same(got, want)
+
+
+def test_model_grid_agrees_with_the_single_fits(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    grid = models.fit_grid(spark, folder).where("target = 'log_sp'").toPandas()
+    fe = models.fit_linear(spark, folder).toPandas().set_index("term")
+    re = models.fit_linear_mixed(spark, folder).toPandas().set_index("term")
+    for effect, want in (("fe", fe), ("re", re)):
+        got = grid[grid["effect"] == effect].set_index("term")
+        assert set(got.index) == set(want.index)
+        for term in want.index:
+            a, b = got.loc[term, "estimate"], want.loc[term, "estimate"]
+            assert (a is None or a != a) == (b is None or b != b)
+            if b == b and b is not None:
+                assert a == pytest.approx(b, rel=1e-6, abs=1e-9)

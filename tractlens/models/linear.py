@@ -36,42 +36,67 @@ class Gram:
 
 def gram(features: DataFrame, p: int) -> Gram:
     """Sufficient statistics of least squares for rows with ``x`` (array of p doubles) and ``y``."""
-    cells = p * p + 2 * p + 3
+    return gram_many(features.select("x", F.array("y").alias("ys")), p, 1)[0]
+
+
+def gram_many(features: DataFrame, p: int, q: int) -> list[Gram]:
+    """Gram statistics of ``q`` responses that share one design, from one pass.
+
+    Rows carry ``x`` and ``ys`` (array of q responses); a null response leaves
+    the row out of that response's statistics only, so each response is fitted
+    on exactly its own complete rows. Responses with the same missing rows in a
+    batch share one X'X product.
+    """
+    width = p * p + 2 * p + 3
 
     def partial(batches):
-        xtx = np.zeros((p, p))
-        xty = np.zeros(p)
-        xs = np.zeros(p)
-        yty = ysum = 0.0
-        n = 0
+        acc = np.zeros((q, width))
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             x = np.vstack(pdf["x"].to_numpy())
-            y = pdf["y"].to_numpy(dtype=float)
-            xtx += x.T @ x
-            xty += x.T @ y
-            xs += x.sum(axis=0)
-            yty += float(y @ y)
-            ysum += float(y.sum())
-            n += len(y)
-        flat = np.concatenate([xtx.ravel(), xty, xs, [yty, ysum, float(n)]])
+            ys = np.array([[np.nan if v is None else v for v in row] for row in pdf["ys"]], dtype=float).reshape(len(pdf), q)
+            shared: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
+            for t in range(q):
+                ok = ~np.isnan(ys[:, t])
+                key = np.packbits(ok).tobytes()
+                if key not in shared:
+                    xo = x[ok]
+                    shared[key] = (xo.T @ xo, xo.sum(axis=0))
+                xtx, xs = shared[key]
+                y = ys[ok, t]
+                out = acc[t]
+                out[: p * p] += xtx.ravel()
+                out[p * p : p * p + p] += x[ok].T @ y
+                out[p * p + p : p * p + 2 * p] += xs
+                out[-3:] += (float(y @ y), float(y.sum()), float(len(y)))
+        flat = acc.ravel()
         nz = np.flatnonzero(flat)
-        yield pd.DataFrame({"cell": nz.astype(np.int32), "value": flat[nz]})
+        yield pd.DataFrame({"cell": nz.astype(np.int64), "value": flat[nz]})
 
     sums = (
-        features.select("x", "y")
-        .mapInPandas(partial, "cell int, value double")
+        features.select("x", "ys")
+        .mapInPandas(partial, "cell bigint, value double")
         .groupBy("cell")
         .agg(F.sum("value").alias("value"))
         .toPandas()
     )
-    flat = np.zeros(cells)
+    flat = np.zeros(q * width)
     flat[sums["cell"].to_numpy(dtype=np.int64)] = sums["value"].to_numpy(dtype=float)
-    xtx = flat[: p * p].reshape(p, p)
-    xty = flat[p * p : p * p + p]
-    xsum = flat[p * p + p : p * p + 2 * p]
-    return Gram(xtx, xty, flat[-3], flat[-2], int(round(flat[-1])), xsum)
+    out = []
+    for t in range(q):
+        f = flat[t * width : (t + 1) * width]
+        out.append(
+            Gram(
+                f[: p * p].reshape(p, p),
+                f[p * p : p * p + p],
+                f[-3],
+                f[-2],
+                int(round(f[-1])),
+                f[p * p + p : p * p + 2 * p],
+            )
+        )
+    return out
 
 
 def group_sums(features: DataFrame, group: str, p: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -79,17 +104,30 @@ def group_sums(features: DataFrame, group: str, p: int) -> tuple[np.ndarray, np.
 
     One row per group comes back, with partial aggregation on the executors.
     """
-    aggs = [F.count(F.lit(1)).alias("_n"), F.sum("y").alias("_ty")]
-    aggs += [F.sum(F.col("x")[k]).alias(f"_s{k}") for k in range(p)]
+    return group_sums_many(features.select(group, "x", F.array("y").alias("ys")), group, p, 1)[0]
+
+
+def group_sums_many(features: DataFrame, group: str, p: int, q: int) -> list[tuple]:
+    """:func:`group_sums` for each of ``q`` responses in ``ys``, counting only rows where that response is present."""
+    aggs = []
+    for t in range(q):
+        present = F.col("ys")[t].isNotNull()
+        aggs.append(F.sum(present.cast("long")).alias(f"_n{t}"))
+        aggs.append(F.sum(F.col("ys")[t]).alias(f"_ty{t}"))
+        aggs += [F.sum(F.when(present, F.col("x")[k])).alias(f"_s{t}_{k}") for k in range(p)]
     rows = features.groupBy(group).agg(*aggs).limit(MAX_GROUPS + 1).collect()
     if len(rows) > MAX_GROUPS:
         raise ValueError(f"more than {MAX_GROUPS} groups for a random intercept")
     rows.sort(key=lambda r: r[group])
-    ids = np.array([r[group] for r in rows])
-    n = np.array([r["_n"] for r in rows], dtype=float)
-    ty = np.array([r["_ty"] for r in rows], dtype=float)
-    s = np.array([[r[f"_s{k}"] for k in range(p)] for r in rows], dtype=float).reshape(len(rows), p)
-    return ids, n, s, ty
+    out = []
+    for t in range(q):
+        kept = [r for r in rows if r[f"_n{t}"]]
+        ids = np.array([r[group] for r in kept])
+        n = np.array([r[f"_n{t}"] for r in kept], dtype=float)
+        ty = np.array([r[f"_ty{t}"] for r in kept], dtype=float)
+        sx = np.array([[r[f"_s{t}_{k}"] for k in range(p)] for r in kept], dtype=float).reshape(len(kept), p)
+        out.append((ids, n, sx, ty))
+    return out
 
 
 def estimable(xtx: np.ndarray, tol: float = ALIAS_TOL) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,6 +171,51 @@ def cell_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _contrast_query(spark, data_dir, contrasts.CELL_CONTRASTS, key="cell")
 
 
+# The model grid ---------------------------------------------------------------------------
+
+# Responses of the grid: the four price roots the original analysis fits, plus log price and price.
+GRID_TARGETS = ("sp_root2", "sp_root3", "sp_root4", "sp_root5", "log_sp", "sp")
+
+
+def fit_grid(spark: SparkSession, data_dir: str, targets_: tuple[str, ...] = GRID_TARGETS, spec: design.ModelSpec = PRESET) -> DataFrame:
+    """Coefficients of the price model for each effect type ('fe', 're') and response, all from one pass.
+
+    The responses share the design, so one pass over the rows gives every
+    response's Gram statistics and one grouped aggregate gives every
+    response's per-neighborhood sums; each response still uses exactly its
+    own complete rows (a log needs a positive price, a root a non-negative one).
+    """
+    rows = inputs.cohort_rows(spark, data_dir, spec.cohort)
+    wide = inputs.indicators_wide(spark, data_dir) if spec.needs_indicators else None
+    # Rows complete in everything but the response; each response is null where undefined.
+    frame = design.model_frame(rows, replace(spec, target="sp"), wide)
+    frame = materialize(frame.withColumn("ys", F.array(*[targets.target(t) for t in targets_])))
+    des = design.build_design(frame, spec)
+    feats = design.with_features(frame, des).select(spec.group, "x", "ys")
+    p, q = len(des.terms), len(targets_)
+    grams = linear.gram_many(feats, p, q)
+    groups = linear.group_sums_many(feats, spec.group, p, q)
+    out = []
+    for t, g, grp in zip(targets_, grams, groups):
+        for effect, fit in (("fe", linear.fit_ols(g, des.terms)), ("re", linear.fit_reml(g, grp, des.terms))):
+            model_id = f"{effect}_{replace(spec, target=t).name}"
+            out += [(model_id, effect, t, term, est, se, fit.n) for term, est, se, *_ in fit.table()]
+    return spark.createDataFrame(
+        out, "model_id string, effect string, target string, term string, estimate double, std_error double, n bigint"
+    )
+
+
+def write_fit_grid(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Store the grid's coefficients partitioned by model, replacing only the models this run fitted."""
+    (
+        fit_grid(spark, data_dir)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("model_id")
+        .parquet(out_path)
+    )
+
+
 # Posterior draws and the summaries formed within them --------------------------------
 
 # Draws scored per row for WAIC: rows x draws x terms work, so fewer than the summaries use.
