@@ -166,3 +166,25 @@ def test_predictive_check_summarizes_replicates(spark):
         assert got[label]["p_value"] == pytest.approx(np.mean(v >= observed), rel=1e-12)
         assert got[label]["draws"] == len(v)
     assert got["c"]["rep_median"] is None and got["c"]["draws"] is None
+
+
+def test_scenario_draws_match_direct_computation(spark):
+    import pandas as pd
+
+    fe, *_ = _fits(spark)
+    post = draws.posterior(fe)
+    p = len(fe.terms)
+    x1 = np.zeros(p)
+    x1[0], x1[1] = 1.0, 1800.0
+    x2 = x1.copy()
+    x2[fe.terms.index("race_desc_seller=White")] = 1.0
+    scen = pd.DataFrame({"name": ["base", "white"], "x": [x1, x2]})
+    got = draws.scenario_draws(draws.draw_table(spark, post, 30), scen, ["name"], np.exp).collect()
+    sig, beta, _ = _local_draws(post, 30)
+    assert len(got) == 60
+    for r in got:
+        d = r["draw"]
+        x = x1 if r["name"] == "base" else x2
+        k = 0 if r["name"] == "base" else 1
+        noise = np.random.default_rng([draws.DEFAULT_SEED, 2, d]).standard_normal(2)[k]
+        assert r["value"] == pytest.approx(np.exp(x @ np.nan_to_num(beta[d]) + sig[d] * noise), rel=1e-9)

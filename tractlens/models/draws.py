@@ -388,3 +388,42 @@ def predictive_check(observed: DataFrame, replicated: DataFrame, prob: float = 0
         .join(above, keys, "left")
         .select(*keys, "rows", "observed", "rep_median", "rep_lower", "rep_upper", "p_value", "draws")
     )
+
+
+def scenario_draws(
+    draws: DataFrame, scenarios: pd.DataFrame, keys: Sequence[str], to_scale=None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """(draw, *keys, value): a predictive draw for each scenario row under each posterior draw.
+
+    ``scenarios`` holds the (few, fixed) scenario rows with their encoded
+    ``x``; it travels with the function, and the work is split by draws. A
+    prediction is x'b plus noise with the draw's sigma, without group
+    intercepts, mapped by ``to_scale`` (e.g. to dollars); a term the scenario
+    uses whose coefficient is aliased makes its value null. Noise is seeded by
+    (seed, draw), so it does not depend on partitioning.
+    """
+    keys = list(keys)
+    xs = np.vstack(scenarios["x"].to_numpy()).astype(float)
+    labels = {k: scenarios[k].to_numpy() for k in keys}
+    s_count = len(xs)
+    types = ", ".join(f"{k} string" for k in keys)
+
+    def score(batches):
+        used = xs != 0
+        for pdf in batches:
+            frames = []
+            for d, sig, beta in zip(pdf["draw"], pdf["sigma"], pdf["beta"]):
+                b = np.asarray(beta, dtype=float)
+                terms = np.where(used, xs * np.nan_to_num(b)[None, :], 0.0)
+                bad = (used & np.isnan(b)[None, :]).any(axis=1)
+                noise = np.random.default_rng([seed, 2, int(d)]).standard_normal(s_count)
+                value = terms.sum(axis=1) + sig * noise
+                if to_scale is not None:
+                    value = to_scale(value)
+                value = np.where(bad, np.nan, value)
+                frames.append(pd.DataFrame({"draw": int(d), **{k: labels[k] for k in keys}, "value": value}))
+            if frames:
+                yield pd.concat(frames, ignore_index=True)
+
+    out = draws.select("draw", "sigma", "beta").mapInPandas(score, f"draw bigint, {types}, value double")
+    return out.withColumn("value", F.when(~F.isnan("value"), F.col("value")))

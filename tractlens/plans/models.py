@@ -438,6 +438,22 @@ def scenario_point_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scenario_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictive price draws for the mean and median typical home per race and buyer-type scenario, summarized in dollars.
+
+    Draws include observation noise and no neighborhood intercept; each
+    scenario's draws are mapped back to dollars before the summary.
+    """
+    fit, des = linear_fit(spark, data_dir)
+    keys = ["stat", "race", "party_type"]
+    grid = cohort_grid(spark, data_dir, (PRESET.cohort,))
+    # The grid holds two statistics x races x party types: a handful of rows, fixed by the code.
+    rows = grid.select(*[F.col(k).cast("string").alias(k) for k in keys], des.encode().alias("x")).toPandas()
+    post = draws.posterior(fit)
+    drawn = draws.scenario_draws(draws.draw_table(spark, post), rows, keys, targets.inverse_array(PRESET.target))
+    return draws.draw_summary(materialize(drawn), keys)
+
+
 # Observed summaries for model checks ---------------------------------------------------
 
 
