@@ -188,3 +188,25 @@ def test_scenario_draws_match_direct_computation(spark):
         k = 0 if r["name"] == "base" else 1
         noise = np.random.default_rng([draws.DEFAULT_SEED, 2, d]).standard_normal(2)[k]
         assert r["value"] == pytest.approx(np.exp(x @ np.nan_to_num(beta[d]) + sig[d] * noise), rel=1e-9)
+
+
+def test_replicated_values_are_the_seeded_predictive_draws(spark):
+    _, re, _, x, y, g = _fits(spark, n=400, groups=5)
+    frame = spark.createDataFrame(_rows(400, seed=11, groups=5), SCHEMA)
+    des = design.build_design(frame, _Spec())
+    rows = design.with_features(frame, des)
+    post = draws.posterior(re)
+    n_draws = 30
+    got = draws.replicate_values(rows, post, n_draws, np.exp, limits=(0.0, 400000.0)).toPandas()
+    sig, beta, u = _local_draws(post, n_draws)
+    pos = {gid: i for i, gid in enumerate(post.group_ids)}
+    pdf = rows.select("deed_id", "npa_id", "x").toPandas()
+    want = []
+    for deed, npa, xv in zip(pdf["deed_id"], pdf["npa_id"], pdf["x"]):
+        noise = np.random.default_rng([draws.DEFAULT_SEED, 1, int(deed)]).standard_normal(n_draws)
+        mu = np.nan_to_num(beta) @ np.asarray(xv) + u[:, pos[npa]]
+        rep = np.exp(mu + sig * noise)
+        want += [(d, v) for d, v in enumerate(rep) if 0.0 <= v <= 400000.0]
+    assert len(got) == len(want) and 0 < len(want) < 400 * n_draws
+    got_sorted = sorted(zip(got["draw"], got["value"]))
+    assert np.array(got_sorted) == pytest.approx(np.array(sorted(want)), rel=1e-9)

@@ -248,3 +248,26 @@ def test_grouped_summaries_label_both(spark):
                                    lambda: [F.count(F.lit(1)).alias("rows")])
     labels_ = {(r["grouping"], r["group_label"]) for r in out.collect()}
     assert ("both", "White / 1") in labels_ and ("both", "NA / 0") in labels_ and ("race", "NA") in labels_
+
+
+def test_summary_wide_spreads_each_quantity_and_leaves_missing_ones_null(spark):
+    from tractlens.operators.summaries import error_bars, summary_wide
+
+    rows = [
+        ("fe", "a", 1.0, 0.5, 0.0, 2.0),
+        ("fe", "b", 3.0, 1.0, 1.0, 5.0),
+        ("re", "a", 1.5, 0.2, 1.0, 1.9),
+        ("re", "c", None, None, None, None),
+    ]
+    summary = spark.createDataFrame(rows, "model string, contrast string, mean double, sd double, lower double, upper double")
+    wide = summary_wide(summary, ["model"], "contrast", ["a", "b"]).orderBy("model").collect()
+    assert wide[0].asDict() == {
+        "model": "fe", "a_lower": 0.0, "a_point": 1.0, "a_upper": 2.0, "a_sd": 0.5,
+        "b_lower": 1.0, "b_point": 3.0, "b_upper": 5.0, "b_sd": 1.0,
+    }
+    assert wide[1]["a_point"] == 1.5 and wide[1]["b_point"] is None and len(wide) == 2
+    labels = spark.createDataFrame([("a", "White", "iBuyer"), ("c", "Black", "Personal")], "contrast string, race string, buyer_type string")
+    bars = {(r["model"], r["contrast"]): r for r in error_bars(summary, labels, "contrast").collect()}
+    assert set(bars) == {("fe", "a"), ("re", "a"), ("re", "c")}
+    assert bars[("fe", "a")]["err_below"] == 1.0 and bars[("fe", "a")]["err_above"] == 1.0
+    assert bars[("re", "a")]["err_below"] == pytest.approx(0.5) and bars[("re", "c")]["err_above"] is None

@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 
 ROOTS = (2, 3, 4, 5)
 
-# target name -> (source column, kind, parameter)
-TARGETS = {
+# The eight responses of a sale: target name -> (source column, kind, parameter)
+RESPONSES = {
     "sp": ("sale_price", "identity", None),
     "log_sp": ("sale_price", "log", None),
     **{f"sp_root{k}": ("sale_price", "root", k) for k in ROOTS},
     "profit": ("profit", "identity", None),
     "log_profit": ("profit", "log", None),
-    # Binary outcome of the resale model: 1.0 when the end buyer is an institution.
+}
+# Every response a model may fit, including the binary outcome of the resale model
+# (1.0 when the end buyer is an institution), which only resale rows carry.
+TARGETS = {
+    **RESPONSES,
     "sold_to_institutional": ("sold_to_institutional", "identity", None),
 }
 

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from tractlens.operators.quantiles import exact_quantiles
 
 GRID_POINTS = 1024
+# Linear-binning points between the value limits for many-curve densities.
+BINS = 4096
 _CHUNK = 4096
 
 
-def kernel_density(values: DataFrame, column: str, points: int = GRID_POINTS) -> DataFrame:
-    """(point_index, x, density) for the non-null values of ``column``.
+def density_grid(values: DataFrame, column: str, points: int = GRID_POINTS) -> tuple[int, float, np.ndarray] | None:
+    """(n, bandwidth, grid) for the non-null values of ``column``; None when there is no spread to smooth.
 
-    Empty input or a zero bandwidth gives no rows.
+    Only a one-row aggregate (count, sd, extremes, quartiles) reaches the driver.
     """
     vals = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
     quart = exact_quantiles(vals, [], "v", [0.25, 0.75], ["q1", "q3"])
@@ -32,15 +34,28 @@ def kernel_density(values: DataFrame, column: str, points: int = GRID_POINTS) ->
     )
     row = moments.crossJoin(quart.drop("n")).first()
     n = int(row["n"] or 0)
-    spark = values.sparkSession
-    empty = spark.createDataFrame([], "point_index int, x double, density double")
     if n < 2:
-        return empty
+        return None
     spread = [s for s in (row["sd"], (row["q3"] - row["q1"]) / 1.34) if s is not None and s > 0]
     if not spread:
-        return empty
+        return None
     h = 0.9 * min(spread) * n ** (-0.2)
-    grid = np.linspace(row["lo"] - 3 * h, row["hi"] + 3 * h, points)
+    return n, h, np.linspace(row["lo"] - 3 * h, row["hi"] + 3 * h, points)
+
+
+def kernel_density(values: DataFrame, column: str, points: int = GRID_POINTS, grid: tuple | None = None) -> DataFrame:
+    """(point_index, x, density) for the non-null values of ``column``, summed exactly.
+
+    ``grid`` may pass a precomputed :func:`density_grid` result. Empty input
+    or a zero bandwidth gives no rows.
+    """
+    spark = values.sparkSession
+    spec = grid if grid is not None else density_grid(values, column, points)
+    if spec is None:
+        return spark.createDataFrame([], "point_index int, x double, density double")
+    n, h, xs = spec
+    points = len(xs)
+    vals = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
     norm = 1.0 / (n * h * np.sqrt(2 * np.pi))
 
     def partial_sums(batches):
@@ -48,12 +63,93 @@ def kernel_density(values: DataFrame, column: str, points: int = GRID_POINTS) ->
         for pdf in batches:
             v = pdf["v"].to_numpy(dtype=float)
             for start in range(0, len(v), _CHUNK):
-                z = (grid[None, :] - v[start : start + _CHUNK, None]) / h
+                z = (xs[None, :] - v[start : start + _CHUNK, None]) / h
                 acc += np.exp(-0.5 * z * z).sum(axis=0)
         yield pd.DataFrame({"point_index": np.arange(points, dtype=np.int32), "s": acc})
 
     sums = vals.mapInPandas(partial_sums, "point_index int, s double").groupBy("point_index").agg(F.sum("s").alias("s"))
     grid_df = spark.createDataFrame(
-        pd.DataFrame({"point_index": np.arange(points, dtype=np.int32), "x": grid}), "point_index int, x double"
+        pd.DataFrame({"point_index": np.arange(points, dtype=np.int32), "x": xs}), "point_index int, x double"
     )
     return grid_df.join(sums, "point_index").select("point_index", "x", (F.col("s") * F.lit(norm)).alias("density"))
+
+
+def curve_bandwidths(values: DataFrame, key: str, value: str, accuracy: int = 1000) -> DataFrame:
+    """(key, rows, bandwidth) per curve: Silverman's rule with exact quartiles, as :func:`density_grid` uses.
+
+    The quartiles are exact; ``accuracy`` only sets how tight the sketch
+    brackets are, so how many values reach the final ordered scan (about
+    8 rows / accuracy per quartile and curve). A curve with fewer than two
+    values or no spread gets a null bandwidth.
+    """
+    quart = exact_quantiles(values, [key], value, [0.25, 0.75], ["q1", "q3"], accuracy=accuracy, count_name="rows")
+    sd = values.groupBy(key).agg(F.stddev_samp(value).alias("sd"))
+    spread = F.least(
+        F.when(F.col("sd") > 0, F.col("sd")), F.when(F.col("q3") > F.col("q1"), (F.col("q3") - F.col("q1")) / 1.34)
+    )
+    h = F.when(F.col("rows") >= 2, F.lit(0.9) * spread * F.pow(F.col("rows").cast("double"), F.lit(-0.2)))
+    return quart.join(sd, key, "left").select(key, "rows", h.alias("bandwidth"))
+
+
+def binned_density(
+    values: DataFrame, key: str, value: str, grid: np.ndarray, lo: float, hi: float, bins: int = BINS
+) -> DataFrame:
+    """(key, point_index, x, density, bandwidth, rows): one Gaussian kernel density curve per ``key`` on ``grid``.
+
+    For many curves over many rows (the replicated price vectors of a
+    predictive check), exact kernel sums cost rows x curves x grid points.
+    Instead each task spreads its values over ``bins`` equally spaced points
+    by linear binning, as R's ``density`` does, and emits one partial weight
+    per (curve, bin); Spark adds them, so what moves is bounded by curves x
+    bins whatever the row count. Each curve then convolves its bin weights
+    with the kernel at its own bandwidth (:func:`curve_bandwidths`) by FFT
+    and interpolates linearly to ``grid``. The bins span [lo, hi] and the
+    grid; values outside [lo, hi] take no part, in the weights or the bandwidths.
+    """
+    xs = np.asarray(grid, dtype=float)
+    start = min(lo, float(xs.min()))
+    stop = max(hi, float(xs.max()))
+    step = (stop - start) / (bins - 1)
+    centers = start + step * np.arange(bins)
+
+    def bin_partial(batches):
+        acc: dict[int, np.ndarray] = {}
+        for pdf in batches:
+            k = pdf["k"].to_numpy()
+            v = pdf["v"].to_numpy(dtype=float)
+            t = (v - start) / step
+            left = np.minimum(np.floor(t).astype(np.int64), bins - 2)
+            frac = t - left
+            for key_value in np.unique(k):
+                m = k == key_value
+                w = acc.setdefault(int(key_value), np.zeros(bins))
+                w += np.bincount(left[m], weights=1.0 - frac[m], minlength=bins)
+                w += np.bincount(left[m] + 1, weights=frac[m], minlength=bins)
+        for key_value, w in acc.items():
+            nz = np.flatnonzero(w)
+            yield pd.DataFrame({"k": key_value, "bin": nz.astype(np.int32), "w": w[nz]})
+
+    kept = values.select(F.col(key).alias("k"), F.col(value).cast("double").alias("v")).where(F.col("v").between(lo, hi))
+    weights = kept.mapInPandas(bin_partial, "k bigint, bin int, w double").groupBy("k", "bin").agg(F.sum("w").alias("w"))
+    bw = curve_bandwidths(kept, "k", "v").where(F.col("bandwidth").isNotNull())
+    points = len(xs)
+    size = 1 << int(np.ceil(np.log2(3 * bins)))
+    offsets = step * np.arange(-(bins - 1), bins)
+
+    def evaluate(pdf: pd.DataFrame) -> pd.DataFrame:
+        h = float(pdf["bandwidth"].iloc[0])
+        n = int(pdf["rows"].iloc[0])
+        w = np.zeros(bins)
+        w[pdf["bin"].to_numpy()] = pdf["w"].to_numpy(dtype=float)
+        kernel = np.exp(-0.5 * (offsets / h) ** 2)
+        full = np.fft.irfft(np.fft.rfft(w, size) * np.fft.rfft(kernel, size), size)
+        on_bins = full[bins - 1 : 2 * bins - 1] / (n * h * np.sqrt(2 * np.pi))
+        dens = np.maximum(np.interp(xs, centers, on_bins), 0.0)
+        return pd.DataFrame(
+            {"k": int(pdf["k"].iloc[0]), "point_index": np.arange(points, dtype=np.int32), "x": xs, "density": dens, "bandwidth": h, "rows": n}
+        )
+
+    curves = weights.join(bw, "k").groupBy("k").applyInPandas(
+        evaluate, "k bigint, point_index int, x double, density double, bandwidth double, rows bigint"
+    )
+    return curves.withColumnRenamed("k", key)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tractlens.functions import targets
 from tractlens.models import contrasts, design, draws, linear, logistic
-from tractlens.operators import describe, shares
-from tractlens.operators.density import kernel_density
+from tractlens.operators import describe, shares, summaries
+from tractlens.operators.density import binned_density, density_grid, kernel_density
 from tractlens.plans import inputs
 from tractlens.plans.sqlparts import ANALYSIS_CHAIN
 from tractlens.schemas import HOUSE_LABELS
@@ -51,7 +51,7 @@ MODE_COLUMNS = (
 def target_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight model responses of each prepared sale; undefined values are null."""
     a = inputs.analysis(spark, data_dir)
-    return a.select("deed_id", *[targets.target(t).alias(t) for t in targets.TARGETS])
+    return a.select("deed_id", *[targets.target(t).alias(t) for t in targets.RESPONSES])
 
 
 TARGET_TRANSFORMS_SQL = f"""WITH {ANALYSIS_CHAIN}
@@ -68,7 +68,7 @@ FROM analysis"""
 def target_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transformed responses back in dollars, one row per deed and transformed target."""
     t = target_transform(spark, data_dir)
-    names = [n for n, (_, kind, _) in targets.TARGETS.items() if kind != "identity"]
+    names = [n for n, (_, kind, _) in targets.RESPONSES.items() if kind != "identity"]
     stacked = t.select(
         "deed_id",
         F.explode(
@@ -268,6 +268,47 @@ def contrast_draw_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def contrast_summary_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per price model with every contrast's lower bound, point, upper bound and sd as columns."""
+    names = list(_named_contrasts(PRESET))
+    return summaries.summary_wide(contrast_draw_summary(spark, data_dir), ["model"], "contrast", names)
+
+
+# Contrast name -> (seller race, buyer type) for the error-bar rows; gaps are per buyer
+# type (race "White - Black"), discounts per race (buyer "Personal - iBuyer" or "Personal - Institutional").
+CONTRAST_LABELS = (
+    ("gap_ibuyer", "White - Black", "iBuyer"),
+    ("gap_personal", "White - Black", "Personal"),
+    ("gap_institutional", "White - Black", "Institutional"),
+    ("personal_vs_ibuyer_black", "Black", "Personal - iBuyer"),
+    ("personal_vs_ibuyer_white", "White", "Personal - iBuyer"),
+    ("personal_vs_institutional_black", "Black", "Personal - Institutional"),
+    ("personal_vs_institutional_white", "White", "Personal - Institutional"),
+    ("black_to_ibuyer", "Black", "iBuyer"),
+    ("white_to_ibuyer", "White", "iBuyer"),
+    ("black_to_personal", "Black", "Personal"),
+    ("white_to_personal", "White", "Personal"),
+    ("black_to_institutional", "Black", "Institutional"),
+    ("white_to_institutional", "White", "Institutional"),
+)
+
+
+def contrast_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seller race by buyer type rows of each contrast's mean, sd, interval and error-bar lengths, per price model."""
+    labels = spark.createDataFrame(list(CONTRAST_LABELS), "contrast string, race string, buyer_type string")
+    bars = summaries.error_bars(contrast_draw_summary(spark, data_dir), labels, "contrast")
+    return bars.select(
+        "model", "family", "contrast", "race", "buyer_type", "mean", "sd", "lower", "upper", "err_below", "err_above"
+    )
+
+
+def write_contrast_summary(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Write the wide contrast summary as CSV with a header ('NA' for missing) and read it back typed."""
+    wide = contrast_summary_wide(spark, data_dir)
+    wide.write.mode("overwrite").option("header", True).option("nullValue", "NA").csv(out_path)
+    return spark.read.option("header", True).option("nullValue", "NA").schema(wide.schema).csv(out_path)
+
+
 def bayes_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bayesian R-squared of both price models: var(mu) / (var(mu) + sigma^2) per draw, summarized."""
     fits, _, _ = both_fits(spark, data_dir)
@@ -481,7 +522,55 @@ UNION ALL SELECT 'race', race_desc_seller, count(*), avg(sale_price) FROM frame
 UNION ALL SELECT 'both', race_desc_seller || ' / ' || buyer_full_entity_type, count(*), avg(sale_price) FROM frame GROUP BY 2"""
 
 
+# Price range shown by the density checks; prices outside it are left out before smoothing.
+PRICE_LIMITS = (0.0, 1000000.0)
+# Replicated price vectors per model in the density check, and the models it checks.
+DENSITY_DRAWS = 500
+DENSITY_TARGETS = ("sp", "log_sp")
+
+
 def observed_price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kernel density of observed prices of the fitted rows, prices limited to 0..1,000,000."""
-    prices = preset_frame(spark, data_dir).where(F.col("sale_price").between(0, 1000000)).select("sale_price")
+    prices = preset_frame(spark, data_dir).where(F.col("sale_price").between(*PRICE_LIMITS)).select("sale_price")
     return kernel_density(materialize(prices), "sale_price")
+
+
+def predictive_price_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density curves of replicated price vectors beside the observed curve, for the price and log-price models.
+
+    For each model (the preset random-intercept price model on the dollar
+    scale and on the log scale) the observed curve is the exact kernel
+    density of the fitted rows' prices within the limits, and each of
+    ``DENSITY_DRAWS`` replicated price vectors (group intercepts and noise,
+    back in dollars, the same limits) gets its own curve with its own
+    bandwidth, evaluated on the observed curve's grid so the curves overlay
+    point by point. Replicated curves use linear binning (see
+    :func:`binned_density`). ``draw`` is null on the observed curve.
+    """
+    out = None
+    for target in DENSITY_TARGETS:
+        spec = replace(PRESET, target=target)
+        frame, des, feats = _fitted(spark, data_dir, spec)
+        fit = linear.fit_linear_mixed(feats, des)
+        prices = frame.where(F.col("sale_price").between(*PRICE_LIMITS)).select("sale_price")
+        grid = density_grid(prices, "sale_price")
+        if grid is None:
+            continue
+        n, h, xs = grid
+        observed = kernel_density(prices, "sale_price", grid=grid).select(
+            F.lit(None).cast("bigint").alias("draw"), "point_index", "x", "density",
+            F.lit(h).alias("bandwidth"), F.lit(n).cast("bigint").alias("rows"),
+        )
+        reps = draws.replicate_values(
+            design.with_features(frame, des), draws.posterior(fit), DENSITY_DRAWS,
+            targets.inverse_array(target), PRICE_LIMITS, group=spec.group,
+        )
+        curves = binned_density(reps, "draw", "value", xs, *PRICE_LIMITS)
+        both = observed.unionByName(curves.select("draw", "point_index", "x", "density", "bandwidth", "rows"))
+        both = both.select(F.lit(target).alias("model"), "*")
+        out = both if out is None else out.unionByName(both)
+    if out is None:
+        return spark.createDataFrame(
+            [], "model string, draw bigint, point_index int, x double, density double, bandwidth double, rows bigint"
+        )
+    return out
