@@ -10,6 +10,7 @@ and the same expression scores scenario rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -285,3 +286,29 @@ def design_long(frame: DataFrame, design: Design) -> DataFrame:
         .select("deed_id", F.col("_t.term").alias("term"), F.col("_t.value").alias("value"))
         .where(F.col("value") != 0)
     )
+
+
+def decode_factors(long: DataFrame, design: Design, variables: Sequence[str], row_id: str = "deed_id") -> DataFrame:
+    """Recover model variables from the long design ``(row_id, term, value)`` of :func:`design_long`.
+
+    A factor is the level of its one main-effect dummy that is set (the
+    race by party-type products are ignored), or the base level when none
+    is; a numeric term passes its value through, 0.0 when it is absent from
+    the long form (which keeps nonzero values only). A name that is not a
+    model variable gives no column. Every row is found through its
+    intercept, and all variables come out of one aggregation by ``row_id``.
+    """
+    spec = design.spec
+    numeric = set(spec.numeric)
+    outs = []
+    for v in variables:
+        if v in numeric:
+            outs.append(F.coalesce(F.max(F.when(F.col("term") == v, F.col("value"))), F.lit(0.0)).alias(v))
+        elif v in spec.factors:
+            prefix = f"{v}="
+            main = F.col("term").startswith(prefix) & ~F.col("term").contains(":") & (F.col("value") == 1.0)
+            level = F.max(F.when(main, F.substring(F.col("term"), len(prefix) + 1, 1 << 20)))
+            outs.append(F.coalesce(level, F.lit(design.bases[v])).alias(v))
+    if not outs:
+        return long.select(row_id).where(F.lit(False))
+    return long.groupBy(row_id).agg(*outs)

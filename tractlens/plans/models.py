@@ -121,6 +121,24 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return design.design_long(frame, design.build_design(frame, PRESET))
 
 
+# Variables recovered from the preset design matrix by design_decoded.
+DECODED_VARIABLES = ("race_desc_seller", "buyer_full_entity_type", "sale_year", "finished_area")
+
+
+def design_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seller race, buyer type, sale year and area of each fitted row, recovered from the preset design matrix alone."""
+    frame = preset_frame(spark, data_dir)
+    des = design.build_design(frame, PRESET)
+    return design.decode_factors(design.design_long(frame, des), des, DECODED_VARIABLES)
+
+
+DESIGN_DECODED_SQL = f"""WITH {ANALYSIS_CHAIN},
+{MODEL_FRAME_CTE}
+SELECT deed_id, race_desc_seller, buyer_full_entity_type, CAST(sale_year AS VARCHAR) AS sale_year,
+       CAST(finished_area AS DOUBLE) AS finished_area
+FROM frame"""
+
+
 def linear_fit(spark: SparkSession, data_dir: str, spec: design.ModelSpec = PRESET) -> tuple[linear.LinearFit, design.Design]:
     _, des, feats = _fitted(spark, data_dir, spec)
     return linear.fit_linear(feats, des), des
