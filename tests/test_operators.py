@@ -271,3 +271,16 @@ def test_summary_wide_spreads_each_quantity_and_leaves_missing_ones_null(spark):
     assert set(bars) == {("fe", "a"), ("re", "a"), ("re", "c")}
     assert bars[("fe", "a")]["err_below"] == 1.0 and bars[("fe", "a")]["err_above"] == 1.0
     assert bars[("re", "a")]["err_below"] == pytest.approx(0.5) and bars[("re", "c")]["err_above"] is None
+
+
+def test_model_labels_parse_grid_ids(spark):
+    from tractlens.operators.summaries import model_labels
+
+    ids = ["re_sold_by_person_house_log_sp", "fe_sold_to_person_house_nbhd_demo_sp_root3", "fe_sold_by_person_house_log_profit", "bogus"]
+    got = {r["model_id"]: r for r in model_labels(spark.createDataFrame([(i,) for i in ids], "model_id string")).collect()}
+    r = got["re_sold_by_person_house_log_sp"]
+    assert (r["effect"], r["cohort"], r["feature_set"], r["target"], r["target_label"]) == ("re", "sold_by_person", "house", "log_sp", "Log Sale Price")
+    r = got["fe_sold_to_person_house_nbhd_demo_sp_root3"]
+    assert (r["feature_set"], r["target"], r["target_label"]) == ("house_nbhd_demo", "sp_root3", None)
+    assert got["fe_sold_by_person_house_log_profit"]["target"] == "log_profit"
+    assert got["bogus"]["effect"] is None and got["bogus"]["target_label"] is None

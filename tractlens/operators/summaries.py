@@ -43,3 +43,22 @@ def error_bars(summary: DataFrame, labels: DataFrame, name: str) -> DataFrame:
         (F.col("mean") - F.col("lower")).alias("err_below"),
         (F.col("upper") - F.col("mean")).alias("err_above"),
     )
+
+
+# Display names of the responses shown in reports.
+TARGET_LABELS = {"sp": "Sale Price", "log_sp": "Log Sale Price", "profit": "Markup"}
+# Model ids are "<effect>_<cohort>_<feature sets>_<target>", as the model grid writes them.
+_MODEL_ID = r"^(fe|re)_(sold_by_person|sold_to_person|resales)_(.*?)_(sp|log_sp|sp_root[2-5]|profit|log_profit|sold_to_institutional)$"
+
+
+def model_labels(df: DataFrame, model_id: str = "model_id") -> DataFrame:
+    """Adds effect, cohort, feature_set, target and target_label parsed from each model id.
+
+    An id that does not follow the grid's naming gets nulls, and a response
+    without a display name gets a null label.
+    """
+    mid = F.col(model_id)
+    parts = {name: F.regexp_extract(mid, _MODEL_ID, i) for i, name in enumerate(("effect", "cohort", "feature_set", "target"), 1)}
+    cols = {name: F.when(mid.rlike(_MODEL_ID), part) for name, part in parts.items()}
+    label = F.create_map(*[x for k, v in TARGET_LABELS.items() for x in (F.lit(k), F.lit(v))])
+    return df.withColumns(cols).withColumn("target_label", label[F.col("target")])

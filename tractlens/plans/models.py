@@ -223,6 +223,14 @@ def fit_grid(spark: SparkSession, data_dir: str, targets_: tuple[str, ...] = GRI
     )
 
 
+def grid_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per model of the grid with its labels (effect, cohort, feature set, response), terms and rows."""
+    per_model = fit_grid(spark, data_dir).groupBy("model_id").agg(
+        F.count(F.lit(1)).alias("terms"), F.count("estimate").alias("estimated_terms"), F.max("n").alias("rows")
+    )
+    return summaries.model_labels(per_model)
+
+
 def write_fit_grid(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Store the grid's coefficients partitioned by model, replacing only the models this run fitted."""
     (
@@ -348,6 +356,31 @@ def waic(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per price model: Bayesian R-squared (mean, sd, interval) beside WAIC, both from one fit pass.
+
+    The two statistics are not comparable across response transforms (no
+    Jacobian is added), only across the models of one response.
+    """
+    fits, des, feats = both_fits(spark, data_dir)
+    r2_parts, waic_parts = [], []
+    for model, fit in fits.items():
+        post = draws.posterior(fit)
+        r2_parts.append(draws.r2_draws(draws.draw_table(spark, post), fit, post).withColumn("model", F.lit(model)))
+        waic_parts.append(draws.waic(feats, post, WAIC_DRAWS, group=des.spec.group).select(F.lit(model).alias("model"), "*"))
+    r2 = draws.draw_summary(materialize(r2_parts[0].unionByName(r2_parts[1])), ["model"], "r2").select(
+        "model",
+        F.col("mean").alias("r2_mean"),
+        F.col("sd").alias("r2_sd"),
+        F.col("lower").alias("r2_lower"),
+        F.col("upper").alias("r2_upper"),
+        F.col("draws").alias("r2_draws"),
+    )
+    return r2.join(waic_parts[0].unionByName(waic_parts[1]), "model", "full").select(
+        F.lit(des.spec.target).alias("target"), "*"
+    )
+
+
 # The resale outcome model ----------------------------------------------------------------
 
 OUTCOME_VARIANTS = ("housing", "assessment")
