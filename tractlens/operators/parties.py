@@ -45,14 +45,18 @@ def party_entities(current: DataFrame) -> DataFrame:
     return with_party_columns(current).select("deed_id", "buyer_entity", "seller_entity")
 
 
+def group_indicator_columns() -> dict:
+    """The four yes/no race columns of a deed row, as expressions over its own race fields."""
+    return {
+        "white_seller": labels.is_race("race_desc_seller", labels.WHITE),
+        "black_seller": labels.is_race("race_desc_seller", labels.BLACK),
+        "white_buyer": labels.is_race("race_desc_buyer", labels.WHITE),
+        "black_buyer": labels.is_race("race_desc_buyer", labels.BLACK),
+    }
+
+
 def group_indicators(current: DataFrame) -> DataFrame:
-    return current.select(
-        "deed_id",
-        labels.is_race("race_desc_seller", labels.WHITE).alias("white_seller"),
-        labels.is_race("race_desc_seller", labels.BLACK).alias("black_seller"),
-        labels.is_race("race_desc_buyer", labels.WHITE).alias("white_buyer"),
-        labels.is_race("race_desc_buyer", labels.BLACK).alias("black_buyer"),
-    )
+    return current.select("deed_id", *[c.alias(n) for n, c in group_indicator_columns().items()])
 
 
 def fill_text_nulls(df: DataFrame, text: str = "NA") -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractlens.operators.parties import group_indicators
+from tractlens.operators.parties import group_indicator_columns
 
 COUNT_FLAGS = ("sfr_buyer", "sfr_seller", "ibuyer_buyer", "ibuyer_seller")
 COUNT_GROUPS = ("white_seller", "black_seller", "white_buyer", "black_buyer")
@@ -42,8 +42,9 @@ MAP_EDGE_OVERRIDES = {
 
 def region_counts(current: DataFrame) -> DataFrame:
     """Per npa_id: file-named sale count, flag sums (nulls ignored) and race counts."""
-    groups = group_indicators(current)
-    rows = current.select("deed_id", "npa_id", "deed_file_name", *COUNT_FLAGS).join(groups, "deed_id")
+    # The indicators are projections of the same row, so no join back to the deeds is needed.
+    groups = group_indicator_columns()
+    rows = current.select("npa_id", "deed_file_name", *COUNT_FLAGS, *[c.alias(n) for n, c in groups.items()])
     return rows.groupBy("npa_id").agg(
         F.count("deed_file_name").alias("sale_count"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in COUNT_FLAGS],
