@@ -210,3 +210,18 @@ def test_replicated_values_are_the_seeded_predictive_draws(spark):
     assert len(got) == len(want) and 0 < len(want) < 400 * n_draws
     got_sorted = sorted(zip(got["draw"], got["value"]))
     assert np.array(got_sorted) == pytest.approx(np.array(sorted(want)), rel=1e-9)
+
+
+def test_stored_replicates_are_computed_once_and_reused(spark, data_root, monkeypatch, tmp_path):
+    import os
+
+    from tractlens.plans import models
+
+    folder = os.path.join(data_root, "sf0.001")
+    path = str(tmp_path / "replicates")
+    monkeypatch.setattr(models, "PREDICTIVE_DRAWS", 12)
+    first = models.stored_replicate_means(spark, folder, path).toPandas()
+    assert sorted(first["draw"].unique()) == list(range(12))
+    monkeypatch.setattr(models, "PREDICTIVE_DRAWS", 20)
+    again = models.stored_replicate_means(spark, folder, path).toPandas()
+    assert sorted(again["draw"].unique()) == list(range(12)) and len(again) == len(first)

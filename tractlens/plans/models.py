@@ -456,6 +456,28 @@ def predictive_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return draws.predictive_check(_observed(frame, groupings, F.col("sale_price")), materialize(rep))
 
 
+def stored_replicate_means(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Replicated group means of the price model, computed and written to ``path`` only if no table is there yet.
+
+    A rerun reuses the stored replicates instead of scoring every row under
+    every draw again; delete the table to recompute.
+    """
+    frame, des, feats = _fitted(spark, data_dir)
+    spec = des.spec
+    fit = linear.fit_linear_mixed(feats, des)
+    groupings = {
+        "buyer_type": F.col(spec.type_col),
+        "race": F.col(spec.race_col),
+        "both": F.concat_ws(" / ", F.col(spec.race_col), F.col(spec.type_col)),
+    }
+    rep = draws.replicate_group_means(
+        design.with_features(frame, des), draws.posterior(fit), groupings, PREDICTIVE_DRAWS, "gaussian",
+        targets.inverse_array(spec.target), group=spec.group,
+    )
+    rep.write.mode("ignore").parquet(path)
+    return spark.read.parquet(path)
+
+
 def predictive_group_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed share of resales sold to institutions by intermediation, seller race and both, against replicated shares."""
     spec = design.OutcomeSpec(variant="housing")
