@@ -46,6 +46,7 @@ CASES = {
     "ibuyer_hold_summary": (neighborhoods.ibuyer_hold_summary, neighborhoods.HOLD_SUMMARY_SQL),
     "target_transform": (models.target_transform, models.TARGET_TRANSFORMS_SQL),
     "model_frame": (models.model_frame, models.MODEL_FRAME_SQL),
+    "numeric_centers": (models.numeric_centers, models.NUMERIC_CENTERS_SQL),
     "design_decoded": (models.design_decoded, models.DESIGN_DECODED_SQL),
     "observed_group_means": (models.observed_group_means, models.OBSERVED_GROUP_MEANS_SQL),
     "deed_upsert_stream": (streams.deed_upsert_stream, deeds.CURRENT_DEEDS_SQL),

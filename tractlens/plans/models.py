@@ -12,7 +12,7 @@ from tractlens.models import contrasts, design, draws, linear, logistic
 from tractlens.operators import describe, shares, summaries
 from tractlens.operators.density import binned_density, density_grid, kernel_density
 from tractlens.plans import inputs
-from tractlens.plans.sqlparts import ANALYSIS_CHAIN
+from tractlens.plans.sqlparts import ANALYSIS_CHAIN, CHAINS_CTE
 from tractlens.schemas import HOUSE_LABELS
 from tractlens.session import materialize
 
@@ -504,6 +504,32 @@ def numeric_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_CENTER_CASTS = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in CENTER_COLUMNS)
+_CENTER_CASTS_RESALE = ", ".join(
+    f"CAST({'c.sale_price' if c == 'sale_price' else 'a.' + c} AS DOUBLE) AS {c}" for c in CENTER_COLUMNS
+)
+
+# cohort rows: both price cohorts from the analysis table, resales as chains joined to the analysis row of
+# their end sale with the chain's price; then every numeric column unpivoted with its nulls kept.
+NUMERIC_CENTERS_SQL = f"""WITH {ANALYSIS_CHAIN},
+{CHAINS_CTE},
+cohorts AS (
+    SELECT 'sold_by_person' AS cohort, {_CENTER_CASTS} FROM analysis
+    WHERE entity_type_coarse_seller = 'Personal' AND entity_type_coarse_buyer IN ('Personal', 'Institutional')
+    UNION ALL
+    SELECT 'sold_to_person' AS cohort, {_CENTER_CASTS} FROM analysis
+    WHERE entity_type_coarse_buyer = 'Personal' AND entity_type_coarse_seller IN ('Personal', 'Institutional')
+    UNION ALL
+    SELECT 'resales' AS cohort, {_CENTER_CASTS_RESALE}
+    FROM chains c JOIN analysis a ON a.deed_id = c.last_deed_id
+    WHERE c.bought_from = 'Personal' AND c.sold_to IN ('Personal', 'Institutional')),
+long AS (SELECT cohort, column_name, value
+         FROM cohorts UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(CENTER_COLUMNS)})))
+SELECT cohort, 'mean' AS stat, column_name, avg(value) AS value FROM long GROUP BY cohort, column_name
+UNION ALL
+SELECT cohort, 'median' AS stat, column_name, quantile_cont(value, 0.5) AS value FROM long GROUP BY cohort, column_name"""
+
+
 def categorical_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent value of every text model column and of sale year over each cohort."""
     rows = inputs.all_cohort_rows(spark, data_dir, MODE_COLUMNS)
