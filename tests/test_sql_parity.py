@@ -45,6 +45,7 @@ CASES = {
     "neighborhood_year_sales": (neighborhoods.neighborhood_year_sales, neighborhoods.NEIGHBORHOOD_YEAR_SALES_SQL),
     "ibuyer_hold_summary": (neighborhoods.ibuyer_hold_summary, neighborhoods.HOLD_SUMMARY_SQL),
     "target_transform": (models.target_transform, models.TARGET_TRANSFORMS_SQL),
+    "target_roundtrip": (models.target_roundtrip, models.TARGET_ROUNDTRIP_SQL),
     "model_frame": (models.model_frame, models.MODEL_FRAME_SQL),
     "numeric_centers": (models.numeric_centers, models.NUMERIC_CENTERS_SQL),
     "design_decoded": (models.design_decoded, models.DESIGN_DECODED_SQL),

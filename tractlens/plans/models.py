@@ -54,8 +54,7 @@ def target_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.select("deed_id", *[targets.target(t).alias(t) for t in targets.RESPONSES])
 
 
-TARGET_TRANSFORMS_SQL = f"""WITH {ANALYSIS_CHAIN}
-SELECT deed_id, sale_price AS sp,
+_TARGET_COLUMNS_SQL = """SELECT deed_id, sale_price AS sp,
        CASE WHEN sale_price > 0 THEN ln(sale_price) END AS log_sp,
        CASE WHEN sale_price >= 0 THEN pow(sale_price, 1.0 / 2) END AS sp_root2,
        CASE WHEN sale_price >= 0 THEN pow(sale_price, 1.0 / 3) END AS sp_root3,
@@ -64,6 +63,8 @@ SELECT deed_id, sale_price AS sp,
        profit, CASE WHEN profit > 0 THEN ln(profit) END AS log_profit
 FROM analysis"""
 
+TARGET_TRANSFORMS_SQL = f"WITH {ANALYSIS_CHAIN}\n{_TARGET_COLUMNS_SQL}"
+
 
 def target_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transformed responses back in dollars, one row per deed and transformed target."""
@@ -81,6 +82,16 @@ def target_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 # Model frame, design and fits -----------------------------------------------------
 
 
+# Each transformed response back in dollars: exp for logs, the k-th power for k-th roots.
+TARGET_ROUNDTRIP_SQL = f"""WITH {ANALYSIS_CHAIN},
+t AS ({_TARGET_COLUMNS_SQL}),
+long AS (SELECT deed_id, target, value
+         FROM t UNPIVOT INCLUDE NULLS (value FOR target IN (log_sp, sp_root2, sp_root3, sp_root4, sp_root5, log_profit)))
+SELECT deed_id, target,
+       CASE WHEN target LIKE 'log%' THEN exp(value) ELSE pow(value, CAST(right(target, 1) AS DOUBLE)) END AS dollars
+FROM long"""
+
+
 def preset_frame(spark: SparkSession, data_dir: str, spec: design.ModelSpec = PRESET) -> DataFrame:
     rows = inputs.cohort_rows(spark, data_dir, spec.cohort)
     wide = inputs.indicators_wide(spark, data_dir) if spec.needs_indicators else None
