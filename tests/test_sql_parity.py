@@ -39,6 +39,7 @@ CASES = {
     "indicator_wide": (neighborhoods.indicator_wide, neighborhoods.WIDE_INDICATORS_SQL),
     "region_counts": (neighborhoods.region_counts, neighborhoods.REGION_COUNTS_SQL),
     "region_percentages": (neighborhoods.region_percentages, neighborhoods.REGION_PERCENTAGES_SQL),
+    "map_bin_edges": (neighborhoods.map_bin_edges, neighborhoods.MAP_BIN_EDGES_SQL),
     "neighborhood_profile": (neighborhoods.neighborhood_profile, neighborhoods.NEIGHBORHOOD_PROFILE_SQL),
     "region_outline": (neighborhoods.region_outline, neighborhoods.OUTLINE_EDGES_SQL),
     "region_load": (neighborhoods.region_load, neighborhoods.REGION_RING_CHECK_SQL),
