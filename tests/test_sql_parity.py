@@ -40,6 +40,8 @@ CASES = {
     "region_counts": (neighborhoods.region_counts, neighborhoods.REGION_COUNTS_SQL),
     "region_percentages": (neighborhoods.region_percentages, neighborhoods.REGION_PERCENTAGES_SQL),
     "map_bin_edges": (neighborhoods.map_bin_edges, neighborhoods.MAP_BIN_EDGES_SQL),
+    "map_bins": (neighborhoods.map_bins, neighborhoods.MAP_BINS_SQL),
+    "occupied_bins": (neighborhoods.occupied_bins, neighborhoods.OCCUPIED_BINS_SQL),
     "neighborhood_profile": (neighborhoods.neighborhood_profile, neighborhoods.NEIGHBORHOOD_PROFILE_SQL),
     "region_outline": (neighborhoods.region_outline, neighborhoods.OUTLINE_EDGES_SQL),
     "region_load": (neighborhoods.region_load, neighborhoods.REGION_RING_CHECK_SQL),
