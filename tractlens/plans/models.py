@@ -549,6 +549,39 @@ def categorical_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _mode_select(prefix: str, race: str) -> str:
+    cols = []
+    for c in MODE_COLUMNS:
+        if c == "race_desc_seller":
+            cols.append(f"{race} AS race_desc_seller")
+        else:
+            cols.append(f"CAST({prefix}{c} AS VARCHAR) AS {c}")
+    return ", ".join(cols)
+
+
+# cohort rows as in NUMERIC_CENTERS_SQL, with a row order (deed_id, first_deed_id for resales); the mode is the
+# value with most rows, ties going to the value whose least row order is least.
+CATEGORICAL_MODES_SQL = f"""WITH {ANALYSIS_CHAIN},
+{CHAINS_CTE},
+cohorts AS (
+    SELECT 'sold_by_person' AS cohort, deed_id AS row_order, {_mode_select("", "race_desc_seller")} FROM analysis
+    WHERE entity_type_coarse_seller = 'Personal' AND entity_type_coarse_buyer IN ('Personal', 'Institutional')
+    UNION ALL
+    SELECT 'sold_to_person' AS cohort, deed_id AS row_order, {_mode_select("", "race_desc_seller")} FROM analysis
+    WHERE entity_type_coarse_buyer = 'Personal' AND entity_type_coarse_seller IN ('Personal', 'Institutional')
+    UNION ALL
+    SELECT 'resales' AS cohort, c.first_deed_id AS row_order, {_mode_select("a.", "coalesce(c.race_desc_seller, 'NA')")}
+    FROM chains c JOIN analysis a ON a.deed_id = c.last_deed_id
+    WHERE c.bought_from = 'Personal' AND c.sold_to IN ('Personal', 'Institutional')),
+long AS (SELECT cohort, row_order, column_name, value
+         FROM cohorts UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(MODE_COLUMNS)}))),
+counts AS (SELECT cohort, column_name, value, count(*) AS rows, min(row_order) AS first_order
+           FROM long GROUP BY cohort, column_name, value),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY cohort, column_name ORDER BY rows DESC, first_order) AS rn
+           FROM counts)
+SELECT cohort, column_name, value AS mode, rows FROM ranked WHERE rn = 1"""
+
+
 def typical_rows(spark: SparkSession, data_dir: str, cohorts=inputs.COHORTS) -> DataFrame:
     rows = inputs.all_cohort_rows(spark, data_dir, CENTER_COLUMNS + MODE_COLUMNS, cohorts)
     return describe.typical_rows(rows, CENTER_COLUMNS, MODE_COLUMNS, "row_order", ["cohort"])
