@@ -52,6 +52,7 @@ CASES = {
     "model_frame": (models.model_frame, models.MODEL_FRAME_SQL),
     "numeric_centers": (models.numeric_centers, models.NUMERIC_CENTERS_SQL),
     "categorical_modes": (models.categorical_modes, models.CATEGORICAL_MODES_SQL),
+    "price_boxplot": (models.price_boxplot, models.PRICE_BOXPLOT_SQL),
     "design_decoded": (models.design_decoded, models.DESIGN_DECODED_SQL),
     "observed_group_means": (models.observed_group_means, models.OBSERVED_GROUP_MEANS_SQL),
     "deed_upsert_stream": (streams.deed_upsert_stream, deeds.CURRENT_DEEDS_SQL),

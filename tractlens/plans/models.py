@@ -647,6 +647,27 @@ def price_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.price_boxplot(materialize(rows))
 
 
+PRICE_BOXPLOT_SQL = f"""WITH {ANALYSIS_CHAIN},
+c AS (
+    SELECT race_desc_seller, buyer_full_entity_type, log10(sale_price) AS v FROM analysis
+    WHERE entity_type_coarse_seller = 'Personal' AND entity_type_coarse_buyer IN ('Personal', 'Institutional')
+      AND sale_price BETWEEN 25000 AND 2500000),
+q AS (
+    SELECT race_desc_seller, buyer_full_entity_type, count(*) AS n, quantile_cont(v, 0.25) AS q1,
+           quantile_cont(v, 0.5) AS med, quantile_cont(v, 0.75) AS q3
+    FROM c GROUP BY race_desc_seller, buyer_full_entity_type),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS hf FROM q),
+w AS (
+    SELECT c.race_desc_seller, c.buyer_full_entity_type,
+           min(v) FILTER (WHERE v BETWEEN lf AND hf) AS wl, max(v) FILTER (WHERE v BETWEEN lf AND hf) AS wh,
+           count(*) FILTER (WHERE v < lf OR v > hf) AS outliers
+    FROM c JOIN f USING (race_desc_seller, buyer_full_entity_type)
+    GROUP BY c.race_desc_seller, c.buyer_full_entity_type)
+SELECT race_desc_seller, buyer_full_entity_type, n, pow(10, wl) AS whisker_low, pow(10, q1) AS q1,
+       pow(10, med) AS median, pow(10, q3) AS q3, pow(10, wh) AS whisker_high, outliers
+FROM f JOIN w USING (race_desc_seller, buyer_full_entity_type)"""
+
+
 def observed_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed mean sale price of fitted first-cohort rows by buyer type, race and both."""
     frame = preset_frame(spark, data_dir)
