@@ -54,6 +54,7 @@ CASES = {
     "categorical_modes": (models.categorical_modes, models.CATEGORICAL_MODES_SQL),
     "price_boxplot": (models.price_boxplot, models.PRICE_BOXPLOT_SQL),
     "design_decoded": (models.design_decoded, models.DESIGN_DECODED_SQL),
+    "design_matrix": (models.design_matrix, models.DESIGN_MATRIX_SQL),
     "observed_group_means": (models.observed_group_means, models.OBSERVED_GROUP_MEANS_SQL),
     "deed_upsert_stream": (streams.deed_upsert_stream, deeds.CURRENT_DEEDS_SQL),
     "indicator_upsert_stream": (streams.indicator_upsert_stream, streams.CURRENT_INDICATOR_VALUES_SQL),

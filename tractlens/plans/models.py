@@ -13,7 +13,7 @@ from tractlens.operators import describe, shares, summaries
 from tractlens.operators.density import binned_density, density_grid, kernel_density
 from tractlens.plans import inputs
 from tractlens.plans.sqlparts import ANALYSIS_CHAIN, CHAINS_CTE
-from tractlens.schemas import HOUSE_LABELS
+from tractlens.schemas import HOUSE_LABELS, HOUSE_NUMERIC
 from tractlens.session import materialize
 
 PRESET = design.ModelSpec()
@@ -132,6 +132,36 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return design.design_long(frame, design.build_design(frame, PRESET))
 
 
+_DESIGN_FACTORS = (*HOUSE_LABELS, "sale_year", "race_desc_seller", "buyer_full_entity_type")
+
+# Long design of the preset frame: intercept, nonzero numeric terms, one dummy per non-base factor level
+# (bases: race 'Black/African American', party type 'iBuyer', the least sale year, else the least level),
+# and the race by party-type product for non-base pairs.
+DESIGN_MATRIX_SQL = f"""WITH {ANALYSIS_CHAIN},
+frame AS (
+    SELECT deed_id, {", ".join(c if c != "sale_year" else "CAST(sale_year AS VARCHAR) AS sale_year" for c in _DESIGN_FACTORS)},
+           {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in HOUSE_NUMERIC)}
+    FROM analysis
+    WHERE entity_type_coarse_seller = 'Personal' AND entity_type_coarse_buyer IN ('Personal', 'Institutional')
+      AND sale_price > 0 AND {" AND ".join(f"{c} IS NOT NULL" for c in HOUSE_NUMERIC)}),
+fl AS (SELECT deed_id, f, v FROM frame UNPIVOT (v FOR f IN ({", ".join(_DESIGN_FACTORS)}))),
+bases AS (
+    SELECT f, CASE f WHEN 'race_desc_seller' THEN 'Black/African American' WHEN 'buyer_full_entity_type' THEN 'iBuyer'
+                     WHEN 'sale_year' THEN CAST(min(TRY_CAST(v AS INTEGER)) AS VARCHAR) ELSE min(v) END AS base
+    FROM fl GROUP BY f),
+nums AS (SELECT deed_id, term, value
+         FROM (SELECT deed_id, {", ".join(HOUSE_NUMERIC)} FROM frame) UNPIVOT (value FOR term IN ({", ".join(HOUSE_NUMERIC)})))
+SELECT deed_id, 'intercept' AS term, 1.0 AS value FROM frame
+UNION ALL
+SELECT deed_id, term, value FROM nums WHERE value <> 0
+UNION ALL
+SELECT fl.deed_id, fl.f || '=' || fl.v AS term, 1.0 AS value FROM fl JOIN bases USING (f) WHERE fl.v <> bases.base
+UNION ALL
+SELECT deed_id, 'race_desc_seller=' || race_desc_seller || ':buyer_full_entity_type=' || buyer_full_entity_type AS term,
+       1.0 AS value
+FROM frame WHERE race_desc_seller <> 'Black/African American' AND buyer_full_entity_type <> 'iBuyer'"""
+
+
 # Variables recovered from the preset design matrix by design_decoded.
 DECODED_VARIABLES = ("race_desc_seller", "buyer_full_entity_type", "sale_year", "finished_area")
 
