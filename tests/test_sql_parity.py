@@ -53,6 +53,8 @@ CASES = {
     "numeric_centers": (models.numeric_centers, models.NUMERIC_CENTERS_SQL),
     "categorical_modes": (models.categorical_modes, models.CATEGORICAL_MODES_SQL),
     "price_boxplot": (models.price_boxplot, models.PRICE_BOXPLOT_SQL),
+    "typical_home": (models.typical_home, models.TYPICAL_HOME_SQL),
+    "scenario_grid": (models.scenario_grid, models.SCENARIO_GRID_SQL),
     "design_decoded": (models.design_decoded, models.DESIGN_DECODED_SQL),
     "design_matrix": (models.design_matrix, models.DESIGN_MATRIX_SQL),
     "observed_group_means": (models.observed_group_means, models.OBSERVED_GROUP_MEANS_SQL),

@@ -550,11 +550,9 @@ _CENTER_CASTS_RESALE = ", ".join(
     f"CAST({'c.sale_price' if c == 'sale_price' else 'a.' + c} AS DOUBLE) AS {c}" for c in CENTER_COLUMNS
 )
 
-# cohort rows: both price cohorts from the analysis table, resales as chains joined to the analysis row of
-# their end sale with the chain's price; then every numeric column unpivoted with its nulls kept.
-NUMERIC_CENTERS_SQL = f"""WITH {ANALYSIS_CHAIN},
-{CHAINS_CTE},
-cohorts AS (
+# center_rows: both price cohorts from the analysis table, resales as chains joined to the analysis row of their
+# end sale with the chain's price; centers: every numeric column's mean and median, nulls skipped per column.
+_CENTERS_CTE = f"""center_rows AS (
     SELECT 'sold_by_person' AS cohort, {_CENTER_CASTS} FROM analysis
     WHERE entity_type_coarse_seller = 'Personal' AND entity_type_coarse_buyer IN ('Personal', 'Institutional')
     UNION ALL
@@ -564,11 +562,18 @@ cohorts AS (
     SELECT 'resales' AS cohort, {_CENTER_CASTS_RESALE}
     FROM chains c JOIN analysis a ON a.deed_id = c.last_deed_id
     WHERE c.bought_from = 'Personal' AND c.sold_to IN ('Personal', 'Institutional')),
-long AS (SELECT cohort, column_name, value
-         FROM cohorts UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(CENTER_COLUMNS)})))
-SELECT cohort, 'mean' AS stat, column_name, avg(value) AS value FROM long GROUP BY cohort, column_name
-UNION ALL
-SELECT cohort, 'median' AS stat, column_name, quantile_cont(value, 0.5) AS value FROM long GROUP BY cohort, column_name"""
+center_long AS (SELECT cohort, column_name, value
+                FROM center_rows UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(CENTER_COLUMNS)}))),
+centers AS (
+    SELECT cohort, 'mean' AS stat, column_name, avg(value) AS value FROM center_long GROUP BY cohort, column_name
+    UNION ALL
+    SELECT cohort, 'median' AS stat, column_name, quantile_cont(value, 0.5) AS value FROM center_long
+    GROUP BY cohort, column_name)"""
+
+NUMERIC_CENTERS_SQL = f"""WITH {ANALYSIS_CHAIN},
+{CHAINS_CTE},
+{_CENTERS_CTE}
+SELECT cohort, stat, column_name, value FROM centers"""
 
 
 def categorical_modes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -589,11 +594,9 @@ def _mode_select(prefix: str, race: str) -> str:
     return ", ".join(cols)
 
 
-# cohort rows as in NUMERIC_CENTERS_SQL, with a row order (deed_id, first_deed_id for resales); the mode is the
-# value with most rows, ties going to the value whose least row order is least.
-CATEGORICAL_MODES_SQL = f"""WITH {ANALYSIS_CHAIN},
-{CHAINS_CTE},
-cohorts AS (
+# mode_rows: cohort rows as for the centers, with a row order (deed_id, first_deed_id for resales); modes: the
+# value with most rows per column, ties going to the value whose least row order is least.
+_MODES_CTE = f"""mode_rows AS (
     SELECT 'sold_by_person' AS cohort, deed_id AS row_order, {_mode_select("", "race_desc_seller")} FROM analysis
     WHERE entity_type_coarse_seller = 'Personal' AND entity_type_coarse_buyer IN ('Personal', 'Institutional')
     UNION ALL
@@ -603,13 +606,35 @@ cohorts AS (
     SELECT 'resales' AS cohort, c.first_deed_id AS row_order, {_mode_select("a.", "coalesce(c.race_desc_seller, 'NA')")}
     FROM chains c JOIN analysis a ON a.deed_id = c.last_deed_id
     WHERE c.bought_from = 'Personal' AND c.sold_to IN ('Personal', 'Institutional')),
-long AS (SELECT cohort, row_order, column_name, value
-         FROM cohorts UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(MODE_COLUMNS)}))),
-counts AS (SELECT cohort, column_name, value, count(*) AS rows, min(row_order) AS first_order
-           FROM long GROUP BY cohort, column_name, value),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY cohort, column_name ORDER BY rows DESC, first_order) AS rn
-           FROM counts)
-SELECT cohort, column_name, value AS mode, rows FROM ranked WHERE rn = 1"""
+mode_long AS (SELECT cohort, row_order, column_name, value
+              FROM mode_rows UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(MODE_COLUMNS)}))),
+mode_counts AS (SELECT cohort, column_name, value, count(*) AS rows, min(row_order) AS first_order
+                FROM mode_long GROUP BY cohort, column_name, value),
+modes AS (
+    SELECT cohort, column_name, value AS mode, rows FROM (
+        SELECT *, row_number() OVER (PARTITION BY cohort, column_name ORDER BY rows DESC, first_order) AS rn
+        FROM mode_counts) WHERE rn = 1)"""
+
+CATEGORICAL_MODES_SQL = f"""WITH {ANALYSIS_CHAIN},
+{CHAINS_CTE},
+{_MODES_CTE}
+SELECT cohort, column_name, mode, rows FROM modes"""
+
+# home: one row per cohort and statistic, numeric columns at their center beside text columns at their mode.
+_HOME_CTE = f"""{_CENTERS_CTE},
+{_MODES_CTE},
+center_wide AS (
+    SELECT cohort, stat, {", ".join(f"max(value) FILTER (WHERE column_name = '{c}') AS {c}" for c in CENTER_COLUMNS)}
+    FROM centers GROUP BY cohort, stat),
+mode_wide AS (
+    SELECT cohort, {", ".join(f"max(mode) FILTER (WHERE column_name = '{c}') AS {c}" for c in MODE_COLUMNS)}
+    FROM modes GROUP BY cohort),
+home AS (SELECT w.*, m.* EXCLUDE (cohort) FROM center_wide w JOIN mode_wide m USING (cohort))"""
+
+TYPICAL_HOME_SQL = f"""WITH {ANALYSIS_CHAIN},
+{CHAINS_CTE},
+{_HOME_CTE}
+SELECT * FROM home"""
 
 
 def typical_rows(spark: SparkSession, data_dir: str, cohorts=inputs.COHORTS) -> DataFrame:
@@ -642,6 +667,24 @@ def scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_grid(spark, data_dir)
 
 
+_GRID_LEVELS = ", ".join(
+    f"('{c}', '{r}', {repr(t) if t else 'NULL'}, {'NULL' if i is None else i})"
+    for c, (_, type_col) in GRID_SIDES.items()
+    for _, r, t, i in describe.scenario_levels(None, c, type_col is not None)
+)
+
+SCENARIO_GRID_SQL = f"""WITH {ANALYSIS_CHAIN},
+{CHAINS_CTE},
+{_HOME_CTE},
+levels AS (SELECT * FROM (VALUES {_GRID_LEVELS}) v(cohort, race, party_type, ib_intermediary))
+SELECT h.cohort, h.stat, l.race, l.party_type, CAST(l.ib_intermediary AS INTEGER) AS ib_intermediary, h.sale_price,
+       CASE WHEN h.cohort IN ('sold_by_person', 'resales') THEN l.race ELSE h.race_desc_seller END AS race_desc_seller,
+       CASE WHEN h.cohort = 'sold_to_person' THEN l.race ELSE h.race_desc_buyer END AS race_desc_buyer,
+       CASE WHEN h.cohort = 'sold_by_person' THEN l.party_type ELSE h.buyer_full_entity_type END AS buyer_full_entity_type,
+       CASE WHEN h.cohort = 'sold_to_person' THEN l.party_type ELSE h.seller_full_entity_type END AS seller_full_entity_type
+FROM home h JOIN levels l USING (cohort)"""
+
+
 def scenario_point_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted price of the mean and median first-cohort typical home per scenario, in dollars."""
     fit, des = linear_fit(spark, data_dir)
