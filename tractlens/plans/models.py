@@ -106,7 +106,8 @@ def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 # frame: the preset model frame (first cohort, log price, house set) with the price in dollars.
 MODEL_FRAME_CTE = """frame AS (
     SELECT deed_id, sale_price, ln(sale_price) AS y, npa_id, sale_year, race_desc_seller, buyer_full_entity_type,
-           finished_area, grade
+           finished_area, year_built, story, fireplaces, full_baths, half_baths, bedrooms, total_sqft,
+           built_use_style, grade, heat, fuel, foundation, external_wall
     FROM analysis
     WHERE entity_type_coarse_seller = 'Personal' AND entity_type_coarse_buyer IN ('Personal', 'Institutional')
       AND sale_price > 0
@@ -115,7 +116,10 @@ MODEL_FRAME_CTE = """frame AS (
 
 MODEL_FRAME_SQL = f"""WITH {ANALYSIS_CHAIN},
 {MODEL_FRAME_CTE}
-SELECT deed_id, y, npa_id, sale_year, race_desc_seller, buyer_full_entity_type, finished_area, grade FROM frame"""
+SELECT deed_id, y, npa_id, finished_area, year_built, story, fireplaces, full_baths, half_baths, bedrooms, total_sqft,
+       built_use_style, grade, heat, fuel, foundation, external_wall, sale_year, race_desc_seller, buyer_full_entity_type,
+       sale_price
+FROM frame"""
 
 
 def _fitted(spark: SparkSession, data_dir: str, spec: design.ModelSpec = PRESET):
@@ -673,15 +677,28 @@ _GRID_LEVELS = ", ".join(
     for _, r, t, i in describe.scenario_levels(None, c, type_col is not None)
 )
 
+# Which cohorts' scenarios set each race or party-type column; every other column copies the typical home.
+_GRID_OVERRIDES = {
+    "race_desc_seller": ("('sold_by_person', 'resales')", "race"),
+    "race_desc_buyer": ("('sold_to_person')", "race"),
+    "buyer_full_entity_type": ("('sold_by_person')", "party_type"),
+    "seller_full_entity_type": ("('sold_to_person')", "party_type"),
+}
+_GRID_COLUMNS = ", ".join(
+    [f"h.{c}" for c in CENTER_COLUMNS]
+    + [
+        f"CASE WHEN h.cohort IN {_GRID_OVERRIDES[c][0]} THEN l.{_GRID_OVERRIDES[c][1]} ELSE h.{c} END AS {c}"
+        if c in _GRID_OVERRIDES
+        else f"h.{c}"
+        for c in MODE_COLUMNS
+    ]
+)
+
 SCENARIO_GRID_SQL = f"""WITH {ANALYSIS_CHAIN},
 {CHAINS_CTE},
 {_HOME_CTE},
 levels AS (SELECT * FROM (VALUES {_GRID_LEVELS}) v(cohort, race, party_type, ib_intermediary))
-SELECT h.cohort, h.stat, l.race, l.party_type, CAST(l.ib_intermediary AS INTEGER) AS ib_intermediary, h.sale_price,
-       CASE WHEN h.cohort IN ('sold_by_person', 'resales') THEN l.race ELSE h.race_desc_seller END AS race_desc_seller,
-       CASE WHEN h.cohort = 'sold_to_person' THEN l.race ELSE h.race_desc_buyer END AS race_desc_buyer,
-       CASE WHEN h.cohort = 'sold_by_person' THEN l.party_type ELSE h.buyer_full_entity_type END AS buyer_full_entity_type,
-       CASE WHEN h.cohort = 'sold_to_person' THEN l.party_type ELSE h.seller_full_entity_type END AS seller_full_entity_type
+SELECT h.cohort, h.stat, l.race, l.party_type, CAST(l.ib_intermediary AS INTEGER) AS ib_intermediary, {_GRID_COLUMNS}
 FROM home h JOIN levels l USING (cohort)"""
 
 
