@@ -802,9 +802,14 @@ def predictive_price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     :func:`binned_density`). ``draw`` is null on the observed curve.
     """
     out = None
+    # Rows complete for the dollar-scale model; each response keeps the rows where it is defined.
+    base = materialize(preset_frame(spark, data_dir, replace(PRESET, target="sp")))
     for target in DENSITY_TARGETS:
         spec = replace(PRESET, target=target)
-        frame, des, feats = _fitted(spark, data_dir, spec)
+        y = targets.target(target)
+        frame = materialize(base.withColumn("y", y).where(F.col("y").isNotNull() & ~F.isnan("y")))
+        des = design.build_design(frame, spec)
+        feats = design.with_features(frame, des).select(spec.group, "y", "x")
         fit = linear.fit_linear_mixed(feats, des)
         prices = frame.where(F.col("sale_price").between(*PRICE_LIMITS)).select("sale_price")
         grid = density_grid(prices, "sale_price")
