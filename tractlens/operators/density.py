@@ -22,7 +22,7 @@ GRID_POINTS = 1024
 BINS = 2048
 _CHUNK = 4096
 # Values buffered per task before their bin weights are added in one pass.
-_FLUSH_VALUES = 1 << 22
+_FLUSH_VALUES = 1 << 20
 
 
 def density_grid(values: DataFrame, column: str, points: int = GRID_POINTS) -> tuple[int, float, np.ndarray] | None:
