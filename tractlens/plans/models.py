@@ -713,7 +713,7 @@ def scenario_point_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictive price draws for the mean and median typical home per race and buyer-type scenario, summarized in dollars.
+    """Predictive price draws of the mean and median typical home per race and buyer-type scenario, in dollars.
 
     Draws include observation noise and no neighborhood intercept; each
     scenario's draws are mapped back to dollars before the summary.
@@ -725,7 +725,11 @@ def scenario_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = grid.select(*[F.col(k).cast("string").alias(k) for k in keys], des.encode().alias("x")).toPandas()
     post = draws.posterior(fit)
     drawn = draws.scenario_draws(draws.draw_table(spark, post), rows, keys, targets.inverse_array(PRESET.target))
-    return draws.draw_summary(materialize(drawn), keys)
+    summary = draws.draw_summary(materialize(drawn), keys)
+    # Error-bar lengths below and above the mean, as the estimate figures draw them.
+    return summary.withColumns(
+        {"err_below": F.col("mean") - F.col("lower"), "err_above": F.col("upper") - F.col("mean")}
+    )
 
 
 # Observed summaries for model checks ---------------------------------------------------
