@@ -1,10 +1,13 @@
-"""Gaussian kernel density of a column, summed exactly across partitions.
+"""Gaussian kernel densities of a column, one curve exactly or many curves binned.
 
 The bandwidth follows Silverman's rule as R's ``bw.nrd0`` does:
-h = 0.9 * min(sd, IQR / 1.34) * n^(-1/5). The density is evaluated on an
-equally spaced grid from min - 3h to max + 3h. Each partition adds its rows'
+h = 0.9 * min(sd, IQR / 1.34) * n^(-1/5), falling back to the other spread
+when one is 0. :func:`kernel_density` evaluates one curve exactly on an
+equally spaced grid from min - 3h to max + 3h: each partition adds its rows'
 kernel contributions to every grid point with NumPy on Arrow batches and
 emits one partial sum per grid point, so only grid-sized data is shuffled.
+:func:`binned_density` draws many curves at once (one per key) from binned
+weights, for inputs where rows x curves x grid points is too much work.
 """
 
 from __future__ import annotations
