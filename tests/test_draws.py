@@ -225,3 +225,20 @@ def test_stored_replicates_are_computed_once_and_reused(spark, data_root, monkey
     monkeypatch.setattr(models, "PREDICTIVE_DRAWS", 20)
     again = models.stored_replicate_means(spark, folder, path).toPandas()
     assert sorted(again["draw"].unique()) == list(range(12)) and len(again) == len(first)
+
+
+def test_wide_and_error_bar_contrast_tables_agree(spark, data_root):
+    import os
+
+    from tractlens.plans import models
+
+    folder = os.path.join(data_root, "sf0.001")
+    wide = {r["model"]: r for r in models.contrast_summary_wide(spark, folder).collect()}
+    bars = models.contrast_estimates(spark, folder).collect()
+    assert set(wide) == {"fe", "re"} and len(bars) == 2 * len(models.CONTRAST_LABELS)
+    for b in bars:
+        w = wide[b["model"]]
+        for stat, col in (("point", "mean"), ("lower", "lower"), ("upper", "upper"), ("sd", "sd")):
+            assert w[f"{b['contrast']}_{stat}"] == pytest.approx(b[col], rel=1e-12, abs=1e-12)
+        assert b["err_below"] == pytest.approx(b["mean"] - b["lower"], abs=1e-12)
+        assert b["err_above"] == pytest.approx(b["upper"] - b["mean"], abs=1e-12)
