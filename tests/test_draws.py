@@ -242,3 +242,20 @@ def test_wide_and_error_bar_contrast_tables_agree(spark, data_root):
             assert w[f"{b['contrast']}_{stat}"] == pytest.approx(b[col], rel=1e-12, abs=1e-12)
         assert b["err_below"] == pytest.approx(b["mean"] - b["lower"], abs=1e-12)
         assert b["err_above"] == pytest.approx(b["upper"] - b["mean"], abs=1e-12)
+
+
+def test_model_comparison_repeats_r2_and_waic(spark, data_root):
+    import os
+
+    from tractlens.plans import models
+
+    folder = os.path.join(data_root, "sf0.001")
+    both = {r["model"]: r for r in models.model_comparison(spark, folder).collect()}
+    r2 = {r["model"]: r for r in models.bayes_r2(spark, folder).collect()}
+    w = {r["model"]: r for r in models.waic(spark, folder).collect()}
+    assert set(both) == set(r2) == set(w) == {"fe", "re"}
+    for m, row in both.items():
+        assert row["r2_mean"] == pytest.approx(r2[m]["mean"], rel=1e-12)
+        assert row["r2_lower"] == pytest.approx(r2[m]["lower"], rel=1e-12)
+        assert row["waic"] == pytest.approx(w[m]["waic"], rel=1e-9)
+        assert row["rows"] == w[m]["rows"] and row["target"] == models.PRESET.target
