@@ -202,3 +202,17 @@ def test_binned_density_is_close_to_exact_kernel_sums_per_curve(spark):
         assert c["bandwidth"].iloc[0] == pytest.approx(h, rel=1e-12)
         assert int(c["rows"].iloc[0]) == len(v)
         assert np.abs(c["density"].to_numpy() - want).max() < 2e-3 * want.max()
+
+
+def test_grid_models_label_every_fitted_model(spark, data_root):
+    import os
+
+    from tractlens.plans import models
+
+    rows = models.grid_models(spark, os.path.join(data_root, "odd")).collect()
+    assert len(rows) == 2 * len(models.GRID_TARGETS)
+    assert {(r["effect"], r["target"]) for r in rows} == {(e, t) for e in ("fe", "re") for t in models.GRID_TARGETS}
+    for r in rows:
+        assert r["cohort"] == models.PRESET.cohort and r["feature_set"] == "house"
+        assert r["terms"] >= r["estimated_terms"] > 0 and r["rows"] > 0
+        assert r["target_label"] == {"sp": "Sale Price", "log_sp": "Log Sale Price"}.get(r["target"])
