@@ -216,3 +216,20 @@ def test_grid_models_label_every_fitted_model(spark, data_root):
         assert r["cohort"] == models.PRESET.cohort and r["feature_set"] == "house"
         assert r["terms"] >= r["estimated_terms"] > 0 and r["rows"] > 0
         assert r["target_label"] == {"sp": "Sale Price", "log_sp": "Log Sale Price"}.get(r["target"])
+
+
+def test_decode_factors_restores_levels_bases_and_zero_numbers(spark):
+    rows = _rows(300, seed=4, groups=3)
+    # A zero area is absent from the long design and must come back as 0.0.
+    rows[0] = (rows[0][0], rows[0][1], rows[0][2], rows[0][3], rows[0][4], 0.0)
+    frame = spark.createDataFrame(rows, SCHEMA)
+    des = design.build_design(frame, _Spec())
+    long = design.design_long(frame, des)
+    got = design.decode_factors(long, des, ["race_desc_seller", "buyer_full_entity_type", "finished_area", "no_such_column"])
+    assert got.columns == ["deed_id", "race_desc_seller", "buyer_full_entity_type", "finished_area"]
+    back = {r["deed_id"]: r for r in got.collect()}
+    assert len(back) == len(rows)
+    for deed, _, _, race, kind, area in rows:
+        r = back[deed]
+        assert (r["race_desc_seller"], r["buyer_full_entity_type"]) == (race, kind)
+        assert r["finished_area"] == pytest.approx(area, rel=1e-12, abs=0.0)
