@@ -236,7 +236,7 @@ def cell_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The model grid ---------------------------------------------------------------------------
 
-# Responses of the grid: the four price roots the original analysis fits, plus log price and price.
+# Responses of the grid: the four price roots fitted by default, plus log price and price.
 GRID_TARGETS = ("sp_root2", "sp_root3", "sp_root4", "sp_root5", "log_sp", "sp")
 
 

@@ -1,4 +1,4 @@
-"""Reusable pieces of the reference SQL that states, in plain DuckDB SQL, what each job returns.
+"""Reusable pieces of the SQL that states, in plain DuckDB SQL, what each job returns.
 
 The jobs themselves run on Spark; these texts are used by the test suite to
 check them on small tables. Each job module composes its own complete
