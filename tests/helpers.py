@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference rows."""
+"""Comparison of Spark results with expected rows."""
 
 import math
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tractlens.models.linear import LinearFit, MixedFit
 from tractlens.operators.quantiles import exact_quantiles
 
-# Draws kept by the original linear fits (10 chains x 10,000 iterations, half warm-up).
+# Posterior draws behind every summary: what 10 chains of 10,000 iterations keep after half warm-up.
 DEFAULT_DRAWS = 50000
 DEFAULT_SEED = 20221231
 DRAWS_PER_TASK = 5000

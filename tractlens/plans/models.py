@@ -470,7 +470,7 @@ def intermediary_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Posterior predictive checks ----------------------------------------------------------------
 
-# Replicates per row in the original checks.
+# Replicated outcomes per fitted row in the predictive checks.
 PREDICTIVE_DRAWS = 5000
 
 
