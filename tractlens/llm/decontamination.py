@@ -2,9 +2,9 @@
 
 Text is reduced to templates: numbers, quantities with a unit and names become
 typed placeholders. Every window of five template words of a document is
-joined to the windows of the benchmark by hash. Two windows only match if
-their slots agree, that is, if values repeat in the same places. A document
-holds an item if the matching windows, at one alignment, cover nearly all of it.
+joined to the windows of the benchmark by hash. A document holds an item if the
+matching windows, at one alignment, cover nearly all of it and its slots are
+filled consistently: wherever the item repeats a value, so does the document.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ SLOT = re.compile(
 BREAKS = bytes(b if b > 127 or chr(b).isalnum() or 0 < b < 4 else 32 for b in range(256))
 BASE = 0x9E3779B97F4A7C15
 
-WINDOWS = "at int, template bigint, slots string"
+WINDOWS = "at int, template bigint, slots array<string>"
 
 
 def template(text: str) -> tuple[bytes, list[str]]:
@@ -84,14 +84,8 @@ def window_hashes(keys: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def slot_pattern(values: list[str]) -> str:
-    """For each placeholder of a window, which distinct value it holds: "0 1 0" for A B A."""
-    first: dict[str, int] = {}
-    return " ".join(str(first.setdefault(v, len(first))) for v in values)
-
-
-def windows(text: str | None, wanted: np.ndarray | None = None, width: int = WINDOW) -> list[tuple[int, int, str]]:
-    """(place, hash, slot pattern) of each window; only those that the filter ``wanted`` lets through, if given."""
+def windows(text: str | None, wanted: np.ndarray | None = None, width: int = WINDOW) -> list[tuple[int, int, list[str]]]:
+    """(place, hash, replaced values) of each window; only those that the filter ``wanted`` lets through, if given."""
     data, values = template(text or "")
     keys, first = word_hashes(data)
     hashes = window_hashes(keys, width)
@@ -100,7 +94,7 @@ def windows(text: str | None, wanted: np.ndarray | None = None, width: int = WIN
         return []
     before = np.concatenate([[0], np.cumsum(first < 4)]).tolist()
     signed = hashes.view(np.int64)
-    return [(i, int(signed[i]), slot_pattern(values[before[i] : before[i + width]])) for i in places]
+    return [(i, int(signed[i]), values[before[i] : before[i + width]]) for i in places]
 
 
 def template_windows(texts: DataFrame, key: str, text: str, wanted: np.ndarray | None = None, width: int = WINDOW) -> DataFrame:
@@ -137,13 +131,16 @@ def leaked_items(
         wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
         wanted[buckets.to_numpy(dtype=np.int64)] = True
         sizes = items.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
-        hits = template_windows(docs, key, text, wanted, width).alias("d").join(
-            items.withColumnRenamed("at", "item_at"), ["template", "slots"]
-        )
+        own_slots = items.select("template", "item", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+        hits = template_windows(docs, key, text, wanted, width).join(own_slots, "template")
         covered = hits.groupBy("key", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-            F.count(F.lit(1)).alias("n")
+            F.count(F.lit(1)).alias("n"),
+            F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
+        )
+        one_to_one = (F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")) & (
+            F.size(F.array_distinct("pairs.slots")) == F.size("pairs")
         )
-        best = covered.groupBy("key", "item").agg(F.max("n").alias("n")).join(sizes, "item")
+        best = covered.where(one_to_one).groupBy("key", "item").agg(F.max("n").alias("n")).join(sizes, "item")
         part = best.select("key", "item", (F.col("n") / F.col("size")).alias("coverage")).where(F.col("coverage") >= COVERAGE)
         found = part if found is None else found.union(part)
     return found.select(F.col("key").alias(key), F.col("item").alias(item), "coverage")

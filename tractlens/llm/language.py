@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 #: Texts per language that the context trees learn from.
 TEXTS_PER_LANGUAGE = 400
 BLOCK = 1 << 16
+#: What stands before a text: line ends, as before any line.
+START = np.full(3, 10, dtype=np.uint8)
 
 
 @dataclass(frozen=True)
@@ -40,11 +42,11 @@ def train(texts: dict[str, list[str]]) -> ContextTrees:
     """Context trees of each language; escapes follow method C (one count per distinct successor)."""
     languages = tuple(sorted(texts))
     data = [np.frombuffer("\n".join(texts[lang]).encode(), dtype=np.uint8) for lang in languages]
-    seen = np.unique(np.concatenate(data)) if data else np.empty(0, dtype=np.uint8)
+    seen = np.unique(np.concatenate([START, *data]))
     table = np.zeros(256, dtype=np.uint8)
     table[seen] = np.arange(1, len(seen) + 1)
     a = len(seen) + 1
-    coded = [np.concatenate([np.zeros(3, dtype=np.int64), table[d].astype(np.int64)]) for d in data]
+    coded = [table[np.concatenate([START, d])].astype(np.int64) for d in data]
     thirds = [(s[:-3] * a + s[1:-2]) * a + s[2:-1] for s in coded]
     contexts = np.unique(np.concatenate(thirds)) if data else np.empty(0, dtype=np.int64)
     # Rows 0 .. a*a-1 are the two-byte contexts, which stand in for every three-byte context that was never seen.
@@ -73,7 +75,7 @@ def train(texts: dict[str, list[str]]) -> ContextTrees:
 
 def code_lengths(text: str, trees: ContextTrees) -> np.ndarray:
     """Bits that each language's trees need for the whole text."""
-    s = np.frombuffer(bytes(3) + text.encode("utf-8", "replace").translate(trees.symbol_of), dtype=np.uint8)
+    s = np.frombuffer((START.tobytes() + text.encode("utf-8", "replace")).translate(trees.symbol_of), dtype=np.uint8)
     total, a = np.zeros(len(trees.languages)), trees.symbols
     for i in range(0, len(s) - 3, BLOCK):
         part = s[i : i + BLOCK + 3].astype(np.int32)

@@ -105,7 +105,7 @@ def estimate(counts: dict[str, int], rounds: int = 100) -> VoteModel:
     cast = np.array([[[v == POOR, v == SOUND] for v in p] for p in patterns], dtype=float).reshape(len(patterns), 2 * len(LABELLERS))
     good = np.array([(1.0, 0.3)[p.count(POOR)] if p.count(POOR) < 2 else 0.0 for p in patterns])
     for _ in range(rounds):
-        sums = np.stack([((1 - good) * weight) @ cast, (good * weight) @ cast]).reshape(2, len(LABELLERS), 2) + 0.5
+        sums = np.stack([((1 - good) * weight) @ cast, (good * weight) @ cast]).reshape(2, len(LABELLERS), 2) + 0.01
         share = (good @ weight + 1) / (weight.sum() + 2)
         model = VoteModel(float(np.clip(share, 0.01, 0.99)), sums / sums.sum(axis=2, keepdims=True))
         good = model.posterior(patterns)

@@ -36,6 +36,12 @@ def _digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def _hex(label: str) -> str | None:
+    """The digest of a header as lower-case hex; null if the header is missing or cut short."""
+    digits = label.removeprefix("sha1:")
+    return base64.b32decode(digits).hex() if re.fullmatch("[A-Z2-7]{32}", digits) else None
+
+
 def record(record_id: str, uri: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
     """A response record, or a revisit of ``refers_to`` without the payload, as one gzip member."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
@@ -99,7 +105,7 @@ def read_records(archive: bytes) -> Iterator[tuple]:
             fields.get("WARC-Target-URI"),
             fields["WARC-Refers-To"].strip("<>") if "WARC-Refers-To" in fields else None,
             size,
-            base64.b32decode(label.removeprefix("sha1:")).hex() if label else None,
+            _hex(label),
             None if revisit else payload,
             intact,
         )
