@@ -25,9 +25,19 @@ from tokenizers import Tokenizer
 from tractlens.session import checkpoint_dir
 
 DIMENSIONS, BITS = 3, 10
-#: Chunks of text whose ids a task remembers; it forgets all of them beyond this number.
-REMEMBERED = 1_000_000
-PLAIN = re.compile(r"([a-zà-öø-ÿ]+)([.,]?)")
+#: Chunks of text whose ids a task remembers; beyond this number it keeps only those of the texts at hand.
+REMEMBERED = 500_000
+PLAIN = re.compile(r"[a-zß-öø-ÿ]+")
+#: A stop or comma that is one token with the mark before it.
+JOINED_MARKS = re.compile(r"[^a-z0-9ß-öø-ÿ ][.,] ")
+
+
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
 
 
 class Encoder:
@@ -35,8 +45,8 @@ class Encoder:
 
     The tokenizer splits at white space before anything else, so the ids of a
     text are those of its space-separated chunks in turn, and chunks repeat.
-    New chunks that are a lower-case word with at most a stop or a comma are
-    encoded many at a time; all others go to the tokenizer one by one.
+    New chunks that are plain words are encoded many at a time; all others go
+    to the tokenizer one by one.
     """
 
     def __init__(self, path: str):
@@ -44,7 +54,7 @@ class Encoder:
         size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {"": b""}
-        probe = self._ids(["one", "two", "one two", "one.", "."])
+        probe = self._ids(["one", "two", "One two", "one.", "."])
         suffix = [t.endswith("</w>") for t, _ in sorted(self.tokenizer.get_vocab().items(), key=lambda x: x[1])]
         self.ends = np.array(suffix, dtype=bool)
         # Words may only be encoded together where the last token of each word, and no other, is marked as an end.
@@ -70,24 +80,31 @@ class Encoder:
                 self.known.update((w, packed[a:b]) for w, a, b in zip(part, [0, *cuts], cuts))
 
     def _learn(self, chunks: set[str]) -> None:
-        plain: dict[str, tuple[str, str]] = {}
-        if self.together:
-            for c in chunks:
-                if m := PLAIN.fullmatch(c.lower()):
-                    plain[c] = (m[1], m[2])
-        self._learn_words(sorted({w for w, _ in plain.values()}.difference(self.known)))
-        rest = sorted((chunks | {".", ","}).difference(plain).difference(self.known))
+        words = sorted(c for c in chunks if PLAIN.fullmatch(c)) if self.together else []
+        self._learn_words(words)
+        rest = sorted(chunks.difference(words))
         self.known.update((c, self._pack(x)) for c, x in zip(rest, self._ids(rest)))
-        for c, (word, mark) in plain.items():
-            self.known[c] = self.known[word] + (self.known[mark] if mark else b"")
+
+    def _chunks(self, text: str) -> list[str]:
+        """Space-separated chunks whose ids in turn are those of the text.
+
+        Texts in Latin letters are lower-cased first, as the tokenizer does,
+        and stops and commas are set apart from the words before them.
+        """
+        if self.together and "<|" not in text and (text.isascii() or _is_latin(text)):
+            text = text.lower().replace("\n", " ") + " "
+            if not JOINED_MARKS.search(text):
+                text = text.replace(". ", " . ").replace(", ", " , ")
+            return text.split(" ")
+        return text.replace("\n", " ").split(" ")
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split).difference(self.known)
+        split = [self._chunks(t) for t in texts]
+        chunks = set().union(*split)
+        new = chunks.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
-            self.known = {"": b""}
-            new = set().union(*split) - {""}
+            self.known = {c: self.known[c] for c in chunks - new} | {"": b""}
         if new:
             self._learn(new)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), dtype=self.dtype) for chunks in split]
