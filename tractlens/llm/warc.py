@@ -61,7 +61,7 @@ def record(record_id: str, uri: str | None, payload: bytes, refers_to: str | Non
         head.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f\x85  ]", lambda m: f"%{ord(m[0]):02X}", uri))
     if refers_to:
         head += [f"WARC-Refers-To: <{refers_to}>", f"WARC-Profile: {SAME_PAYLOAD}"]
-    return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", mtime=0)
+    return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", compresslevel=4, mtime=0)
 
 
 def inflate(archive: bytes) -> Iterator[bytes]:
