@@ -224,6 +224,10 @@ def test_stored_replicates_are_computed_once_and_reused(spark, data_root, monkey
     assert sorted(first["draw"].unique()) == list(range(12))
     monkeypatch.setattr(models, "PREDICTIVE_DRAWS", 20)
     again = models.stored_replicate_means(spark, folder, path).toPandas()
+    assert sorted(again["draw"].unique()) == list(range(20))
+    monkeypatch.setattr(models, "PREDICTIVE_DRAWS", 12)
+    monkeypatch.setattr(models.linear, "fit_linear_mixed", None)  # a stored table needs no fit
+    again = models.stored_replicate_means(spark, folder, path).toPandas()
     assert sorted(again["draw"].unique()) == list(range(12)) and len(again) == len(first)
 
 

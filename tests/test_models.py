@@ -233,3 +233,16 @@ def test_decode_factors_restores_levels_bases_and_zero_numbers(spark):
         r = back[deed]
         assert (r["race_desc_seller"], r["buyer_full_entity_type"]) == (race, kind)
         assert r["finished_area"] == pytest.approx(area, rel=1e-12, abs=0.0)
+
+
+def test_levels_with_a_colon_are_decoded(spark):
+    from tractlens.models import design
+
+    spec = design.ModelSpec()
+    levels = {f: ["AIR", "GAS: DUCTED"] for f in spec.factors}
+    made = design.Design(spec, levels, {f: "AIR" for f in spec.factors})
+    long = spark.createDataFrame(
+        [(1, "(Intercept)", 1.0), (1, "heat=GAS: DUCTED", 1.0), (2, "(Intercept)", 1.0)], "deed_id long, term string, value double"
+    )
+    got = {r["deed_id"]: r["heat"] for r in design.decode_factors(long, made, ["heat"]).collect()}
+    assert got == {1: "GAS: DUCTED", 2: "AIR"}

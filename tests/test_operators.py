@@ -284,3 +284,22 @@ def test_model_labels_parse_grid_ids(spark):
     assert (r["feature_set"], r["target"], r["target_label"]) == ("house_nbhd_demo", "sp_root3", None)
     assert got["fe_sold_by_person_house_log_profit"]["target"] == "log_profit"
     assert got["bogus"]["effect"] is None and got["bogus"]["target_label"] is None
+
+
+def test_jobs_read_only_the_deed_columns_they_use(spark, data_root):
+    import os
+    import re
+
+    from tractlens.plans import deeds, neighborhoods, parties
+
+    folder = os.path.join(data_root, "sf0.001")
+    wanted = {
+        parties.flag_label: {"deed_id", "recorded_at", "ibuyer_buyer", "ibuyer_seller"},
+        deeds.next_sale: {"deed_id", "recorded_at", "parcel_id", "sale_date", "sale_price"},
+    }
+    for job, columns in wanted.items():
+        plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        read = {c for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan) for c in re.findall(r"(\w+):", schema)}
+        assert read == columns, job.__name__
+    plan = neighborhoods.region_counts(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "cleaned_name" not in plan and "parcel_id" not in plan

@@ -75,3 +75,17 @@ def test_indicator_upserts_ignore_older_loads(spark, odd_dir):
     got = upserts.current_indicator_table(spark, table).toPandas()
     want = current.indicator_current(tables.read_indicators(spark, odd_dir)).toPandas()
     assert_same(got, want[["npa", "data_year", "variable_id", "raw", "normalized", "loaded_at"]])
+
+
+def test_streams_work_where_folders_are_addresses(spark, data_root, monkeypatch):
+    """A checkpoint folder given as ``file:/...`` gives the same tables as a plain path."""
+    from tractlens.plans import neighborhoods, streams
+
+    folder = os.path.join(data_root, "sf0.001")
+    monkeypatch.setattr(streams, "checkpoint_dir", lambda _: "file:" + tempfile.mkdtemp(prefix="uri-stream-"))
+    deeds = current.deed_current(tables.read_deeds(spark, folder)).toPandas()
+    assert_same(streams.deed_upsert_stream(spark, folder).toPandas(), deeds)
+    counts = neighborhoods.region_counts(spark, folder).select("npa_id", "sale_count", "ibuyer_buyer", "sfr_buyer").toPandas()
+    assert_same(streams.region_counts_stream(spark, folder).toPandas(), counts)
+    indicators = current.indicator_current(tables.read_indicators(spark, folder)).count()
+    assert streams.indicator_upsert_stream(spark, folder).count() == indicators > 0

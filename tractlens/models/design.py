@@ -69,7 +69,6 @@ DEMOGRAPHIC_FEATURES = ("asian_population", "white_population", "hispanic_latino
 
 BASE_RACE = "Black/African American"
 BASE_PARTY_TYPE = "iBuyer"
-MAX_LEVELS = 10000
 
 
 @dataclass(frozen=True)
@@ -251,9 +250,7 @@ def build_design(frame: DataFrame, spec: ModelSpec) -> Design:
     stacked = frame.select(
         F.explode(F.array(*[F.struct(F.lit(f).alias("f"), F.col(f).cast("string").alias("v")) for f in spec.factors])).alias("_l")
     ).select("_l.*")
-    found = stacked.distinct().limit(MAX_LEVELS + 1).collect()
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"factors have more than {MAX_LEVELS} levels; not a treatment-coded design")
+    found = stacked.distinct().collect()  # one row per level, as many as the design has terms
     levels: dict[str, list[str]] = {f: [] for f in spec.factors}
     for row in found:
         levels[row["f"]].append(row["v"])
@@ -306,7 +303,8 @@ def decode_factors(long: DataFrame, design: Design, variables: Sequence[str], ro
             outs.append(F.coalesce(F.max(F.when(F.col("term") == v, F.col("value"))), F.lit(0.0)).alias(v))
         elif v in spec.factors:
             prefix = f"{v}="
-            main = F.col("term").startswith(prefix) & ~F.col("term").contains(":") & (F.col("value") == 1.0)
+            # Levels may hold a colon themselves, so dummies are told from products by name.
+            main = F.col("term").isin([prefix + level for level in design.levels[v]]) & (F.col("value") == 1.0)
             level = F.max(F.when(main, F.substring(F.col("term"), len(prefix) + 1, 1 << 20)))
             outs.append(F.coalesce(level, F.lit(design.bases[v])).alias(v))
     if not outs:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tractlens.models.design import Design
 
 ALIAS_TOL = 1e-9
-MAX_GROUPS = 200000
 
 
 @dataclass
@@ -115,9 +114,7 @@ def group_sums_many(features: DataFrame, group: str, p: int, q: int) -> list[tup
         aggs.append(F.sum(present.cast("long")).alias(f"_n{t}"))
         aggs.append(F.sum(F.col("ys")[t]).alias(f"_ty{t}"))
         aggs += [F.sum(F.when(present, F.col("x")[k])).alias(f"_s{t}_{k}") for k in range(p)]
-    rows = features.groupBy(group).agg(*aggs).limit(MAX_GROUPS + 1).collect()
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups for a random intercept")
+    rows = features.groupBy(group).agg(*aggs).collect()
     rows.sort(key=lambda r: r[group])
     out = []
     for t in range(q):

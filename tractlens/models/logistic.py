@@ -27,11 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractlens.models.design import Design
-from tractlens.models.linear import MAX_GROUPS, estimable
+from tractlens.models.linear import estimable
 from tractlens.session import materialize
 
 MAX_STEPS = 60
 STEP_TOL = 1e-8
+#: log tau is searched until it moves by less than this.
+TAU_TOL = 1e-3
 
 
 @dataclass
@@ -49,6 +51,7 @@ class LogisticFit:
     group_curvature: np.ndarray  # sum_j W + 1 / tau^2 at the mode
     group_cross: np.ndarray  # A_j over the estimable terms, groups x k
     steps: int
+    converged: bool  # whether the last step at the mode was below STEP_TOL
 
     def table(self) -> list[tuple]:
         se = np.sqrt(np.clip(np.diag(self.cov), 0, None))
@@ -61,9 +64,7 @@ class LogisticFit:
 
 
 def group_ids(features: DataFrame, group: str) -> np.ndarray:
-    found = features.select(group).distinct().limit(MAX_GROUPS + 1).collect()
-    if len(found) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups for a random intercept")
+    found = features.select(group).distinct().collect()
     return np.array(sorted(r[group] for r in found))
 
 
@@ -217,9 +218,10 @@ def _modes(features, group, ids, idx, starts, taus) -> tuple[list[dict], int]:
 def fit_logistic_mixed(features: DataFrame, design: Design, random_intercept: bool = True, grid: int = 7) -> LogisticFit:
     """Fit rows with ``x`` (array), ``y`` (0/1) and the group column; ``features`` should be materialized.
 
-    log tau is searched on three nested grids of ``grid`` points (the last
-    with spacing under a tenth of a unit), each solved in lockstep and warm
-    started from the nearest earlier solution; tau = 0 is always a candidate.
+    log tau is searched on three nested grids of ``grid`` points, each solved in
+    lockstep and warm started from the nearest earlier solution, and then by
+    parabolas through the best three points until it moves by less than
+    ``TAU_TOL``; tau = 0 is always a candidate.
     """
     group = design.spec.group
     terms = design.terms
@@ -251,6 +253,20 @@ def fit_logistic_mixed(features: DataFrame, design: Design, random_intercept: bo
         more, k = _modes(features, group, ids, idx, starts, [float(np.exp(2 * x)) for x in new])
         total += k
         solved += list(zip(new, more))
+    for _ in range(10 if len(points) > 1 else 0):
+        line = sorted(((x, c) for x, c in solved if x is not None), key=lambda v: v[0])
+        at = max(range(len(line)), key=lambda i: line[i][1]["laplace"])
+        if not 0 < at < len(line) - 1:
+            break  # the maximum lies at the edge of the searched range
+        (a, fa), (b, fb), (c, fc) = ((x, s["laplace"]) for x, s in line[at - 1 : at + 2])
+        bend = (b - a) * (fb - fc) - (b - c) * (fb - fa)
+        peak = b - 0.5 * ((b - a) ** 2 * (fb - fc) - (b - c) ** 2 * (fb - fa)) / bend if bend else b
+        if abs(peak - b) < TAU_TOL:
+            break
+        near = line[at][1]
+        more, k = _modes(features, group, ids, idx, [(near["beta"], near["u"])], [float(np.exp(2 * peak))])
+        total += k
+        solved.append((peak, more[0]))
     best = max((v[1] for v in solved), key=lambda c: c["laplace"])
     tau2, beta, u, s, inv = best["tau2"], best["beta"], best["u"], best["s"], best["inv"]
     est = np.full(p, np.nan)
@@ -272,4 +288,5 @@ def fit_logistic_mixed(features: DataFrame, design: Design, random_intercept: bo
         curv,
         s["cross"][:, idx],
         total,
+        best["done"],
     )

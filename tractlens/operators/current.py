@@ -1,10 +1,10 @@
 """Current-version tables: keep the latest record per key.
 
 Feeds deliver a record more than once and amend records later. The current
-table keeps, per key, the record with the greatest version column. This is
-written as a hash aggregate of ``max(struct(version, ...))``: Spark combines
-map-side before the shuffle and the result is deterministic for equal
-versions, which the feeds promise to be identical rows anyway.
+table keeps, per key, the record with the greatest version column. Spark
+combines map-side before the shuffle. Where records of equal version are
+copies, each column is aggregated on its own, so a job reads and shuffles only
+the columns it uses; elsewhere whole records are compared.
 """
 
 from __future__ import annotations
@@ -32,6 +32,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -
     return out.select(*keys, *[F.col("_v")[c].alias(c) for c in version + rest]).select(*df.columns)
 
 
+def latest_copy(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """One row per ``keys``: the one with the greatest ``version``, where rows equal in both are copies.
+
+    Columns that no later step uses are neither read nor shuffled.
+    """
+    rest = [c for c in df.columns if c not in keys and c != version]
+    latest = [F.max_by(c, F.struct(version)).alias(c) for c in rest]
+    return df.groupBy(*keys).agg(F.max(version).alias(version), *latest).select(*df.columns)
+
+
 def clean_deeds(deeds: DataFrame) -> DataFrame:
     """Trim every text column (empty -> null) and null any flag value other than 0 or 1."""
     cols = {}
@@ -50,7 +60,7 @@ def deed_current(deeds: DataFrame) -> DataFrame:
     """
     # Cleaning does not touch deed_id or recorded_at, so it runs after the
     # shuffle, once per current deed instead of once per delivered record.
-    return clean_deeds(latest_per_key(deeds, ["deed_id"], ["recorded_at"]))
+    return clean_deeds(latest_copy(deeds, ["deed_id"], "recorded_at"))
 
 
 def assessment_current(assessments: DataFrame, parcels: DataFrame) -> DataFrame:
@@ -65,7 +75,7 @@ def assessment_current(assessments: DataFrame, parcels: DataFrame) -> DataFrame:
         }
     )
     known = clean.join(parcels.select("parcel_id"), "parcel_id", "left_semi")
-    out = latest_per_key(known, ["parcel_id", "assessed_on"], ["assessment_id"])
+    out = latest_copy(known, ["parcel_id", "assessed_on"], "assessment_id")
     return out.select("parcel_id", "assessed_on", "assessment_id", "assessed_value", "land_value", "assessment_kind")
 
 

@@ -98,9 +98,7 @@ def all_cohort_rows(spark: SparkSession, data_dir: str, columns, cohorts=COHORTS
 
 def indicator_names(latest: DataFrame) -> dict[str, list[str]]:
     """Distinct lower-cased indicator names per kind; bounded by the variable catalog, not the rows."""
-    rows = latest.select("kind", F.lower("name").alias("name")).distinct().limit(100001).collect()
-    if len(rows) > 100000:
-        raise ValueError("too many distinct indicator names to pivot")
+    rows = latest.select("kind", F.lower("name").alias("name")).distinct().collect()
     out: dict[str, list[str]] = {}
     for r in rows:
         out.setdefault(r["kind"], []).append(r["name"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tractlens.operators.density import binned_density, density_grid, kernel_den
 from tractlens.plans import inputs
 from tractlens.plans.sqlparts import ANALYSIS_CHAIN, CHAINS_CTE
 from tractlens.schemas import HOUSE_LABELS, HOUSE_NUMERIC
-from tractlens.session import materialize
+from tractlens.session import file_status, materialize
 
 PRESET = design.ModelSpec()
 
@@ -438,12 +439,13 @@ def outcome_fit(spark: SparkSession, data_dir: str, variant: str) -> tuple[logis
 
 
 def fit_logistic_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log-odds coefficients of selling to an institution, with a neighborhood random intercept, for both control sets."""
+    """Log-odds coefficients of selling to an institution, with a neighborhood random intercept, for both control sets; ``converged`` tells whether the fit settled."""
     rows = []
     for variant in OUTCOME_VARIANTS:
         fit, _ = outcome_fit(spark, data_dir, variant)
-        rows += [(variant, t, e, s, fit.n) for t, e, s in fit.table()]
-    return spark.createDataFrame(rows, "model string, term string, estimate double, std_error double, n bigint")
+        rows += [(variant, t, e, s, fit.n, fit.converged) for t, e, s in fit.table()]
+    schema = "model string, term string, estimate double, std_error double, n bigint, converged boolean"
+    return spark.createDataFrame(rows, schema)
 
 
 def intermediary_table(fit: logistic.LogisticFit, spec: design.OutcomeSpec, races: list[str]) -> dict[str, dict[str, float]]:
@@ -502,13 +504,19 @@ def predictive_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_replicate_means(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Replicated group means of the price model, computed and written to ``path`` only if no table is there yet.
+    """Replicated group means of the price model, computed once for each model, input and number of draws.
 
-    A rerun reuses the stored replicates instead of scoring every row under
-    every draw again; delete the table to recompute.
+    The table lies in a folder of ``path`` named for the model, the fitted
+    rows, the draw count and the seed. A rerun with the same four reads it
+    instead of fitting and scoring again.
     """
     frame, des, feats = _fitted(spark, data_dir)
     spec = des.spec
+    rows = feats.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*feats.columns).cast("decimal(38,0)"))).first()
+    state = repr((spec, des.terms, tuple(rows), PREDICTIVE_DRAWS, draws.DEFAULT_SEED))
+    path = f"{path}/replicates-{hashlib.sha256(state.encode()).hexdigest()[:24]}"
+    if file_status(spark, f"{path}/_SUCCESS") is not None:
+        return spark.read.parquet(path)
     fit = linear.fit_linear_mixed(feats, des)
     groupings = {
         "buyer_type": F.col(spec.type_col),
@@ -519,7 +527,7 @@ def stored_replicate_means(spark: SparkSession, data_dir: str, path: str) -> Dat
         design.with_features(frame, des), draws.posterior(fit), groupings, PREDICTIVE_DRAWS, "gaussian",
         targets.inverse_array(spec.target), group=spec.group,
     )
-    rep.write.mode("ignore").parquet(path)
+    rep.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

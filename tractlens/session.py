@@ -46,6 +46,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def file_status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder in any store Spark can read, or None if there is none."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.getFileStatus(place) if store.exists(place) else None
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Checkpoint folder of the session, set up for ``DataFrame.checkpoint``."""
     return checkpoint_dir(spark)

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from tractlens import schemas
 from tractlens.functions.labels import BLACK, WHITE
 from tractlens.operators.current import clean_deeds, latest_per_key
+from tractlens.session import file_status
 from tractlens.sources.tables import conform
 
 
@@ -37,7 +38,8 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_pe
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(source):
+    status = file_status(spark, source)
+    if status is not None and status.isFile():
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
     return reader.parquet(source)
@@ -80,7 +82,7 @@ def run_upsert(
 def read_current(spark: SparkSession, table_dir: str, keys: Sequence[str], version: Sequence[str], schema: T.StructType) -> DataFrame:
     """The current table: latest version per key over every written change."""
     path = os.path.join(table_dir, "changes")
-    if not os.path.exists(path):
+    if file_status(spark, path) is None:  # no record has arrived yet
         return spark.createDataFrame([], schema)
     changes = spark.read.parquet(path).drop("batch_id")
     return latest_per_key(conform(changes, schema), keys, version)
@@ -220,7 +222,7 @@ def region_counts_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current counts per neighborhood with at least one current deed."""
     path = os.path.join(table_dir, "changes")
     fields = [T.StructField("npa_id", T.IntegerType())] + [T.StructField(c, T.LongType()) for c in _COUNT_FIELDS[1:]]
-    if not os.path.exists(path):
+    if file_status(spark, path) is None:  # no record has arrived yet
         return spark.createDataFrame([], T.StructType(fields))
     changes = spark.read.parquet(path)
     sums = changes.groupBy("npa_id").agg(*[F.sum(c).cast("long").alias(c) for c in _COUNT_FIELDS])
