@@ -13,11 +13,14 @@ count once, because each document is known by its other lines.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractlens.session import checkpoint_dir
+
 VARIABLE = "<*>"
 #: Leading tokens that lead to a template's leaf.
 DEPTH = 2
@@ -112,7 +115,10 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     character. ``key`` must be unique. An existing column ``dropped_lines`` is
     replaced.
     """
-    found = occurrences(docs.where(F.col(text).isNotNull()), key, text)
+    spark = docs.sparkSession
+    path = f"{checkpoint_dir(spark)}/lines-{uuid.uuid4()}"
+    occurrences(docs.where(F.col(text).isNotNull()), key, text).write.parquet(path)  # read twice, parsed once
+    found = spark.read.parquet(path)
     hits = found.join(recurring(found, documents), "template").select("k", "line").distinct()
     dropped = hits.groupBy("k").agg(F.array_sort(F.collect_list("line")).alias("_dropped"))
     marked = docs.drop("dropped_lines").join(dropped.withColumnRenamed("k", "_k"), F.col(key) == F.col("_k"), "left")
