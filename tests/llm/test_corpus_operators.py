@@ -84,6 +84,21 @@ def test_recurring_templates_go_and_copies_stay(spark):
     assert lines.drop_recurring_lines(docs.where("false")).count() == 0
 
 
+def test_boilerplate_goes_however_many_copies_hold_it(spark):
+    rng = np.random.default_rng(8)
+    line = lambda n=12: " ".join(words(rng, n))
+    notice, share = line(), line(4)
+    page = lambda: [line(), share, line(), share, line(), share, line(), notice]
+    copied = page()
+    rows = [(i, "\n".join(page())) for i in range(10)] + [(100 + i, "\n".join(copied)) for i in range(60)]
+    story = [words(rng, 30) for _ in range(8)]
+    for i in range(60):  # near copies: one word in thirty is another
+        rows.append((200 + i, "\n".join(" ".join(w if rng.random() > 1 / 30 else "changed" + line(1) for w in s) for s in story)))
+    got = {r["doc_id"]: r["text"] for r in lines.drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    for key, text in rows:
+        assert got[key] == "\n".join(t for t in text.split("\n") if t not in (notice, share)), key
+
+
 def test_encoder_equals_the_tokenizer():
     rng = np.random.default_rng(4)
     texts = ["", " a\t b", "it's 'T don't <|endoftext|> x<|startoftext|>y", "ΑΣ ß ẞ İ ı", "a\x1cb c\x85d", "é e ́x", "漢字. 🙂!!", "ſ Å K"]

@@ -7,8 +7,9 @@ ones may vary too, so "Copyright 2019 by A. Author. All rights reserved." and
 its variants share a template. A template that recurs in documents that are
 otherwise unlike each other is boilerplate, and its lines are dropped.
 
-Copies of a document share all their lines without being boilerplate. They
-count once, because each document is known by its other lines.
+Copies of a document share their lines without being boilerplate. They count
+once, because copies and near copies are recognised by where most of their text
+stands first.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ VARIABLE = "<*>"
 DEPTH = 2
 #: Lines with fewer tokens are too short to be a template; those from the second number on may have a varying third.
 SHORTEST, GENERAL_FROM = 3, 9
+#: Tokens in an anchor.
+RUN = 4
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -41,9 +44,8 @@ def tokens(line: Column) -> Column:
 
 
 def templates(parts: Column) -> Column:
-    """The line's leaf in the tree, then the hashes of its templates: the exact one, and one per third of its tokens left out."""
+    """Hashes of the line's templates: the exact one, and one per third of its tokens left out."""
     n = F.size(parts)
-    leaf = F.xxhash64(n, F.slice(parts, 1, DEPTH))
     third = F.ceil((n - DEPTH) / 3).cast("int")
     whole = F.xxhash64(F.lit(-1), parts)
     general = [
@@ -53,47 +55,50 @@ def templates(parts: Column) -> Column:
         )
         for i in range(3)
     ]
-    return F.when(n >= GENERAL_FROM, F.array(leaf, whole, *general)).when(n >= SHORTEST, F.array(leaf, whole)).otherwise(
+    return F.when(n >= GENERAL_FROM, F.array(whole, *general)).when(n >= SHORTEST, F.array(whole)).otherwise(
         F.array().cast("array<bigint>")
     )
 
 
-def occurrences(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per line and template: ``k``, ``line`` (from 1), ``template`` and ``others``.
+def anchors(parts: Column) -> Column:
+    """Hashes of short runs of tokens at both ends of a line. An edited line mostly keeps one of them."""
+    n = F.size(parts)
 
-    ``others`` stands for the rest of the document: a hash of the two smallest
-    leaves among its other lines. Copies agree in it, and so do most near
-    copies, since few edits move a line to another leaf.
-    """
+    def run(start: Column | int) -> Column:
+        return F.xxhash64(F.slice(parts, start, RUN))
 
-    def leaf(line: Column) -> Column:
-        return F.get(line, F.lit(0))
-
-    def smallest(parsed: Column) -> Column:
-        heads = F.filter(F.transform(parsed, leaf), lambda h: h.isNotNull())
-        return F.slice(F.array_sort(F.array_distinct(heads)), 1, 3)
-
-    def described(parsed: Column, least: Column) -> Column:
-        return F.transform(
-            parsed,
-            lambda line, i: F.struct(
-                (i + 1).alias("line"),
-                F.xxhash64(F.slice(F.filter(least, lambda h: h != leaf(line)), 1, 2)).alias("others"),
-                F.slice(line, 2, 4).alias("templates"),
-            ),
-        )
+    ends = [run(1), run(F.greatest(n - RUN + 1, F.lit(1)))]
+    return F.when(n >= 4 * RUN, F.array(*ends, run(RUN + 1), run(n - 2 * RUN + 1))).otherwise(F.array(*ends))
+
+
+def parsed_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """One row per line that is not blank: ``k``, ``line`` (from 1), ``n`` (tokens), ``anchors`` and ``templates``."""
 
-    parsed = F.transform(F.split(text, "\n"), lambda line: bound(tokens(line), templates))
-    lines = bound(parsed, lambda t: bound(smallest(t), lambda least: described(t, least)))
-    rows = docs.select(F.col(key).alias("k"), F.explode(lines).alias("l"))
-    return rows.select("k", "l.line", "l.others", F.explode("l.templates").alias("template"))
+    def described(parts: Column) -> Column:
+        return F.struct(F.size(parts).alias("n"), anchors(parts).alias("anchors"), templates(parts).alias("templates"))
+
+    rows = docs.select(F.col(key).alias("k"), F.posexplode(F.split(text, "\n")).alias("at", "text"))
+    rows = rows.where(F.col("text").rlike(r"[^ \t\r]"))
+    return rows.select("k", (F.col("at") + 1).alias("line"), bound(tokens(F.col("text")), described).alias("l")).select("k", "line", "l.*")
+
+
+def identities(found: DataFrame) -> DataFrame:
+    """``k`` and ``who``, a number that copies and near copies of a document share.
+
+    Every line is known by the first document, in the order of hashed keys,
+    that holds one of its anchors, and a document by the median of these over
+    its tokens. Scattered edits leave the median as it is.
+    """
+    ends = found.select("k", "line", "n", F.explode("anchors").alias("anchor"))
+    first = ends.groupBy("anchor").agg(F.min(F.xxhash64("k")).alias("first"))
+    known = ends.join(first, "anchor").groupBy("k", "line", "n").agg(F.min("first").alias("first"))
+    return known.groupBy("k").agg(F.percentile("first", F.lit(0.5), F.col("n")).alias("who"))
 
 
 def recurring(found: DataFrame, documents: int) -> DataFrame:
-    """Templates that stand in at least ``documents`` unlike documents, and not mostly in copies of a few."""
-    unlike = found.groupBy("template", "others").agg(F.count(F.lit(1)).alias("n"))
-    counts = unlike.groupBy("template").agg(F.count(F.lit(1)).alias("unlike"), F.sum("n").alias("n"))
-    return counts.where((F.col("unlike") >= documents) & (2 * F.col("unlike") >= F.col("n"))).select("template")
+    """Templates that stand in at least ``documents`` unlike documents, however many copies of these there are."""
+    held = found.join(identities(found), "k").select(F.explode("templates").alias("template"), "who").distinct()
+    return held.groupBy("template").count().where(F.col("count") >= documents).select("template")
 
 
 def without_lines(text: Column, dropped: Column) -> Column:
@@ -117,9 +122,10 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     """
     spark = docs.sparkSession
     path = f"{checkpoint_dir(spark)}/lines-{uuid.uuid4()}"
-    occurrences(docs.where(F.col(text).isNotNull()), key, text).write.parquet(path)  # read twice, parsed once
+    parsed_lines(docs.where(F.col(text).isNotNull()), key, text).write.parquet(path)  # read often, parsed once
     found = spark.read.parquet(path)
-    hits = found.join(recurring(found, documents), "template").select("k", "line").distinct()
+    lines = found.select("k", "line", F.explode("templates").alias("template"))
+    hits = lines.join(recurring(found, documents), "template").select("k", "line").distinct()
     dropped = hits.groupBy("k").agg(F.array_sort(F.collect_list("line")).alias("_dropped"))
     marked = docs.drop("dropped_lines").join(dropped.withColumnRenamed("k", "_k"), F.col(key) == F.col("_k"), "left")
     return marked.withColumns(
