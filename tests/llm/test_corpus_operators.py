@@ -99,6 +99,15 @@ def test_boilerplate_goes_however_many_copies_hold_it(spark):
         assert got[key] == "\n".join(t for t in text.split("\n") if t not in (notice, share)), key
 
 
+def test_pages_that_share_most_lines_are_unlike(spark):
+    rng = np.random.default_rng(9)
+    shared = [" ".join(words(rng, 12)) for _ in range(7)]
+    own = [" ".join(words(rng, 12)) for _ in range(30)]
+    rows = [(i, "\n".join([*shared[:4], text, *shared[4:]])) for i, text in enumerate(own)]
+    got = {r["doc_id"]: r["text"] for r in lines.drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == dict(enumerate(own))
+
+
 def test_encoder_equals_the_tokenizer():
     rng = np.random.default_rng(4)
     texts = ["", " a\t b", "it's 'T don't <|endoftext|> x<|startoftext|>y", "ΑΣ ß ẞ İ ı", "a\x1cb c\x85d", "é e ́x", "漢字. 🙂!!", "ſ Å K"]

@@ -8,8 +8,8 @@ its variants share a template. A template that recurs in documents that are
 otherwise unlike each other is boilerplate, and its lines are dropped.
 
 Copies of a document share their lines without being boilerplate. They count
-once, because copies and near copies are recognised by where most of their text
-stands first.
+once, because copies and near copies are recognised by where the text that is
+most their own stands first.
 """
 
 from __future__ import annotations
@@ -86,13 +86,15 @@ def identities(found: DataFrame) -> DataFrame:
     """``k`` and ``who``, a number that copies and near copies of a document share.
 
     Every line is known by the first document, in the order of hashed keys,
-    that holds one of its anchors, and a document by the median of these over
-    its tokens. Scattered edits leave the median as it is.
+    that holds one of its anchors. Lines that many documents share are known by
+    early ones, a document's own lines by itself or its first copy. The upper
+    tenth of these over its tokens stands for the document, so a tenth of own
+    text tells pages apart, and scattered edits change nothing.
     """
     ends = found.select("k", "line", "n", F.explode("anchors").alias("anchor"))
     first = ends.groupBy("anchor").agg(F.min(F.xxhash64("k")).alias("first"))
     known = ends.join(first, "anchor").groupBy("k", "line", "n").agg(F.min("first").alias("first"))
-    return known.groupBy("k").agg(F.percentile("first", F.lit(0.5), F.col("n")).alias("who"))
+    return known.groupBy("k").agg(F.percentile("first", F.lit(0.9), F.col("n")).alias("who"))
 
 
 def recurring(found: DataFrame, documents: int) -> DataFrame:
