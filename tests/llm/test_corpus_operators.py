@@ -108,6 +108,17 @@ def test_pages_that_share_most_lines_are_unlike(spark):
     assert got == dict(enumerate(own))
 
 
+def test_long_passages_recur_from_two_unlike_documents_on(spark):
+    rng = np.random.default_rng(10)
+    line = lambda n: " ".join(words(rng, n))
+    passage, short = line(55), line(12)
+    rows = [(i, "\n".join([line(15), passage, short, line(15)])) for i in range(2)]
+    copied = [line(60) for _ in range(4)]
+    rows += [(10, "\n".join(copied)), (11, "\n".join([*copied, line(20)])), (12, "\n".join(copied[:3]))]
+    got = {r["doc_id"]: r["text"] for r in lines.drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {k: t.replace(passage + "\n", "") for k, t in rows}
+
+
 def test_encoder_equals_the_tokenizer():
     rng = np.random.default_rng(4)
     texts = ["", " a\t b", "it's 'T don't <|endoftext|> x<|startoftext|>y", "ΑΣ ß ẞ İ ı", "a\x1cb c\x85d", "é e ́x", "漢字. 🙂!!", "ſ Å K"]

@@ -27,6 +27,10 @@ VARIABLE = "<*>"
 DEPTH = 2
 #: Lines with fewer tokens are too short to be a template; those from the second number on may have a varying third.
 SHORTEST, GENERAL_FROM = 3, 9
+#: Lines with this many tokens are passages, which two documents do not share by chance.
+PASSAGE = 50
+#: Quantiles that describe a document: the median without a line that makes up 0, 1, ... 9 tenths of it.
+LEVELS = [0.5, 0.55, 0.6, 0.65, 0.7, 0.75, 0.8, 0.85, 0.9, 0.95]
 #: Tokens in an anchor.
 RUN = 4
 
@@ -83,24 +87,37 @@ def parsed_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def identities(found: DataFrame) -> DataFrame:
-    """``k`` and ``who``, a number that copies and near copies of a document share.
+    """``k``, ``tokens`` and ``levels``: numbers that copies and near copies of a document share.
 
     Every line is known by the first document, in the order of hashed keys,
     that holds one of its anchors. Lines that many documents share are known by
-    early ones, a document's own lines by itself or its first copy. The upper
-    tenth of these over its tokens stands for the document, so a tenth of own
-    text tells pages apart, and scattered edits change nothing.
+    early ones, a document's own lines by itself or its first copy. ``levels``
+    are the quantiles ``LEVELS`` of these over the tokens: one at 0.9 tells
+    documents apart that have a tenth of own text. Scattered edits change none.
     """
     ends = found.select("k", "line", "n", F.explode("anchors").alias("anchor"))
     first = ends.groupBy("anchor").agg(F.min(F.xxhash64("k")).alias("first"))
     known = ends.join(first, "anchor").groupBy("k", "line", "n").agg(F.min("first").alias("first"))
-    return known.groupBy("k").agg(F.percentile("first", F.lit(0.9), F.col("n")).alias("who"))
+    levels = F.percentile("first", F.array(*map(F.lit, LEVELS)), F.col("n"))
+    return known.groupBy("k").agg(F.sum("n").alias("tokens"), levels.alias("levels"))
 
 
 def recurring(found: DataFrame, documents: int) -> DataFrame:
-    """Templates that stand in at least ``documents`` unlike documents, however many copies of these there are."""
-    held = found.join(identities(found), "k").select(F.explode("templates").alias("template"), "who").distinct()
-    return held.groupBy("template").count().where(F.col("count") >= documents).select("template")
+    """Templates that stand in at least ``documents`` unlike documents, however many copies of these there are.
+
+    Long ones do not recur by chance, so two documents are enough if most of their other text is unlike.
+    """
+    # The median without a shared line is a higher quantile with it; a text that is nothing else has none.
+    others = F.get("levels", F.floor(10 * F.col("n") / F.col("tokens")).cast("int"))
+    held = found.join(identities(found), "k").select(
+        F.explode("templates").alias("template"),
+        F.get("levels", F.lit(LEVELS.index(0.9))).alias("who"),
+        F.when(F.col("n") >= PASSAGE, others).alias("mostly"),
+    )
+    unlike = held.groupBy("template", "who")
+    counts = unlike.agg(F.min("mostly").alias("least"), F.max("mostly").alias("most")).groupBy("template")
+    counts = counts.agg(F.count(F.lit(1)).alias("unlike"), F.min("least").alias("least"), F.max("most").alias("most"))
+    return counts.where((F.col("unlike") >= documents) | (F.col("least") < F.col("most"))).select("template")
 
 
 def without_lines(text: Column, dropped: Column) -> Column:
