@@ -119,6 +119,14 @@ def test_long_passages_recur_from_two_unlike_documents_on(spark):
     assert got == {k: t.replace(passage + "\n", "") for k, t in rows}
 
 
+def test_short_lines_go_only_if_many_documents_hold_them(spark):
+    rng = np.random.default_rng(11)
+    line = lambda: " ".join(words(rng, 12))
+    rows = [(i, "\n".join([line(), "Read more", "}", "Summary" if i < 20 else line(), line()])) for i in range(110)]
+    got = {r["doc_id"]: r["text"] for r in lines.drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {k: t.replace("Read more\n", "") for k, t in rows}
+
+
 def test_encoder_equals_the_tokenizer():
     rng = np.random.default_rng(4)
     texts = ["", " a\t b", "it's 'T don't <|endoftext|> x<|startoftext|>y", "ΑΣ ß ẞ İ ı", "a\x1cb c\x85d", "é e ́x", "漢字. 🙂!!", "ſ Å K"]

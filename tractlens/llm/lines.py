@@ -25,8 +25,10 @@ from tractlens.session import checkpoint_dir
 VARIABLE = "<*>"
 #: Leading tokens that lead to a template's leaf.
 DEPTH = 2
-#: Lines with fewer tokens are too short to be a template; those from the second number on may have a varying third.
+#: Lines with fewer tokens often recur by chance; those from the second number on may have a varying third.
 SHORTEST, GENERAL_FROM = 3, 9
+#: Short lines must stand in so many times more documents than others.
+SHORT_FACTOR = 20
 #: Lines with this many tokens are passages, which two documents do not share by chance.
 PASSAGE = 50
 #: Quantiles that describe a document: the median without a line that makes up 0, 1, ... 9 tenths of it.
@@ -48,7 +50,7 @@ def tokens(line: Column) -> Column:
 
 
 def templates(parts: Column) -> Column:
-    """Hashes of the line's templates: the exact one, and one per third of its tokens left out."""
+    """Hashes of the line's templates: the exact one, and one per third of its tokens left out. Short lines without letters have none."""
     n = F.size(parts)
     third = F.ceil((n - DEPTH) / 3).cast("int")
     whole = F.xxhash64(F.lit(-1), parts)
@@ -59,9 +61,9 @@ def templates(parts: Column) -> Column:
         )
         for i in range(3)
     ]
-    return F.when(n >= GENERAL_FROM, F.array(whole, *general)).when(n >= SHORTEST, F.array(whole)).otherwise(
-        F.array().cast("array<bigint>")
-    )
+    return F.when(n >= GENERAL_FROM, F.array(whole, *general)).when(
+        (n >= SHORTEST) | F.exists(parts, lambda t: t.rlike(r"\p{L}")), F.array(whole)
+    ).otherwise(F.array().cast("array<bigint>"))
 
 
 def anchors(parts: Column) -> Column:
@@ -105,19 +107,21 @@ def identities(found: DataFrame) -> DataFrame:
 def recurring(found: DataFrame, documents: int) -> DataFrame:
     """Templates that stand in at least ``documents`` unlike documents, however many copies of these there are.
 
-    Long ones do not recur by chance, so two documents are enough if most of their other text is unlike.
+    Short ones need ``SHORT_FACTOR`` times as many. Long ones do not recur by
+    chance, so two documents are enough if most of their other text is unlike.
     """
     # The median without a shared line is a higher quantile with it; a text that is nothing else has none.
     others = F.get("levels", F.floor(10 * F.col("n") / F.col("tokens")).cast("int"))
     held = found.join(identities(found), "k").select(
         F.explode("templates").alias("template"),
+        F.when(F.col("n") < SHORTEST, SHORT_FACTOR * documents).otherwise(documents).alias("needed"),
         F.get("levels", F.lit(LEVELS.index(0.9))).alias("who"),
         F.when(F.col("n") >= PASSAGE, others).alias("mostly"),
     )
-    unlike = held.groupBy("template", "who")
-    counts = unlike.agg(F.min("mostly").alias("least"), F.max("mostly").alias("most")).groupBy("template")
+    unlike = held.groupBy("template", "needed", "who")
+    counts = unlike.agg(F.min("mostly").alias("least"), F.max("mostly").alias("most")).groupBy("template", "needed")
     counts = counts.agg(F.count(F.lit(1)).alias("unlike"), F.min("least").alias("least"), F.max("most").alias("most"))
-    return counts.where((F.col("unlike") >= documents) | (F.col("least") < F.col("most"))).select("template")
+    return counts.where((F.col("unlike") >= F.col("needed")) | (F.col("least") < F.col("most"))).select("template")
 
 
 def without_lines(text: Column, dropped: Column) -> Column:
