@@ -199,3 +199,10 @@ def test_changed_benchmark_items_are_found(spark):
     assert got == {(1, 1), (2, 1), (7, 4), (8, 1)}
     assert decontamination.leaked_items(docs, bench.where("false")).count() == 0
     assert decontamination.leaked_items(docs.where("false"), bench).count() == 0
+
+
+def test_changed_items_may_repeat_a_value_that_the_item_does_not(spark):
+    item = "There are 3 red boxes and 5 blue boxes on the long table, so how many boxes are there on it in all?"
+    changed = item.replace("3", "4").replace("5", "4")
+    docs, bench = spark.createDataFrame([(1, changed)], DOCS), spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r["coverage"] for r in decontamination.leaked_items(docs, bench).collect()] == [1.0]

@@ -137,10 +137,8 @@ def leaked_items(
             F.count(F.lit(1)).alias("n"),
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
         )
-        one_to_one = (F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")) & (
-            F.size(F.array_distinct("pairs.slots")) == F.size("pairs")
-        )
-        best = covered.where(one_to_one).groupBy("key", "item").agg(F.max("n").alias("n")).join(sizes, "item")
+        consistent = F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")
+        best = covered.where(consistent).groupBy("key", "item").agg(F.max("n").alias("n")).join(sizes, "item")
         part = best.select("key", "item", (F.col("n") / F.col("size")).alias("coverage")).where(F.col("coverage") >= COVERAGE)
         found = part if found is None else found.union(part)
     return found.select(F.col("key").alias(key), F.col("item").alias(item), "coverage")
