@@ -206,3 +206,17 @@ def test_changed_items_may_repeat_a_value_that_the_item_does_not(spark):
     changed = item.replace("3", "4").replace("5", "4")
     docs, bench = spark.createDataFrame([(1, changed)], DOCS), spark.createDataFrame([(1, item)], "item_id long, text string")
     assert [r["coverage"] for r in decontamination.leaked_items(docs, bench).collect()] == [1.0]
+
+
+def test_items_with_longer_names_and_added_words_are_found(spark):
+    item = "Anna has 12 apples and gives 3 of them to her friend, so how many apples does she have left by then for the pie?"
+    texts = [
+        item.replace("Anna", "Mary Ann"),
+        "Some words before. " + item.replace("Anna", "Peter"),
+        item.replace("friend, so how", "friend, so now how"),
+        item.replace("her friend, so how many apples", "a shop and buys ten more, what weight"),
+    ]
+    bench = spark.createDataFrame([(1, item), (2, "If Anna sells a box to Tom Smith, who owns the box?")], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.leaked_items(spark.createDataFrame(list(enumerate(texts)), DOCS), bench).collect()}
+    assert got == {(0, 1), (1, 1), (2, 1)}
+    assert decontamination.template("If Anna Lee met Tom. Lee left")[1] == ["anna lee", "tom", "lee"]

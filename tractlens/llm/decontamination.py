@@ -1,9 +1,9 @@
 """Benchmark items inside documents, also where their numbers, names or units were changed.
 
 Text is reduced to templates: numbers, quantities with a unit and names become
-typed placeholders. Every window of five template words of a document is
+typed placeholders, a name of several words a single one. Every window of five template words of a document is
 joined to the windows of the benchmark by hash. A document holds an item if the
-matching windows, at one alignment, cover nearly all of it and its slots are
+matching windows, at one alignment or a few neighbouring ones, cover nearly all of it and its slots are
 filled consistently: wherever the item repeats a value, so does the document.
 """
 
@@ -33,8 +33,21 @@ NUMBER, QUANTITY, NAME = "\x01", "\x02", "\x03"
 # The first character alone decides where a match may begin, which keeps the search fast.
 SLOT = re.compile(
     r"[0-9A-ZÀ-ÖØ-Þ](?:(?<=[0-9])(?<![^\W_].)[0-9]*(?:[.,][0-9]+)*(?: ?(?P<unit>" + UNITS + r")(?![^\W_]))?"
-    r"|(?<=[a-zà-öø-ÿ,;] [A-ZÀ-ÖØ-Þ])(?P<name>[^\W_]*))"
+    r"|(?<=[A-ZÀ-ÖØ-Þ])(?<![^\W_].)(?:(?=[a-zß-öø-ÿ])|(?<=[a-zà-öø-ÿ,;] .))(?P<name>[^\W_]*(?: [A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ][^\W_]*)*))"
 )
+#: Words that open sentences and are no names, though they are capitalised there.
+OPENERS = frozenset(
+    "a after all an and any are as at before both but by can did do does each every find for from given had has have he her his how "
+    "if in is it its let many most my no of on one or our she since so some suppose that the their then there these they this those "
+    "to was we were what when where which while who whose why will with you your "
+    "als am auf aus bei das dem den der des die dies ein eine er es für ihr im ist jede jeder man mit nach sie sind und von wann "
+    "warum was wenn wer wie wir wo zu "
+    "au aux avec ce ces chaque combien comment dans de des du elle en est et il ils je la le les nous on où par pour quand que quel "
+    "quelle qui si sur un une "
+    "al con cuando cuál cuántas cuántos cómo del el ella ellos es esta este hay las los para por qué quién se según su un una y".split()
+)
+#: Words that may have been added to an item or left out of it between two matching parts.
+SHIFTS = 3
 #: Bytes that end a word, as a translation to spaces; letters beyond ASCII belong to words.
 BREAKS = bytes(b if b > 127 or chr(b).isalnum() or 0 < b < 4 else 32 for b in range(256))
 BASE = 0x9E3779B97F4A7C15
@@ -47,8 +60,14 @@ def template(text: str) -> tuple[bytes, list[str]]:
     values: list[str] = []
 
     def placeholder(m: re.Match) -> str:
-        values.append(m[0].lower())
-        return f" {NUMBER if m['name'] is None and not m['unit'] else QUANTITY if m['unit'] else NAME} "
+        if m["name"] is None:
+            values.append(m[0].lower())
+            return f" {QUANTITY if m['unit'] else NUMBER} "
+        opener, _, name = m[0].partition(" ") if m[0].partition(" ")[0].lower() in OPENERS else ("", "", m[0])
+        if not name:
+            return opener
+        values.append(name.lower())
+        return f"{opener} {NAME} "
 
     text = re.sub("[\x01-\x03]", " ", text) if any(c in text for c in (NUMBER, QUANTITY, NAME)) else text
     return SLOT.sub(placeholder, text).lower().encode("utf-8", "replace").translate(BREAKS), values
@@ -133,8 +152,12 @@ def leaked_items(
         sizes = items.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
         own_slots = items.select("template", "item", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
         hits = template_windows(docs, key, text, wanted, width).join(own_slots, "template")
-        covered = hits.groupBy("key", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-            F.count(F.lit(1)).alias("n"),
+        # Each hit counts at its own alignment, and in every run of neighbouring alignments that holds it.
+        shift = F.col("at") - F.col("item_at")
+        runs = [F.struct((shift - i).alias("from"), F.lit(SHIFTS).alias("more")) for i in range(SHIFTS + 1)]
+        aligned = hits.withColumn("shifts", F.explode(F.array(F.struct(shift.alias("from"), F.lit(0).alias("more")), *runs)))
+        covered = aligned.groupBy("key", "item", "shifts").agg(
+            F.size(F.collect_set("item_at")).alias("n"),
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
         )
         consistent = F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")
