@@ -186,6 +186,21 @@ def test_neighbours_against_all_pairs(spark):
     assert neighbors.nearest_neighbours(table.where("vec_id > 8000"), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_true_neighbours_stay_within_reach_of_many_pivots(spark):
+    rng = np.random.default_rng(12)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    data = unit(rng.normal(size=(200, 32)))
+    data[1::2] = unit(data[::2] + 1.2 * unit(rng.normal(size=(100, 32))))  # every other vector lies near the one before it
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(data)], "vec_id long, embedding array<double>")
+    pivots = unit(rng.normal(size=(1024, 32)))
+    settings = neighbors.Settings()
+    order = max(settings.least_order, int(settings.order * len(pivots)))
+    rows = neighbors.posted(neighbors.usable(table, "vec_id", "embedding"), pivots, order, 1).toPandas()
+    near = np.stack([np.frombuffer(x, neighbors.packed(1024)) for x in rows.sort_values("k")["near"]])
+    apart = np.array([neighbors.footrule(near[i], near[i + 1 : i + 2], 1024)[0] for i in range(0, 200, 2)])
+    assert (apart <= settings.reach).mean() > 0.95
+
+
 def test_changed_benchmark_items_are_found(spark):
     item = "If Anna buys 12 apples for 3 dollars each and Anna sells 12 of them again, how much money does she have left by then?"
     changed = "If Peter buys 45 apples for 8 dollars each and Peter sells 45 of them again, how much money does she have left by then?"

@@ -24,15 +24,17 @@ from tractlens.session import materialize
 
 @dataclass(frozen=True)
 class Settings:
-    """``order``: pivots in a representation. ``postings``: files that hold a vector. ``visits``: share of the files a query reads.
+    """``order``: share of the pivots in a representation, which has ``least_order`` of them at least. ``postings``: files that hold a vector. ``visits``: share of the files a query reads.
 
     ``reach`` is the footrule distance up to which vectors are ranked, as a
-    share of the largest possible. ``most_pivots`` bounds the sample. The
+    share of the largest possible. It suits orders that grow with the pivots:
+    true neighbours share ever fewer of a fixed number. ``most_pivots`` bounds the sample. The
     defaults find over nine tenths of the true neighbours even among vectors
     spread evenly in 64 dimensions, the hardest case; clustered ones need fewer visits.
     """
 
-    order: int = 32
+    order: float = 0.25
+    least_order: int = 32
     postings: int = 4
     visits: float = 0.25
     reach: float = 0.8
@@ -60,8 +62,13 @@ def choose_pivots(rows: DataFrame, count: int, most: int) -> np.ndarray:
     return units[np.sort(np.unique(units, axis=0, return_index=True)[1])][:wanted]
 
 
+def packed(pivots: int) -> np.dtype:
+    """The smallest type that numbers so many pivots."""
+    return np.min_scalar_type(pivots)
+
+
 def posted(rows: DataFrame, pivots: np.ndarray, order: int, files: int) -> DataFrame:
-    """Each vector once for each of the ``files`` pivots nearest to it, with its ``order`` nearest pivots in turn."""
+    """Each vector once for each of the ``files`` pivots nearest to it, with its ``order`` nearest pivots in turn as packed numbers."""
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -73,11 +80,11 @@ def posted(rows: DataFrame, pivots: np.ndarray, order: int, files: int) -> DataF
                         "pivot": near[:, :files].ravel(),
                         "k": np.repeat(part["k"].to_numpy(), min(files, len(pivots))),
                         "v": part["v"].repeat(min(files, len(pivots))).to_numpy(),
-                        "near": [x for x in near[:, :order] for _ in range(min(files, len(pivots)))],
+                        "near": [x.tobytes() for x in near[:, :order].astype(packed(len(pivots))) for _ in range(min(files, len(pivots)))],
                     }
                 )
 
-    return rows.mapInPandas(post, "pivot int, k bigint, v array<double>, near array<int>")
+    return rows.mapInPandas(post, "pivot int, k bigint, v array<double>, near binary")
 
 
 def footrule(query: np.ndarray, others: np.ndarray, pivots: int) -> np.ndarray:
@@ -109,9 +116,9 @@ def search(
     def nearest(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(asking) and len(held):
-            keys, units, orders = held["k"].to_numpy(), _units(held["v"]), np.stack(held["near"])
+            keys, units, orders = held["k"].to_numpy(), _units(held["v"]), np.frombuffer(b"".join(held["near"]), packed(pivots)).reshape(len(held), -1)
             for k, unit, near in zip(asking["k"], _units(asking["v"]), asking["near"]):
-                close = np.flatnonzero((footrule(near, orders, pivots) <= reach) & (keys != k))
+                close = np.flatnonzero((footrule(np.frombuffer(near, packed(pivots)), orders, pivots) <= reach) & (keys != k))
                 # Row sums add in the same order everywhere, so equal vectors get equal scores in every block.
                 score = (units[close] * unit).sum(axis=1)
                 best = np.lexsort((keys[close], -score.round(12)))[:neighbours]
@@ -141,7 +148,7 @@ def nearest_neighbours(
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     pivots = choose_pivots(rows, count, settings.most_pivots)
     n = len(pivots)
-    order = min(settings.order, n)
+    order = min(max(settings.least_order, math.ceil(settings.order * n)), n)
     index = materialize(posted(rows, pivots, order, settings.postings))
     size = max(256, 2 * count * settings.postings // n)  # postings in a block
     blocks = index.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / size).alias("blocks"))  # one row per pivot
