@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tractlens.llm import (
     decontamination,
+    duplicates,
     fingerprints,
     language,
     lines,
@@ -17,7 +18,9 @@ from tractlens.llm import (
     neighbors,
     packing,
     personal_data,
+    phrases,
     quality,
+    vector_codes,
     warc,
 )
 from tractlens.session import checkpoint_dir
@@ -126,3 +129,18 @@ def find_leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, as given or with other numbers, names or units."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return decontamination.leaked_items(docs, table(spark, data_dir, "benchmark"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
+
+
+def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the copy of it that stays, the one with the largest id."""
+    return duplicates.exact_duplicates(table(spark, data_dir, "documents"), keep_smallest=False)
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of four bytes for every embedding, and what it loses."""
+    return vector_codes.vector_codes(table(spark, data_dir, "embeddings"))
