@@ -119,6 +119,23 @@ def test_long_passages_recur_from_two_unlike_documents_on(spark):
     assert got == {k: t.replace(passage + "\n", "") for k, t in rows}
 
 
+def test_fields_may_stand_anywhere(spark):
+    rng = np.random.default_rng(12)
+    line = lambda: " ".join(words(rng, 12))
+    posted = lambda: "Posted by {} under the heading news and filed in section {} for all our readers".format(*words(rng, 2))
+    rows = [(i, "\n".join([line(), posted(), line()])) for i in range(200)]
+    got = {r["doc_id"]: r["text"] for r in lines.drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {k: "\n".join(t.split("\n")[::2]) for k, t in rows}
+
+
+def test_equal_keys_do_not_mix_texts(spark):
+    rng = np.random.default_rng(13)
+    notice = " ".join(words(rng, 12))
+    rows = [(1, "\n".join([notice, " ".join(words(rng, 12))] if i % 2 else [" ".join(words(rng, 12)), notice])) for i in range(30)]
+    got = sorted(r["text"] for r in lines.drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect())
+    assert got == sorted(t.replace(notice, "").strip("\n") for _, t in rows)
+
+
 def test_short_lines_go_only_if_many_documents_hold_them(spark):
     rng = np.random.default_rng(11)
     line = lambda: " ".join(words(rng, 12))

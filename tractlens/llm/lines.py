@@ -1,15 +1,17 @@
 """Boilerplate lines by log templates.
 
-Lines are parsed as log messages are: a fixed-depth tree leads by the number
-of tokens and by the leading tokens to a template. Tokens that hold a digit are
-variable, and in longer lines any one third of the tokens after the leading
-ones may vary too, so "Copyright 2019 by A. Author. All rights reserved." and
-its variants share a template. A template that recurs in documents that are
-otherwise unlike each other is boilerplate, and its lines are dropped.
+Lines are parsed as log messages are: a tree of fixed depth leads by the number
+of tokens and by the leading tokens to a leaf. The lines of a leaf are cut into
+short blocks at the same places. Blocks that recur in unlike documents are the
+template, all others are variable fields, wherever they stand. So "Posted by
+Ann under the heading sports and filed in section B for all our readers" and
+its variants share a template. Lines whose template recurs in documents that
+are otherwise unlike each other are boilerplate, and are dropped.
 
 Copies of a document share their lines without being boilerplate. They count
 once, because copies and near copies are recognised by where the text that is
-most their own stands first.
+most their own stands first. Most lines stand in one document or in copies of
+it only; they leave before any block is looked at.
 """
 
 from __future__ import annotations
@@ -20,13 +22,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractlens.session import checkpoint_dir
+from tractlens.session import checkpoint_dir, materialize
 
 VARIABLE = "<*>"
-#: Leading tokens that lead to a template's leaf.
+#: Leading tokens that lead to a leaf.
 DEPTH = 2
-#: Lines with fewer tokens often recur by chance; those from the second number on may have a varying third.
+#: Lines with fewer tokens often recur by chance; those with fewer than the second number have no fields but numbers.
 SHORTEST, GENERAL_FROM = 3, 9
+#: Blocks that a line is cut into, and the share of them that a template must fix.
+BLOCKS, FIXED = 12, 0.6
 #: Short lines must stand in so many times more documents than others.
 SHORT_FACTOR = 20
 #: Lines with this many tokens are passages, which two documents do not share by chance.
@@ -49,21 +53,19 @@ def tokens(line: Column) -> Column:
     return F.when(line.rlike("[0-9]"), masked).otherwise(plain)
 
 
-def templates(parts: Column) -> Column:
-    """Hashes of the line's templates: the exact one, and one per third of its tokens left out. Short lines without letters have none."""
+def blocks(parts: Column) -> Column:
+    """Hashes of the blocks of a line after its leading tokens; a line too short for fields is one block."""
     n = F.size(parts)
-    third = F.ceil((n - DEPTH) / 3).cast("int")
-    whole = F.xxhash64(F.lit(-1), parts)
-    general = [
-        F.xxhash64(
-            F.lit(i), n, F.slice(parts, F.lit(1), F.lit(DEPTH) + third * i),
-            F.slice(parts, F.lit(DEPTH + 1) + third * (i + 1), n),
-        )
-        for i in range(3)
-    ]
-    return F.when(n >= GENERAL_FROM, F.array(whole, *general)).when(
-        (n >= SHORTEST) | F.exists(parts, lambda t: t.rlike(r"\p{L}")), F.array(whole)
-    ).otherwise(F.array().cast("array<bigint>"))
+    body, count = n - DEPTH, F.least(n - DEPTH, F.lit(BLOCKS))
+    start = lambda i: F.floor(i * body / count).cast("int")
+    cut = lambda i: F.hash(F.slice(parts, start(i) + DEPTH + 1, start(i + 1) - start(i)))
+    return F.when(n >= GENERAL_FROM, F.transform(F.sequence(F.lit(0), count - 1), cut)).otherwise(F.array(F.lit(0)))
+
+
+def leaf(parts: Column) -> Column:
+    """The leaf of a line, by its number of tokens and the leading ones; by all tokens if it is too short for fields."""
+    n = F.size(parts)
+    return F.xxhash64(n, F.when(n >= GENERAL_FROM, F.slice(parts, 1, DEPTH)).otherwise(parts))
 
 
 def anchors(parts: Column) -> Column:
@@ -77,51 +79,65 @@ def anchors(parts: Column) -> Column:
     return F.when(n >= 4 * RUN, F.array(*ends, run(RUN + 1), run(n - 2 * RUN + 1))).otherwise(F.array(*ends))
 
 
-def parsed_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per line that is not blank: ``k``, ``line`` (from 1), ``n`` (tokens), ``anchors`` and ``templates``."""
+def parsed_lines(texts: DataFrame) -> DataFrame:
+    """One row per line that can be boilerplate: ``k``, ``line`` (from 1), ``n`` (tokens), ``leaf``, ``blocks`` and ``anchors``."""
 
     def described(parts: Column) -> Column:
-        return F.struct(F.size(parts).alias("n"), anchors(parts).alias("anchors"), templates(parts).alias("templates"))
+        return F.struct(F.size(parts).alias("n"), leaf(parts).alias("leaf"), blocks(parts).alias("blocks"), anchors(parts).alias("anchors"))
 
-    rows = docs.select(F.col(key).alias("k"), F.posexplode(F.split(text, "\n")).alias("at", "text"))
-    rows = rows.where(F.col("text").rlike(r"[^ \t\r]"))
-    return rows.select("k", (F.col("at") + 1).alias("line"), bound(tokens(F.col("text")), described).alias("l")).select("k", "line", "l.*")
+    rows = texts.select("k", F.posexplode(F.split("text", "\n")).alias("at", "text")).where(F.col("text").rlike(r"[^ \t\r]"))
+    rows = rows.select("k", (F.col("at") + 1).alias("line"), F.col("text").rlike(r"\p{L}").alias("words"), bound(tokens(F.col("text")), described).alias("l"))
+    return rows.select("k", "line", "words", "l.*").where((F.col("n") >= SHORTEST) | F.col("words")).drop("words")
 
 
 def identities(found: DataFrame) -> DataFrame:
-    """``k``, ``tokens`` and ``levels``: numbers that copies and near copies of a document share.
+    """``k``, ``tokens`` and ``levels``: numbers that near copies of a document share.
 
-    Every line is known by the first document, in the order of hashed keys,
+    Every line is known by the first document, in the order of hashed texts,
     that holds one of its anchors. Lines that many documents share are known by
     early ones, a document's own lines by itself or its first copy. ``levels``
     are the quantiles ``LEVELS`` of these over the tokens: one at 0.9 tells
     documents apart that have a tenth of own text. Scattered edits change none.
     """
     ends = found.select("k", "line", "n", F.explode("anchors").alias("anchor"))
-    first = ends.groupBy("anchor").agg(F.min(F.xxhash64("k")).alias("first"))
-    known = ends.join(first, "anchor").groupBy("k", "line", "n").agg(F.min("first").alias("first"))
+    shared = ends.groupBy("anchor").agg(F.min("k").alias("first"), F.max("k").alias("last")).where("first < last")
+    known = ends.join(shared.select("anchor", "first"), "anchor", "left").repartition("k")
+    known = known.groupBy("k", "line", "n").agg(F.min(F.coalesce("first", "k")).alias("first"))
     levels = F.percentile("first", F.array(*map(F.lit, LEVELS)), F.col("n"))
     return known.groupBy("k").agg(F.sum("n").alias("tokens"), levels.alias("levels"))
 
 
-def recurring(found: DataFrame, documents: int) -> DataFrame:
-    """Templates that stand in at least ``documents`` unlike documents, however many copies of these there are.
+def recurring(held: DataFrame, by: list[str], documents: int) -> DataFrame:
+    """The values of ``by`` that stand in at least ``documents`` unlike documents, however many copies of these there are.
 
-    Short ones need ``SHORT_FACTOR`` times as many. Long ones do not recur by
+    Short lines need ``SHORT_FACTOR`` times as many. Long ones do not recur by
     chance, so two documents are enough if most of their other text is unlike.
     """
+    needed = F.when(F.col("n") < SHORTEST, SHORT_FACTOR * documents).otherwise(documents)
+    unlike = held.groupBy(*by, needed.alias("needed"), "who").agg(F.min("mostly").alias("least"), F.max("mostly").alias("most"))
+    counts = unlike.groupBy(*by, "needed").agg(F.count(F.lit(1)).alias("unlike"), F.min("least").alias("least"), F.max("most").alias("most"))
+    return counts.where((F.col("unlike") >= F.col("needed")) | (F.col("least") < F.col("most"))).select(*by)
+
+
+def boilerplate(found: DataFrame, documents: int) -> DataFrame:
+    """``k`` and ``line`` of the lines whose template recurs."""
+    spread = found.groupBy("leaf").agg(F.min("k").alias("first"), F.max("k").alias("last")).where("first < last")
+    shared = found.select("k", "line", "n", "leaf", "blocks").join(spread.select("leaf"), "leaf")
+    about = identities(found.join(shared.select("k").distinct(), "k", "left_semi"))
     # The median without a shared line is a higher quantile with it; a text that is nothing else has none.
     others = F.get("levels", F.floor(10 * F.col("n") / F.col("tokens")).cast("int"))
-    held = found.join(identities(found), "k").select(
-        F.explode("templates").alias("template"),
-        F.when(F.col("n") < SHORTEST, SHORT_FACTOR * documents).otherwise(documents).alias("needed"),
-        F.get("levels", F.lit(LEVELS.index(0.9))).alias("who"),
-        F.when(F.col("n") >= PASSAGE, others).alias("mostly"),
-    )
-    unlike = held.groupBy("template", "needed", "who")
-    counts = unlike.agg(F.min("mostly").alias("least"), F.max("mostly").alias("most")).groupBy("template", "needed")
-    counts = counts.agg(F.count(F.lit(1)).alias("unlike"), F.min("least").alias("least"), F.max("most").alias("most"))
-    return counts.where((F.col("unlike") >= F.col("needed")) | (F.col("least") < F.col("most"))).select("template")
+    held = shared.join(about, "k").select(
+        "k", "line", "n", "leaf", "blocks",
+        F.get("levels", F.lit(LEVELS.index(0.9))).alias("who"), F.when(F.col("n") >= PASSAGE, others).alias("mostly"),
+    )
+    held = materialize(held.join(recurring(held, ["leaf"], documents), "leaf"))
+
+    cut = held.select("k", "line", "n", "leaf", "who", "mostly", F.size("blocks").alias("size"), F.posexplode("blocks").alias("at", "block"))
+    fixed = cut.join(recurring(cut, ["leaf", "at", "block"], documents), ["leaf", "at", "block"])
+    line = ["k", "line", "n", "leaf", "who", "mostly", "size"]
+    parsed = fixed.groupBy(*line).agg(F.array_sort(F.collect_set(F.struct("at", "block"))).alias("template"))
+    parsed = parsed.where(F.size("template") >= FIXED * F.col("size"))
+    return parsed.join(recurring(parsed, ["leaf", "template"], documents), ["leaf", "template"]).select("k", "line")
 
 
 def without_lines(text: Column, dropped: Column) -> Column:
@@ -135,25 +151,25 @@ def without_lines(text: Column, dropped: Column) -> Column:
     return F.array_join(F.flatten(kept), "\n")
 
 
-def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: int = 5) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, text: str = "text", documents: int = 5) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and ``dropped_lines``, how many those were.
 
     All rows and columns stay. A text made only of boilerplate becomes empty, a
     null text stays null, and texts without boilerplate are unchanged to the
-    character. ``key`` must be unique. An existing column ``dropped_lines`` is
-    replaced.
+    character, at any length. Equal texts lose the same lines, whatever else
+    their rows hold. An existing column ``dropped_lines`` is replaced.
     """
     spark = docs.sparkSession
     path = f"{checkpoint_dir(spark)}/lines-{uuid.uuid4()}"
-    parsed_lines(docs.where(F.col(text).isNotNull()), key, text).write.parquet(path)  # read often, parsed once
-    found = spark.read.parquet(path)
-    lines = found.select("k", "line", F.explode("templates").alias("template"))
-    hits = lines.join(recurring(found, documents), "template").select("k", "line").distinct()
-    dropped = hits.groupBy("k").agg(F.array_sort(F.collect_list("line")).alias("_dropped"))
-    marked = docs.drop("dropped_lines").join(dropped.withColumnRenamed("k", "_k"), F.col(key) == F.col("_k"), "left")
-    return marked.withColumns(
+    texts = docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("k"), F.col(text).alias("text"))
+    parsed_lines(texts).write.option("compression", "zstd").parquet(path)  # read often, parsed once
+    hits = boilerplate(spark.read.parquet(path), documents)
+    dropped = hits.groupBy("k").agg(F.array_sort(F.collect_set("line")).alias("lines"))
+    rows = docs.drop("dropped_lines").select(F.struct("*").alias("row"), F.xxhash64(text).alias("k"))
+    rows = rows.join(dropped, "k", "left").select("row.*", F.col("lines").alias("dropped_lines"))
+    return rows.withColumns(
         {
-            text: F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(without_lines(F.col(text), F.col("_dropped"))),
-            "dropped_lines": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"),
+            text: F.when(F.col("dropped_lines").isNull(), F.col(text)).otherwise(without_lines(F.col(text), F.col("dropped_lines"))),
+            "dropped_lines": F.coalesce(F.size("dropped_lines"), F.lit(0)).cast("long"),
         }
-    ).drop("_k", "_dropped")
+    )

@@ -36,6 +36,8 @@ CHUNK, RANGE = 1_000_000, 1_500_000
 STEP_BITS, SLOT_BITS = 10, 12
 #: Bits of the bitmap of frequent phrases, as a power of two: 16 MB.
 BITMAP_BITS = 27
+#: Parts of a language that are ranked by themselves before their best phrases are ranked together.
+SHARES = 64
 #: Vocabulary ids are dealt out in so many independent series.
 SERIES = 4096
 #: Between pieces of text. No UTF-8 text holds this byte.
@@ -352,8 +354,10 @@ def collocations(
     scored = scored.join(around, ["lang", "phrase"], "left").where(
         F.col("outer").isNull() | (F.col("outer").cast("decimal(20, 0)") * 100 < F.col("a").cast("decimal(20, 0)") * covered_percent)
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    order = [F.desc("cut.score"), F.desc("a"), F.asc("phrase")]
+    share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))).orderBy(*order)
+    ranked = scored.withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= best)
+    ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= best)
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"
     )
