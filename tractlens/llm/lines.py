@@ -37,8 +37,8 @@ SHORT_FACTOR = 20
 PASSAGE = 50
 #: Quantiles that describe a document: the median without a line that makes up 0, 1, ... 9 tenths of it.
 LEVELS = [0.5, 0.55, 0.6, 0.65, 0.7, 0.75, 0.8, 0.85, 0.9, 0.95]
-#: Tokens in an anchor.
-RUN = 4
+#: Tokens in an anchor, and lines by which a document is recognised.
+RUN, SAMPLE = 4, 16
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -79,15 +79,30 @@ def anchors(parts: Column) -> Column:
     return F.when(n >= 4 * RUN, F.array(*ends, run(RUN + 1), run(n - 2 * RUN + 1))).otherwise(F.array(*ends))
 
 
-def parsed_lines(texts: DataFrame) -> DataFrame:
-    """One row per line that can be boilerplate: ``k``, ``line`` (from 1), ``n`` (tokens), ``leaf``, ``blocks`` and ``anchors``."""
+def parsed(texts: DataFrame) -> DataFrame:
+    """Per text ``k``, ``tokens``, ``lines`` that can be boilerplate, and ``ends``, the anchors of ``SAMPLE`` lines at most.
 
-    def described(parts: Column) -> Column:
-        return F.struct(F.size(parts).alias("n"), leaf(parts).alias("leaf"), blocks(parts).alias("blocks"), anchors(parts).alias("anchors"))
+    Lines are sampled by their least anchor, so near copies mostly sample the same ones.
+    """
 
-    rows = texts.select("k", F.posexplode(F.split("text", "\n")).alias("at", "text")).where(F.col("text").rlike(r"[^ \t\r]"))
-    rows = rows.select("k", (F.col("at") + 1).alias("line"), F.col("text").rlike(r"\p{L}").alias("words"), bound(tokens(F.col("text")), described).alias("l"))
-    return rows.select("k", "line", "words", "l.*").where((F.col("n") >= SHORTEST) | F.col("words")).drop("words")
+    def described(line: Column) -> Column:
+        parse = lambda parts: F.struct(
+            line["at"].alias("line"),
+            F.size(parts).alias("n"),
+            leaf(parts).alias("leaf"),
+            blocks(parts).alias("blocks"),
+            anchors(parts).alias("anchors"),
+            ((F.size(parts) >= SHORTEST) | line["text"].rlike(r"\p{L}")).alias("words"),
+        )
+        return bound(tokens(line["text"]), parse)
+
+    split = F.transform(F.split("text", "\n"), lambda t, i: F.struct((i + 1).alias("at"), t.alias("text")))
+    found = F.transform(F.filter(split, lambda line: line["text"].rlike(r"[^ \t\r]")), described)
+    ends = F.array_sort(F.transform("found", lambda f: F.struct(F.array_min(f["anchors"]).alias("least"), f["n"], f["anchors"])))
+    kept = F.transform(F.filter("found", lambda f: f["words"]), lambda f: F.struct(f["line"], f["n"], f["leaf"], f["blocks"]))
+    return texts.select("k", found.alias("found")).select(
+        "k", F.aggregate("found", F.lit(0), lambda total, f: total + f["n"]).alias("tokens"), kept.alias("lines"), F.slice(ends, 1, SAMPLE).alias("ends")
+    )
 
 
 def identities(found: DataFrame) -> DataFrame:
@@ -99,12 +114,13 @@ def identities(found: DataFrame) -> DataFrame:
     are the quantiles ``LEVELS`` of these over the tokens: one at 0.9 tells
     documents apart that have a tenth of own text. Scattered edits change none.
     """
-    ends = found.select("k", "line", "n", F.explode("anchors").alias("anchor"))
+    ends = found.select("k", "tokens", F.posexplode("ends").alias("at", "end"))
+    ends = ends.select("k", "tokens", "at", "end.n", F.explode("end.anchors").alias("anchor"))
     shared = ends.groupBy("anchor").agg(F.min("k").alias("first"), F.max("k").alias("last")).where("first < last")
     known = ends.join(shared.select("anchor", "first"), "anchor", "left").repartition("k")
-    known = known.groupBy("k", "line", "n").agg(F.min(F.coalesce("first", "k")).alias("first"))
+    known = known.groupBy("k", "tokens", "at", "n").agg(F.min(F.coalesce("first", "k")).alias("first"))
     levels = F.percentile("first", F.array(*map(F.lit, LEVELS)), F.col("n"))
-    return known.groupBy("k").agg(F.sum("n").alias("tokens"), levels.alias("levels"))
+    return known.groupBy("k", "tokens").agg(levels.alias("levels"))
 
 
 def recurring(held: DataFrame, by: list[str], documents: int) -> DataFrame:
@@ -121,23 +137,26 @@ def recurring(held: DataFrame, by: list[str], documents: int) -> DataFrame:
 
 def boilerplate(found: DataFrame, documents: int) -> DataFrame:
     """``k`` and ``line`` of the lines whose template recurs."""
-    spread = found.groupBy("leaf").agg(F.min("k").alias("first"), F.max("k").alias("last")).where("first < last")
-    shared = found.select("k", "line", "n", "leaf", "blocks").join(spread.select("leaf"), "leaf")
-    about = identities(found.join(shared.select("k").distinct(), "k", "left_semi"))
+    lines = found.select("k", F.explode("lines").alias("l")).select("k", "l.*")
+    spread = lines.groupBy("leaf").agg(F.min("k").alias("first"), F.max("k").alias("last")).where("first < last")
+    shared = materialize(lines.join(spread.select("leaf"), "leaf"))
+    about = identities(found.select("k", "tokens", "ends").join(shared.select("k").distinct(), "k", "left_semi"))
     # The median without a shared line is a higher quantile with it; a text that is nothing else has none.
     others = F.get("levels", F.floor(10 * F.col("n") / F.col("tokens")).cast("int"))
-    held = shared.join(about, "k").select(
-        "k", "line", "n", "leaf", "blocks",
-        F.get("levels", F.lit(LEVELS.index(0.9))).alias("who"), F.when(F.col("n") >= PASSAGE, others).alias("mostly"),
+    held = materialize(
+        shared.join(about, "k").select(
+            "k", "line", "n", "leaf", "blocks",
+            F.get("levels", F.lit(LEVELS.index(0.9))).alias("who"), F.when(F.col("n") >= PASSAGE, others).alias("mostly"),
+        )
     )
-    held = materialize(held.join(recurring(held, ["leaf"], documents), "leaf"))
+    held = held.join(recurring(held, ["leaf"], documents), "leaf")
 
     cut = held.select("k", "line", "n", "leaf", "who", "mostly", F.size("blocks").alias("size"), F.posexplode("blocks").alias("at", "block"))
     fixed = cut.join(recurring(cut, ["leaf", "at", "block"], documents), ["leaf", "at", "block"])
     line = ["k", "line", "n", "leaf", "who", "mostly", "size"]
-    parsed = fixed.groupBy(*line).agg(F.array_sort(F.collect_set(F.struct("at", "block"))).alias("template"))
-    parsed = parsed.where(F.size("template") >= FIXED * F.col("size"))
-    return parsed.join(recurring(parsed, ["leaf", "template"], documents), ["leaf", "template"]).select("k", "line")
+    known = fixed.groupBy(*line).agg(F.array_sort(F.collect_set(F.struct("at", "block"))).alias("template"))
+    known = known.where(F.size("template") >= FIXED * F.col("size"))
+    return known.join(recurring(known, ["leaf", "template"], documents), ["leaf", "template"]).select("k", "line")
 
 
 def without_lines(text: Column, dropped: Column) -> Column:
@@ -162,7 +181,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", documents: int = 5
     spark = docs.sparkSession
     path = f"{checkpoint_dir(spark)}/lines-{uuid.uuid4()}"
     texts = docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("k"), F.col(text).alias("text"))
-    parsed_lines(texts).write.option("compression", "zstd").parquet(path)  # read often, parsed once
+    parsed(texts).write.option("compression", "zstd").parquet(path)  # read often, parsed once
     hits = boilerplate(spark.read.parquet(path), documents)
     dropped = hits.groupBy("k").agg(F.array_sort(F.collect_set("line")).alias("lines"))
     rows = docs.drop("dropped_lines").select(F.struct("*").alias("row"), F.xxhash64(text).alias("k"))
