@@ -233,6 +233,14 @@ def test_changed_benchmark_items_are_found(spark):
     assert decontamination.leaked_items(docs.where("false"), bench).count() == 0
 
 
+def test_bare_values_do_not_leak(spark):
+    numbers = lambda start, n: " ".join(map(str, range(start, start + n)))
+    texts = ["We met in 2019 and he saw London once, in May.", "The answer:\n 42. \nThat was all", numbers(1, 3000), numbers(5000, 3000), "so it was the cat again"]
+    items = ["42", "Paris", numbers(5100, 40), "the cat"]
+    docs, bench = (spark.createDataFrame(list(enumerate(t)), s) for t, s in ((texts, DOCS), (items, "item_id long, text string")))
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.leaked_items(docs, bench).collect()} == {(1, 0), (3, 2)}
+
+
 def test_changed_items_may_repeat_a_value_that_the_item_does_not(spark):
     item = "There are 3 red boxes and 5 blue boxes on the long table, so how many boxes are there on it in all?"
     changed = item.replace("3", "4").replace("5", "4")

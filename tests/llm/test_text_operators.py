@@ -188,3 +188,12 @@ def test_quality_scorer_rejects_junk_it_saw_no_label_for(spark):
     assert np.mean([r["keep"] == r["sound"] for r in got if r["id"] >= 300]) > 0.97
     assert not any(r["keep"] for r in got if r["id"] >= 900)
     assert quality.scorer_for(docs.where("false")).score("some words") > 0.5
+
+
+def test_pages_with_tags_left_open():
+    text = lambda html: [t for _, t in main_text.Page(html).blocks]
+    assert text("<html><head><title>No</title><meta charset=x><p>One<p>Two") == ["One", "Two"]
+    assert text("<title>No</title><article><p>One</article>") == ["One"]
+    assert text("<head><script>var a = '<p>';</script><style>p {}</style></head><p>One") == ["One"]
+    assert text("<article><div><button>Share<p>this</p></div><p>One</p></article><p>Two") == ["One", "Two"]
+    assert text("<div><button><div>a</div>b</button><p>One</p></div>") == ["One"]

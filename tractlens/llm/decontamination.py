@@ -5,20 +5,28 @@ typed placeholders, a name of several words a single one. Every window of five t
 joined to the windows of the benchmark by hash. A document holds an item if the
 matching windows, at one alignment or a few neighbouring ones, cover nearly all of it and its slots are
 filled consistently: wherever the item repeats a value, so does the document.
+
+Placeholders alone tell nothing, so windows that hold no other word keep their
+values. Items too short for a window are found by their exact words, and those
+of one or two words, numbers and names aside, as whole lines only: a bare number
+or name stands in many texts that never saw the benchmark.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 5
+#: Words besides placeholders that an item shorter than a window needs to be found inside other text.
+TELLING = 3
 #: Share of an item's windows that a document must hold.
 COVERAGE = 0.8
 #: The filter for windows has this many bits, whatever the size of the benchmark.
@@ -103,20 +111,33 @@ def window_hashes(keys: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def windows(text: str | None, wanted: np.ndarray | None = None, width: int = WINDOW) -> list[tuple[int, int, list[str]]]:
-    """(place, hash, replaced values) of each window; only those that the filter ``wanted`` lets through, if given."""
+def windows(text: str | None, wanted: np.ndarray | None = None, short: Iterable[int] = ()) -> list[tuple[int, int, list[str]]]:
+    """(place, hash, replaced values) of each window; only those that the filter ``wanted`` lets through, if given.
+
+    Windows of ``short`` widths follow, by their exact words. A text of such a width is one of them by itself.
+    """
     data, values = template(text or "")
     keys, first = word_hashes(data)
-    hashes = window_hashes(keys, width)
-    places = range(len(hashes)) if wanted is None else np.flatnonzero(wanted[hashes >> np.uint64(64 - FILTER_BITS)]).tolist()
-    if not places:
-        return []
-    before = np.concatenate([[0], np.cumsum(first < 4)]).tolist()
-    signed = hashes.view(np.int64)
-    return [(i, int(signed[i]), values[before[i] : before[i + width]]) for i in places]
-
-
-def template_windows(texts: DataFrame, key: str, text: str, wanted: np.ndarray | None = None, width: int = WINDOW) -> DataFrame:
+    hashes = window_hashes(keys, WINDOW)
+    slots = first < 4
+    before = np.concatenate([[0], np.cumsum(slots)])
+    bare = before[WINDOW:] - before[:-WINDOW] == WINDOW
+    if wanted is None and TELLING <= len(keys) - slots.sum() and len(keys) < WINDOW:
+        short = [len(keys)]
+    if short or bare.any():
+        keys[slots] = [zlib.crc32(v.encode("utf-8", "replace")) for v in values]
+        hashes[bare] = window_hashes(keys, WINDOW)[bare]
+    found = []
+    for width in (WINDOW, *short):
+        if width != WINDOW:
+            hashes = window_hashes(keys, width) ^ np.uint64(width)
+        places = range(len(hashes)) if wanted is None else np.flatnonzero(wanted[hashes >> np.uint64(64 - FILTER_BITS)]).tolist()
+        signed = hashes.view(np.int64)
+        found += [(i, int(signed[i]), values[before[i] : before[i + width]] if width == WINDOW else []) for i in places]
+    return found
+
+
+def template_windows(texts: DataFrame, key: str, text: str, wanted: np.ndarray | None = None, short: Iterable[int] = ()) -> DataFrame:
     """One row per window of each text: ``key`` and the columns of ``WINDOWS``."""
     key_type = texts.schema[key].dataType.simpleString()
 
@@ -124,7 +145,7 @@ def template_windows(texts: DataFrame, key: str, text: str, wanted: np.ndarray |
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch.iloc[i : i + 500]
-                found = [(k, *w) for k, t in zip(part["key"], part["text"]) for w in windows(t, wanted, width)]
+                found = [(k, *w) for k, t in zip(part["key"], part["text"]) for w in windows(t, wanted, short)]
                 yield pd.DataFrame(found, columns=["key", "at", "template", "slots"])
 
     source = texts.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null")
@@ -137,45 +158,48 @@ def leaked_items(
 ) -> DataFrame:
     """``key``, ``item`` and ``coverage`` for every benchmark item that a document holds.
 
-    Items with fewer words than a window are compared as a whole, by windows
-    of their own length; items without words match nothing. Null texts hold nothing.
+    Items with fewer words than a window are found by their exact words; those
+    with fewer than ``TELLING`` besides numbers and names only where they are a
+    line by themselves. Items without words match nothing.
+    Null texts hold nothing, very long ones are searched whole. A repeated row
+    counts once.
     """
     sized = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text"))
-    lengths = _window_widths(sized)
-    found = None
-    for width in lengths:
-        own = sized if width == WINDOW else sized.where(_word_count("text") == width)
-        items = template_windows(own, "item", "text", width=width).withColumnRenamed("key", "item")
-        buckets = items.select(F.shiftrightunsigned("template", 64 - FILTER_BITS).alias("b")).distinct().toPandas()["b"]
-        wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
-        wanted[buckets.to_numpy(dtype=np.int64)] = True
-        sizes = items.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
-        own_slots = items.select("template", "item", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
-        hits = template_windows(docs, key, text, wanted, width).join(own_slots, "template")
-        # Each hit counts at its own alignment, and in every run of neighbouring alignments that holds it.
-        shift = F.col("at") - F.col("item_at")
-        runs = [F.struct((shift - i).alias("from"), F.lit(SHIFTS).alias("more")) for i in range(SHIFTS + 1)]
-        aligned = hits.withColumn("shifts", F.explode(F.array(F.struct(shift.alias("from"), F.lit(0).alias("more")), *runs)))
-        covered = aligned.groupBy("key", "item", "shifts").agg(
-            F.size(F.collect_set("item_at")).alias("n"),
-            F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
-        )
-        consistent = F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")
-        best = covered.where(consistent).groupBy("key", "item").agg(F.max("n").alias("n")).join(sizes, "item")
-        part = best.select("key", "item", (F.col("n") / F.col("size")).alias("coverage")).where(F.col("coverage") >= COVERAGE)
-        found = part if found is None else found.union(part)
+    items = template_windows(sized, "item", "text").withColumnRenamed("key", "item")
+    buckets = items.select(F.shiftrightunsigned("template", 64 - FILTER_BITS).alias("b")).distinct().toPandas()["b"]
+    wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
+    wanted[buckets.to_numpy(dtype=np.int64)] = True
+    sizes = items.groupBy("item").agg(F.countDistinct("at").alias("size"))
+    own_slots = items.select("template", "item", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+    short = range(TELLING, WINDOW) if not short_items(sized).isEmpty() else ()
+    hits = template_windows(docs, key, text, wanted, short).join(own_slots, "template")
+    # Each hit counts at its own alignment, and in every run of neighbouring alignments that holds it.
+    shift = F.col("at") - F.col("item_at")
+    runs = [F.struct((shift - i).alias("from"), F.lit(SHIFTS).alias("more")) for i in range(SHIFTS + 1)]
+    aligned = hits.withColumn("shifts", F.explode(F.array(F.struct(shift.alias("from"), F.lit(0).alias("more")), *runs)))
+    covered = aligned.groupBy("key", "item", "shifts").agg(
+        F.size(F.collect_set("item_at")).alias("n"),
+        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
+    )
+    consistent = F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")
+    best = covered.where(consistent).groupBy("key", "item").agg(F.max("n").alias("n")).join(sizes, "item")
+    found = best.select("key", "item", (F.col("n") / F.col("size")).alias("coverage")).where(F.col("coverage") >= COVERAGE)
+    if short:
+        found = found.union(items_as_lines(docs, short_items(sized), key, text)).distinct()
     return found.select(F.col("key").alias(key), F.col("item").alias(item), "coverage")
 
 
-def _word_count(text: str):
-    @F.pandas_udf("int")
-    def count(texts: pd.Series) -> pd.Series:
-        return pd.Series([len(word_hashes(template(t or "")[0])[0]) for t in texts], dtype="int32")
+def plain_words(text: str) -> Column:
+    return F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+
 
-    return count(F.col(text))
+def short_items(items: DataFrame) -> DataFrame:
+    """``item`` and ``line``, its words, of the items with fewer words than a window."""
+    lines = items.select("item", plain_words("text").alias("line"))
+    return lines.where((F.col("line") != "") & (F.size(F.split("line", " ")) < WINDOW))
 
 
-def _window_widths(items: DataFrame) -> list[int]:
-    """The window width, and the lengths of shorter items."""
-    short = items.select(_word_count("text").alias("n")).where(f"n between 1 and {WINDOW - 1}").distinct().collect()
-    return [WINDOW, *sorted(r["n"] for r in short)]
+def items_as_lines(docs: DataFrame, short: DataFrame, key: str, text: str) -> DataFrame:
+    """``key, item, coverage`` where a line has the words of a short item and no others."""
+    lines = docs.select(F.col(key).alias("key"), F.explode(F.split(text, "\n")).alias("line")).where("key is not null")
+    return lines.select("key", plain_words("line").alias("line")).join(short, "line").select("key", "item", F.lit(1.0).alias("coverage"))

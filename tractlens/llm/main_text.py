@@ -34,6 +34,10 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that never hold article text, whatever surrounds them.
 SILENT = frozenset("head script style noscript template svg math iframe object canvas select button textarea title".split())
+#: All that can stand in a head; any other element ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title head".split())
+#: Silent elements that hold other elements. If left open, they end with the element around them.
+NESTING = frozenset("button object canvas template noscript".split())
 #: An open element of the first set ends where one of the second begins.
 ENDS = {
     "p": frozenset(
@@ -76,6 +80,7 @@ class Page(HTMLParser):
         self.blocks: list[tuple[int, str]] = []
         self.open = [0]
         self.silent: list[str] = []
+        self.within: dict[str, int] = {}  # elements opened inside a silent one
         self.links = 0
         self.feed(html)
         self.close()
@@ -91,12 +96,16 @@ class Page(HTMLParser):
             node.inline = []
 
     def handle_starttag(self, tag, attrs):
+        if self.silent == ["head"] and tag not in IN_HEAD:
+            self.silent = []
         if tag in SILENT:
             if tag not in VOID:
+                self.within = self.within if self.silent else {}
                 self.silent.append(tag)
             return
         if self.silent:
             if tag != "body":
+                self.within[tag] = self.within.get(tag, 0) + (tag not in VOID)
                 return
             self.silent = []  # a head that was never closed ends at the body
         if tag == "br":
@@ -134,7 +143,12 @@ class Page(HTMLParser):
         if self.silent:
             if tag in self.silent:
                 del self.silent[self.silent.index(tag) :]
-            return
+                return
+            around = any(self.nodes[i].tag == tag for i in self.open[1:])
+            if not around or self.within.get(tag) or not NESTING.issuperset(self.silent):
+                self.within[tag] = max(0, self.within.get(tag, 0) - 1)
+                return
+            self.silent = []  # the element around a button that was never closed
         if tag == "a":
             self.links = max(0, self.links - 1)
         if tag in INLINE or tag in ("html", "body"):
