@@ -197,3 +197,17 @@ def test_pages_with_tags_left_open():
     assert text("<head><script>var a = '<p>';</script><style>p {}</style></head><p>One") == ["One"]
     assert text("<article><div><button>Share<p>this</p></div><p>One</p></article><p>Two") == ["One", "Two"]
     assert text("<div><button><div>a</div>b</button><p>One</p></div>") == ["One"]
+
+
+def test_an_objection_never_speaks_for_a_text():
+    n = len(quality.LABELLERS)
+    pattern = lambda *poor: "".join(quality.POOR if i in poor else quality.SOUND for i in range(n))
+    counts = {pattern(): 10_000, pattern(3): 200, pattern(3, 4): 60, pattern(0, 1, 2): 500, pattern(7): 300}
+    posterior = dict(zip(counts, quality.estimate(counts).posterior(list(counts))))
+    assert posterior[pattern()] > 0.9 and all(posterior[p] < posterior[pattern()] for p in counts if p != pattern())
+    assert max(posterior[pattern(3, 4)], posterior[pattern(0, 1, 2)], posterior[pattern(7)]) < 0.5
+
+
+def test_insults_count_in_short_texts_only():
+    calm = "The review calls the plan stupid and goes on to the next point. " + "word " * 30  # made-up sentences
+    assert quality.statistics(calm)["insults"] < 1 <= quality.statistics("You idiot, you are pathetic!")["insults"]

@@ -29,17 +29,30 @@ KEEP_FROM = 0.5
 
 SOUND, POOR, ABSTAIN = "1", "0", "-"
 
-#: (name, statistic, poor from here, sound up to here); between the two a labeller has no opinion.
+#: (name, statistic, poor from here, sound up to here, odds); between the two a labeller has no opinion.
+#: It objects at least ``odds`` times as often to poor texts as to sound ones.
 LABELLERS = (
-    ("symbols", "symbols", 0.06, 0.03),
-    ("symbol words", "symbol_words", 0.25, 0.08),
-    ("capitals", "capitals", 0.45, 0.12),
-    ("repeated words", "repeated", 0.75, 0.60),
-    ("repeated neighbours", "stutter", 0.20, 0.05),
-    ("marks at word ends", "shouting", 0.15, 0.05),
-    ("unfinished words", "lone_marks", 0.12, 0.04),
+    ("symbols", "symbols", 0.06, 0.03, 10),
+    ("symbol words", "symbol_words", 0.25, 0.08, 10),
+    ("capitals", "capitals", 0.45, 0.12, 10),
+    ("repeated words", "repeated", 0.75, 0.60, 10),
+    ("repeated neighbours", "stutter", 0.20, 0.05, 10),
+    ("marks at word ends", "shouting", 0.15, 0.05, 10),
+    ("unfinished words", "lone_marks", 0.12, 0.04, 10),
+    ("insults", "insults", 1.0, 0.0, 10_000),
 )
 
+#: Common insults in English, German, French and Spanish. One alone may be a quotation; two in a short text are abuse.
+INSULTS = (
+    "arsehole asshole bastard bitch clown coward creep cretin degenerate disgusting dumb dumbass filth freak fool garbage idiot "
+    "idiotic idiots ignorant imbecile jerk liar loser losers lowlife maggot moron moronic morons parasite pathetic pig scum "
+    "scumbag stupid trash ugly useless vermin worthless "
+    "abschaum arschloch dreckig dummkopf ekelhaft erbärmlich hässlich idioten trottel versager vollidiot wertlos widerlich "
+    "connard crétin débile dégoûtant imbécile minable ordure pathétique raclure salaud stupide "
+    "asqueroso basura cabrón escoria estúpido gilipollas idiota imbécil inútil patético perdedor"
+).split()
+_INSULT_OF = {form + mark: w for w in INSULTS for form in (w, w.capitalize(), w.upper()) for mark in ("", ",", ".", "!", "?", ";", ":")}
+
 SYMBOLS = np.zeros(256, dtype=bool)
 SYMBOLS[list(b"#$%&*+/<=>@\\^_`{|}~!")] = True
 CAPITALS = np.zeros(256, dtype=bool)
@@ -56,23 +69,26 @@ def statistics(text: str) -> dict[str, float]:
     counts = np.bincount(np.frombuffer(data, dtype=np.uint8), minlength=256)
     letters = max(int(counts[LETTERS].sum()), 1)
     ends = Counter(w[-1] for w in words)
+    distinct = set(words)
+    insults = {_INSULT_OF[w] for w in _INSULT_OF.keys() & distinct}
     ends_in_symbol = sum(c for k, c in ends.items() if k in "#$%&*+=|~^<>")
     return {
         "symbols": float(counts[SYMBOLS].sum()) / max(len(data), 1),
         "symbol_words": (ends_in_symbol + ends["!"]) / n,
         "capitals": float(counts[CAPITALS].sum()) / letters,
         # Long texts repeat common words, so distinct words are held against a root of the length.
-        "repeated": max(0.0, 1 - len(set(words)) / n ** 0.85) if len(words) > 20 else 0.0,
+        "repeated": max(0.0, 1 - len(distinct) / n ** 0.85) if len(words) > 20 else 0.0,
         "stutter": sum(map(str.__eq__, words, words[1:])) / n,
         "shouting": ends["!"] / n,
         "lone_marks": sum(len(w) == 1 and not w.isalnum() for w in words) / n,
+        "insults": len(insults) / max(2, n / 500),
     }
 
 
 def votes(stats: dict[str, float]) -> str:
     """One character per labeller."""
     return "".join(
-        POOR if stats[key] >= poor else SOUND if stats[key] <= sound else ABSTAIN for _, key, poor, sound in LABELLERS
+        POOR if stats[key] >= poor else SOUND if stats[key] <= sound else ABSTAIN for _, key, poor, sound, _ in LABELLERS
     )
 
 
@@ -97,17 +113,22 @@ def estimate(counts: dict[str, int], rounds: int = 100) -> VoteModel:
     """Expectation maximisation over the number of texts with each vote pattern.
 
     It starts from the view that a text is sound unless labellers object: one
-    objection leaves doubt, two settle it. Patterns, not texts, are the rows,
+    objection leaves doubt, two settle it. However rare a fault is, an objection
+    never speaks for a text, because labellers keep their least odds. Patterns, not texts, are the rows,
     so the work does not grow with the corpus.
     """
     patterns = sorted(counts)
     weight = np.array([counts[p] for p in patterns], dtype=float)
     cast = np.array([[[v == POOR, v == SOUND] for v in p] for p in patterns], dtype=float).reshape(len(patterns), 2 * len(LABELLERS))
+    odds = np.array([labeller[-1] for labeller in LABELLERS], dtype=float)
     good = np.array([(1.0, 0.3)[p.count(POOR)] if p.count(POOR) < 2 else 0.0 for p in patterns])
     for _ in range(rounds):
         sums = np.stack([((1 - good) * weight) @ cast, (good * weight) @ cast]).reshape(2, len(LABELLERS), 2) + 0.01
         share = (good @ weight + 1) / (weight.sum() + 2)
-        model = VoteModel(float(np.clip(share, 0.01, 0.99)), sums / sums.sum(axis=2, keepdims=True))
+        right = sums / sums.sum(axis=2, keepdims=True)
+        right[1, :, 0] = np.minimum(right[1, :, 0], right[0, :, 0] / odds)
+        right[1, :, 1] = 1 - right[1, :, 0]
+        model = VoteModel(float(np.clip(share, 0.01, 0.99)), right)
         good = model.posterior(patterns)
     return model
 
