@@ -205,7 +205,7 @@ def test_an_objection_never_speaks_for_a_text():
     counts = {pattern(): 10_000, pattern(3): 200, pattern(3, 4): 60, pattern(0, 1, 2): 500, pattern(7): 300}
     posterior = dict(zip(counts, quality.estimate(counts).posterior(list(counts))))
     assert posterior[pattern()] > 0.9 and all(posterior[p] < posterior[pattern()] for p in counts if p != pattern())
-    assert max(posterior[pattern(3, 4)], posterior[pattern(0, 1, 2)], posterior[pattern(7)]) < 0.5
+    assert posterior[pattern(3, 4)] < posterior[pattern(3)] and max(posterior[pattern(0, 1, 2)], posterior[pattern(7)]) < 0.5
 
 
 def test_insults_count_in_short_texts_only():

@@ -257,7 +257,7 @@ def fit_reml(g: Gram, groups: tuple, terms: list[str]) -> MixedFit:
     gr = (np.sqrt(5) - 1) / 2
     c, d = b - gr * (b - a), a + gr * (b - a)
     fc, fd = _profile(c, *args), _profile(d, *args)
-    for _ in range(80):
+    while b - a > 1e-7:
         if fc > fd:
             b, d, fd = d, c, fc
             c = b - gr * (b - a)

@@ -53,6 +53,14 @@ def file_status(spark: SparkSession, path: str):
     return store.getFileStatus(place) if store.exists(place) else None
 
 
+def complete_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Tables directly below ``folder`` whose write was completed, in the order of their names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [s.getPath().toString() for s in store.listStatus(place)] if store.exists(place) else []
+    return sorted(p for p in found if file_status(spark, f"{p}/_SUCCESS") is not None)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Checkpoint folder of the session, set up for ``DataFrame.checkpoint``."""
     return checkpoint_dir(spark)
