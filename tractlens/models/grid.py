@@ -24,9 +24,7 @@ from pyspark.sql import functions as F
 from tractlens.models import linear
 from tractlens.models.contrasts import DISCOUNT_CONTRASTS, GAP_CONTRASTS, symbol_terms
 from tractlens.models.design import Design, ModelSpec
-
-#: Partial sums of a pattern that one task adds up at most in the first of two steps.
-FAN_IN = 64
+from tractlens.models.sums import sum_arrays
 
 
 @dataclass(frozen=True)
@@ -119,16 +117,9 @@ def pattern_sums(frame: DataFrame, design: Design, sets: dict[str, tuple[str, ..
                 total = sums.setdefault(int(key), np.zeros(width * (width + len(groups))))
                 total[: width * width] += (z.T @ z).ravel()
                 np.add.at(total[width * width :].reshape(-1, width), np.searchsorted(groups, part["g"].to_numpy()), z)
-        yield pd.DataFrame({"pattern": list(sums), "sums": list(sums.values())})
-
-    def added(parts: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"pattern": parts["pattern"].iloc[:1], "sums": [np.sum(np.stack(parts["sums"].to_numpy()), axis=0)]})
+        yield pd.DataFrame({"key": list(sums), "sums": list(sums.values())})
 
-    schema = "pattern bigint, sums array<double>"
-    parts = rows.mapInPandas(partial, schema).withColumn("part", F.floor(F.spark_partition_id() / FAN_IN))
-    parts = parts.groupBy("pattern", "part").applyInPandas(lambda p: added(p.drop(columns="part")), schema)
-    found = parts.groupBy("pattern").applyInPandas(added, schema).toPandas()  # one row per pattern
-    return Sums(design, sets, tuple(targets), groups, centers, {int(k): np.asarray(v) for k, v in zip(found["pattern"], found["sums"])})
+    return Sums(design, sets, tuple(targets), groups, centers, sum_arrays(rows.mapInPandas(partial, "key bigint, sums array<double>")))
 
 
 def _all(conditions: Iterable[Column]) -> Column:

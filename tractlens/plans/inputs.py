@@ -37,8 +37,8 @@ def cohort_rows(spark: SparkSession, data_dir: str, cohort: str) -> DataFrame:
     """Rows of one model cohort with every analysis column.
 
     For resales the rows are the chains joined to the analysis row of the
-    chain's end sale; chain-level race, price and intermediation replace the
-    end sale's, and rows are ordered by ``first_deed_id``.
+    chain's first sale; chain-level race, price and intermediation replace the
+    first sale's, and rows are ordered by ``first_deed_id``.
     """
     a = analysis(spark, data_dir)
     if cohort == "sold_by_person":
@@ -48,7 +48,7 @@ def cohort_rows(spark: SparkSession, data_dir: str, cohort: str) -> DataFrame:
     if cohort == "resales":
         res = parties.cohort_resales(chains(spark, data_dir)).select(
             "first_deed_id",
-            F.col("last_deed_id").alias("deed_id"),
+            F.col("first_deed_id").alias("deed_id"),
             "ib_intermediary",
             "sold_to_institutional",
             F.coalesce(F.col("race_desc_seller"), F.lit("NA")).alias("_chain_race"),

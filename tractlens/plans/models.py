@@ -563,7 +563,7 @@ _CENTER_CASTS_RESALE = ", ".join(
 )
 
 # center_rows: both price cohorts from the analysis table, resales as chains joined to the analysis row of their
-# end sale with the chain's price; centers: every numeric column's mean and median, nulls skipped per column.
+# first sale with the chain's price; centers: every numeric column's mean and median, nulls skipped per column.
 _CENTERS_CTE = f"""center_rows AS (
     SELECT 'sold_by_person' AS cohort, {_CENTER_CASTS} FROM analysis
     WHERE entity_type_coarse_seller = 'Personal' AND entity_type_coarse_buyer IN ('Personal', 'Institutional')
@@ -572,7 +572,7 @@ _CENTERS_CTE = f"""center_rows AS (
     WHERE entity_type_coarse_buyer = 'Personal' AND entity_type_coarse_seller IN ('Personal', 'Institutional')
     UNION ALL
     SELECT 'resales' AS cohort, {_CENTER_CASTS_RESALE}
-    FROM chains c JOIN analysis a ON a.deed_id = c.last_deed_id
+    FROM chains c JOIN analysis a ON a.deed_id = c.first_deed_id
     WHERE c.bought_from = 'Personal' AND c.sold_to IN ('Personal', 'Institutional')),
 center_long AS (SELECT cohort, column_name, value
                 FROM center_rows UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(CENTER_COLUMNS)}))),
@@ -616,7 +616,7 @@ _MODES_CTE = f"""mode_rows AS (
     WHERE entity_type_coarse_buyer = 'Personal' AND entity_type_coarse_seller IN ('Personal', 'Institutional')
     UNION ALL
     SELECT 'resales' AS cohort, c.first_deed_id AS row_order, {_mode_select("a.", "coalesce(c.race_desc_seller, 'NA')")}
-    FROM chains c JOIN analysis a ON a.deed_id = c.last_deed_id
+    FROM chains c JOIN analysis a ON a.deed_id = c.first_deed_id
     WHERE c.bought_from = 'Personal' AND c.sold_to IN ('Personal', 'Institutional')),
 mode_long AS (SELECT cohort, row_order, column_name, value
               FROM mode_rows UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(MODE_COLUMNS)}))),
