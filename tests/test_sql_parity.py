@@ -6,7 +6,7 @@ import pytest
 
 from conftest import duck
 from helpers import assert_same
-from tractlens.plans import deeds, market, models, neighborhoods, parties, streams
+from tractlens.plans import deeds, firms, market, models, neighborhoods, parties, streams
 
 CASES = {
     "deed_current": (deeds.deed_current, deeds.CURRENT_DEEDS_SQL),
@@ -58,6 +58,8 @@ CASES = {
     "design_decoded": (models.design_decoded, models.DESIGN_DECODED_SQL),
     "design_matrix": (models.design_matrix, models.DESIGN_MATRIX_SQL),
     "observed_group_means": (models.observed_group_means, models.OBSERVED_GROUP_MEANS_SQL),
+    "sales_as_known": (firms.sales_as_known, firms.SALES_AS_KNOWN_SQL),
+    "unlisted_ibuyers": (firms.unlisted_ibuyers, firms.UNLISTED_IBUYERS_SQL),
     "comparable_sales": (market.comparable_sales, market.COMPARABLE_SALES_SQL),
     "ownership_panel": (market.ownership_panel, market.OWNERSHIP_PANEL_SQL),
     "analysis_refresh": (market.analysis_refresh, market.REFRESH_ACCOUNT_SQL),

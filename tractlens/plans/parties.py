@@ -200,12 +200,12 @@ def alias_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return parties.alias_terms(tables.read_firm_aliases(spark, data_dir))
 
 
-def _norm_sql(col: str) -> str:
+def norm_sql(col: str) -> str:
     return rf"upper(regexp_replace({trim(col)}, '\s+', ' ', 'g'))"
 
 
 ALIAS_TERMS_SQL = f"""
-SELECT DISTINCT {_norm_sql("term")} AS term FROM firm_aliases
+SELECT DISTINCT {norm_sql("term")} AS term FROM firm_aliases
 WHERE {trim("term")} IS NOT NULL AND NOT starts_with({trim("term")}, '#')"""
 
 
@@ -218,8 +218,8 @@ def alias_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 ALIAS_FLAGS_SQL = f"""WITH {CURRENT_DEEDS_CTE},
 terms AS ({ALIAS_TERMS_SQL})
 SELECT deed_id,
-       CASE WHEN {_norm_sql("cleaned_name_buyer")} IN (SELECT term FROM terms) THEN 1 ELSE 0 END AS alias_buyer,
-       CASE WHEN {_norm_sql("cleaned_name_seller")} IN (SELECT term FROM terms) THEN 1 ELSE 0 END AS alias_seller
+       CASE WHEN {norm_sql("cleaned_name_buyer")} IN (SELECT term FROM terms) THEN 1 ELSE 0 END AS alias_buyer,
+       CASE WHEN {norm_sql("cleaned_name_seller")} IN (SELECT term FROM terms) THEN 1 ELSE 0 END AS alias_seller
 FROM cur"""
 
 
