@@ -103,22 +103,26 @@ def test_bayes_r2_from_aggregates_matches_row_by_row(spark, model):
 
 
 @pytest.mark.parametrize("model", ["fe", "re"])
-def test_waic_matches_dense_computation(spark, model):
-    fe, re, feats, x, y, npa = _fits(spark, n=800, groups=6)
-    fit = fe if model == "fe" else re
-    post = draws.posterior(fit)
-    got = draws.waic(feats.repartition(3), post, 120).collect()[0]
-    sig, beta, u = _local_draws(post, 120)
+def test_waic_equals_simulation_from_the_posterior(spark, model):
+    fe, re, feats, x, y, npa = _fits(spark, n=300, groups=6)
+    post = draws.posterior(fe if model == "fe" else re)
+    got = draws.waic(feats.repartition(3), post).collect()[0]
+    sig, beta, u = _local_draws(post, 50000)
     mu = x @ np.nan_to_num(beta).T
+    at = None
     if u is not None:
-        pos = {g: k for k, g in enumerate(post.group_ids)}
-        mu = mu + u[:, [pos[g] for g in npa]].T
+        at = np.searchsorted(post.group_ids, npa)
+        mu += u[:, at].T
     ll = -0.5 * np.log(2 * np.pi * sig**2)[None, :] - (y[:, None] - mu) ** 2 / (2 * sig**2)[None, :]
     lppd = np.log(np.exp(ll).mean(axis=1))
     pw = ll.var(axis=1, ddof=1)
-    elpd = lppd - pw
+    density, variance = draws.pointwise_scores(post, x[:, post.keep], y, at)
+    assert density == pytest.approx(lppd, abs=0.01)
+    assert variance == pytest.approx(pw, rel=0.1, abs=1e-4)
+    elpd = density - variance
     assert got["rows"] == len(y)
-    assert got["p_waic"] == pytest.approx(pw.sum(), rel=1e-9)
+    assert got["p_waic"] == pytest.approx(pw.sum(), rel=0.01)
+    assert got["waic"] == pytest.approx(-2 * (lppd - pw).sum(), rel=1e-3)
     assert got["waic"] == pytest.approx(-2 * elpd.sum(), rel=1e-9)
     assert got["se_waic"] == pytest.approx(2 * np.sqrt(len(y) * elpd.var(ddof=1)), rel=1e-6)
 

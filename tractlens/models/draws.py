@@ -12,7 +12,7 @@ sum. So a draw needs only term-sized inputs and the per-group sums.
 Draw ``d`` comes from a NumPy generator seeded by (seed, d). Draws are made
 on the executors from ``spark.range``, and any task can remake exactly the
 draws it needs: the table is the same however it is partitioned, a lost task
-recomputes the same values, and row-level jobs (WAIC, predictive checks)
+recomputes the same values, and row-level jobs (predictive checks)
 regenerate their draws locally instead of broadcasting a draw matrix.
 """
 
@@ -222,64 +222,73 @@ def r2_draws(draws: DataFrame, fit: LinearFit, post: Posterior) -> DataFrame:
     return draws.select("draw", "sigma", "beta", "u").mapInPandas(score, "draw bigint, r2 double")
 
 
-def waic(features: DataFrame, post: Posterior, n_draws: int, seed: int = DEFAULT_SEED, group: str = "npa_id") -> DataFrame:
-    """WAIC on the deviance scale from per-row log-likelihoods under ``n_draws`` draws.
+def _trigamma(x: float) -> float:
+    """Second derivative of log gamma: shifted up by recurrence, then its asymptotic series."""
+    total = 0.0
+    while x < 20:
+        total += 1 / (x * x)
+        x += 1
+    return total + 1 / x + 1 / (2 * x**2) + 1 / (6 * x**3) - 1 / (30 * x**5) + 1 / (42 * x**7)
 
-    Rows stay where they are: each task remakes the draws from the seed and
-    scores its rows in blocks, emitting partial sums of lppd, p_waic and the
-    pointwise elpd; one global aggregate adds them. The log-likelihood is on
-    the model's response scale, with no Jacobian for the response transform.
+
+def pointwise_scores(post: Posterior, x: np.ndarray, y: np.ndarray, group: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(log predictive density, posterior variance of the log-likelihood) of each row, over the whole posterior.
+
+    Given sigma, a row's mean is normal around ``m`` with variance sigma^2 h, and
+    1 / sigma^2 is gamma distributed. The predictive density is therefore a
+    Student-t, and the variance follows from the moments of the gamma and the
+    normal. ``x`` holds the estimable terms, ``group`` positions in ``group_ids``.
+    """
+    own = 0.0
+    mean = x @ post.center
+    if group is not None:
+        own = post.weight[group]
+        mean = mean + own * (post.group_y - post.group_x @ post.center)[group]
+        x = x - own[:, None] * post.group_x[group]
+    h = ((x @ post.chol) ** 2).sum(axis=1) + own
+    r2 = (y - mean) ** 2
+    dof, rss = post.dof, post.rss
+    spread = rss * (1 + h)
+    norm = math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2) - 0.5 * math.log(math.pi)
+    density = norm - 0.5 * np.log(spread) - (dof + 1) / 2 * np.log1p(r2 / spread)
+    within = r2 * h * dof / rss + h * h / 2
+    between = (_trigamma(dof / 2) + 2 * dof * (r2 / rss) ** 2 - 4 * r2 / rss) / 4
+    return density, within + between
+
+
+def waic(features: DataFrame, post: Posterior, group: str = "npa_id") -> DataFrame:
+    """WAIC on the deviance scale, exact under the posterior: no draws are made.
+
+    Rows stay where they are: each task scores its rows and emits partial sums,
+    which one global aggregate adds. The log-likelihood is on the model's
+    response scale, with no Jacobian for the response transform.
     """
     shared = features.sparkSession.sparkContext.broadcast(post)
-    block = 256
 
     def partial(batches):
         p = shared.value
-        sig = np.empty(n_draws)
-        betas = np.empty((n_draws, int(p.keep.sum())))
-        us = None
-        for d in range(n_draws):
-            s, b, u = p.draw(d, seed)
-            sig[d] = s
-            betas[d] = b[p.keep]
-            if u is not None:
-                if us is None:
-                    us = np.empty((n_draws, len(u)))
-                us[d] = u
-        pos = {g: i for i, g in enumerate(p.group_ids)} if p.mixed else None
-        const = -0.5 * np.log(2 * np.pi * sig * sig)
-        inv2 = 0.5 / (sig * sig)
+        pos = pd.Index(p.group_ids) if p.mixed else None
         tot = np.zeros(5)
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             x = np.vstack(pdf["x"].to_numpy())[:, p.keep]
-            y = pdf["y"].to_numpy(dtype=float)
-            gi = None if pos is None else np.array([pos[g] for g in pdf[group].to_numpy()])
-            for a in range(0, len(y), block):
-                mu = x[a : a + block] @ betas.T
-                if gi is not None:
-                    mu += us[:, gi[a : a + block]].T
-                ll = const[None, :] - (y[a : a + block, None] - mu) ** 2 * inv2[None, :]
-                top = ll.max(axis=1)
-                lppd = top + np.log(np.exp(ll - top[:, None]).mean(axis=1))
-                pw = ll.var(axis=1, ddof=1)
-                elpd = lppd - pw
-                tot += [len(elpd), lppd.sum(), pw.sum(), elpd.sum(), (elpd * elpd).sum()]
+            at = None if pos is None else pos.get_indexer(pdf[group])
+            lppd, pw = pointwise_scores(p, x, pdf["y"].to_numpy(dtype=float), at)
+            elpd = lppd - pw
+            tot += [len(elpd), lppd.sum(), pw.sum(), elpd.sum(), (elpd * elpd).sum()]
         yield pd.DataFrame([tot], columns=["n", "lppd", "p_waic", "elpd", "elpd_sq"])
 
     cols = ["x", "y"] + ([group] if post.mixed else [])
     sums = features.select(*cols).mapInPandas(partial, "n double, lppd double, p_waic double, elpd double, elpd_sq double")
     agg = sums.agg(*[F.sum(c).alias(c) for c in ("n", "lppd", "p_waic", "elpd", "elpd_sq")])
+    variance = (F.col("elpd_sq") - F.col("elpd") * F.col("elpd") / F.col("n")) / (F.col("n") - 1)
     return agg.select(
         F.col("n").cast("bigint").alias("rows"),
         F.col("elpd").alias("elpd_waic"),
         F.col("p_waic"),
         (F.lit(-2.0) * F.col("elpd")).alias("waic"),
-        (F.lit(2.0) * F.sqrt(F.col("n") * (F.col("elpd_sq") - F.col("elpd") * F.col("elpd") / F.col("n")) / (F.col("n") - 1))).alias(
-            "se_waic"
-        ),
-        F.lit(n_draws).cast("bigint").alias("draws"),
+        (F.lit(2.0) * F.sqrt(F.col("n") * variance)).alias("se_waic"),
     )
 
 

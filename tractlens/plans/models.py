@@ -290,9 +290,6 @@ def write_fit_grid(spark: SparkSession, data_dir: str, out_path: str) -> None:
 
 # Posterior draws and the summaries formed within them --------------------------------
 
-# Draws scored per row for WAIC: rows x draws x terms work, so fewer than the summaries use.
-WAIC_DRAWS = 4000
-
 
 def both_fits(spark: SparkSession, data_dir: str, spec: design.ModelSpec = PRESET) -> tuple[dict, design.Design, DataFrame]:
     """The least-squares ('fe') and random-intercept ('re') fits of ``spec`` from one Gram pass."""
@@ -393,10 +390,10 @@ def bayes_r2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def waic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """WAIC of both price models from per-row log-likelihoods under posterior draws."""
+    """WAIC of both price models, exact under each model's posterior."""
     fits, des, feats = both_fits(spark, data_dir)
     parts = [
-        draws.waic(feats, draws.posterior(fit), WAIC_DRAWS, group=des.spec.group).select(F.lit(model).alias("model"), "*")
+        draws.waic(feats, draws.posterior(fit), group=des.spec.group).select(F.lit(model).alias("model"), "*")
         for model, fit in fits.items()
     ]
     return parts[0].unionByName(parts[1])
@@ -413,7 +410,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     for model, fit in fits.items():
         post = draws.posterior(fit)
         r2_parts.append(draws.r2_draws(draws.draw_table(spark, post), fit, post).withColumn("model", F.lit(model)))
-        waic_parts.append(draws.waic(feats, post, WAIC_DRAWS, group=des.spec.group).select(F.lit(model).alias("model"), "*"))
+        waic_parts.append(draws.waic(feats, post, group=des.spec.group).select(F.lit(model).alias("model"), "*"))
     r2 = draws.draw_summary(materialize(r2_parts[0].unionByName(r2_parts[1])), ["model"], "r2").select(
         "model",
         F.col("mean").alias("r2_mean"),
