@@ -9,7 +9,7 @@ import pytest
 from helpers import assert_same
 from tractlens.operators import current, regions
 from tractlens.sources import tables
-from tractlens.streaming import upserts
+from tractlens.streaming import merge, upserts
 
 
 def _split(src, out_dir, parts, reverse):
@@ -89,3 +89,36 @@ def test_streams_work_where_folders_are_addresses(spark, data_root, monkeypatch)
     assert_same(streams.region_counts_stream(spark, folder).toPandas(), counts)
     indicators = current.indicator_current(tables.read_indicators(spark, folder)).count()
     assert streams.indicator_upsert_stream(spark, folder).count() == indicators > 0
+
+
+def test_a_batch_rewrites_only_its_buckets(spark):
+    table = tempfile.mkdtemp(prefix="merge-") + "/table"
+    rows = lambda pairs: spark.createDataFrame(pairs, "k string, at int, v string")
+    sink = merge.merge_sink(table, ["k"], ["at"], buckets=16, keep_seconds=0)
+    read = lambda: {r["k"]: (r["at"], r["v"]) for r in merge.read_table(spark, table, rows([("", 0, "")]).schema).collect()}
+    assert read() == {}
+    first = [(str(i), 5, "old") for i in range(200)] + [(None, 5, "no key")]
+    sink(rows(first), 0)
+    before = merge._index(spark, table)
+    assert len(before) == 16
+    change = rows([("7", 6, "new"), ("7", 6, "new"), ("7", 4, "late")])
+    sink(change, 1)
+    after = merge._index(spark, table)
+    assert sum(before[b] != after[b] for b in before) == 1
+    want = {k: (at, v) for k, at, v in first} | {"7": (6, "new")}
+    assert read() == want
+    # The same batch again, also after a restart, and one without rows.
+    sink(change, 1)
+    merge.merge_sink(table, ["k"], ["at"], buckets=3)(change, 1)
+    sink(change.limit(0), 2)
+    assert read() == want and len(merge._index(spark, table)) == 16
+    # Replaced rows go once a later merge is complete.
+    for batch in (3, 4, 5):
+        sink(rows([("7", 10 + batch, "newer")]), batch)
+    assert read() == want | {"7": (15, "newer")}
+    bucket = next(b for b in before if before[b] != after[b])
+    kept = [m for m in os.listdir(f"{table}/rows") if os.path.isdir(f"{table}/rows/{m}/bucket={bucket}")]
+    assert before[bucket][0] not in kept
+    assert {m.partition("-")[0] for m in kept} >= {"000000000004", "000000000005"}
+    with pytest.raises(ValueError, match="another checkpoint"):
+        sink(change, 2)

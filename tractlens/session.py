@@ -53,6 +53,19 @@ def file_status(spark: SparkSession, path: str):
     return store.getFileStatus(place) if store.exists(place) else None
 
 
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies directly in ``folder``; none if there is no such folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in store.listStatus(place)] if store.exists(place) else []
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller wrote in this run."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def complete_tables(spark: SparkSession, folder: str) -> list[str]:
     """Tables directly below ``folder`` whose write was completed, in the order of their names."""
     place = spark._jvm.org.apache.hadoop.fs.Path(folder)

@@ -1,26 +1,20 @@
 """Structured Streaming jobs that keep current tables up to date as records arrive.
 
-Records of a key may arrive in any order, repeated, or years late. The
-latest version per key is kept in Spark's state store by a streaming
-aggregation of ``max(struct(version, ...))``, so the state is exactly-once
-across restarts through the query's checkpoint. Each micro-batch emits the
-keys it touched with their current version, and the sink writes those rows
-under the batch id with overwrite, so a batch replayed after a failure
-rewrites the same files instead of adding rows. The current table is the
-latest version per key over the written changes; it equals the batch
-current table over the same records, whatever the arrival order, batch
-split or restarts.
-
-Neighborhood counts are maintained from the same per-deed state: when a
-deed's version changes, the old version's contribution is retracted and the
-new one added, and the sink stores the signed changes per batch id. Counts
-are their sum per neighborhood.
+Records of a key may arrive in any order, repeated, or years late. Each
+micro-batch is merged into a table that is kept in buckets of keys (see
+:mod:`tractlens.streaming.merge`), so its work follows the buckets that it
+touches and not the records that came before. The table equals the batch
+current table over the same records, whatever the arrival order, batch split
+or restarts.
+
+Neighborhood counts are kept beside the rows of each bucket and made anew when
+the bucket changes; the counts of a neighborhood are their sum.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +22,9 @@ from pyspark.sql import types as T
 
 from tractlens import schemas
 from tractlens.functions.labels import BLACK, WHITE
-from tractlens.operators.current import clean_deeds, latest_per_key
+from tractlens.operators.current import clean_deeds
 from tractlens.session import file_status
-from tractlens.sources.tables import conform
+from tractlens.streaming.merge import merge_sink, read_table
 
 
 def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -45,47 +39,9 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_pe
     return reader.parquet(source)
 
 
-def _latest_state(stream: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    rest = [c for c in stream.columns if c not in keys and c not in version]
-    packed = F.struct(*[F.col(c) for c in list(version) + rest])
-    agg = stream.groupBy(*keys).agg(F.max(packed).alias("_v"))
-    return agg.select(*keys, *[F.col("_v")[c].alias(c) for c in list(version) + rest])
-
-
-def _write_changes(table_dir: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table_dir, "changes", f"batch_id={batch_id}"))
-
-    return sink
-
-
-def run_upsert(
-    stream: DataFrame,
-    keys: Sequence[str],
-    version: Sequence[str],
-    table_dir: str,
-    checkpoint: str,
-    available_now: bool = True,
-):
-    """Start the upsert of ``stream`` into ``table_dir``; returns the streaming query."""
-    latest = _latest_state(stream, keys, version)
-    writer = (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_changes(table_dir))
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def read_current(spark: SparkSession, table_dir: str, keys: Sequence[str], version: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The current table: latest version per key over every written change."""
-    path = os.path.join(table_dir, "changes")
-    if file_status(spark, path) is None:  # no record has arrived yet
-        return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(path).drop("batch_id")
-    return latest_per_key(conform(changes, schema), keys, version)
+def run_merge(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str):
+    """Merge the records available now, batch by batch; returns the streaming query."""
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True).start()
 
 
 DEED_KEYS = ("deed_id",)
@@ -95,11 +51,11 @@ DEED_VERSION = ("recorded_at",)
 def deed_upserts(spark: SparkSession, source: str, table_dir: str, checkpoint: str, files_per_batch: int | None = None):
     """Stream deed records from ``source`` into the current deed table at ``table_dir``."""
     stream = clean_deeds(read_stream(spark, source, schemas.DEEDS, files_per_batch))
-    return run_upsert(stream, DEED_KEYS, DEED_VERSION, table_dir, checkpoint)
+    return run_merge(stream, merge_sink(table_dir, DEED_KEYS, DEED_VERSION), checkpoint)
 
 
 def current_deeds_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_current(spark, table_dir, DEED_KEYS, DEED_VERSION, schemas.DEEDS)
+    return read_table(spark, table_dir, schemas.DEEDS)
 
 
 INDICATOR_KEYS = ("npa", "data_year", "variable_id")
@@ -122,17 +78,16 @@ def indicator_upserts(spark: SparkSession, source: str, table_dir: str, checkpoi
         F.nanvl("normalized", F.lit(None).cast("double")).alias("normalized"),
         "loaded_at",
     )
-    return run_upsert(stream, INDICATOR_KEYS, INDICATOR_VERSION, table_dir, checkpoint)
+    return run_merge(stream, merge_sink(table_dir, INDICATOR_KEYS, INDICATOR_VERSION), checkpoint)
 
 
 def current_indicator_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_current(spark, table_dir, INDICATOR_KEYS, INDICATOR_VERSION, INDICATOR_VALUES)
+    return read_table(spark, table_dir, INDICATOR_VALUES)
 
 
 # Neighborhood counts ---------------------------------------------------------------
 
 _COUNT_FIELDS = (
-    "deeds",
     "sale_count",
     "ibuyer_buyer",
     "sfr_buyer",
@@ -157,7 +112,6 @@ def _contributions(deeds: DataFrame) -> DataFrame:
         "deed_id",
         "recorded_at",
         "npa_id",
-        F.lit(1).cast("long").alias("deeds"),
         F.col("deed_file_name").isNotNull().cast("long").alias("sale_count"),
         *[flag(c).alias(c) for c in ("ibuyer_buyer", "sfr_buyer", "sfr_seller", "ibuyer_seller")],
         race("race_desc_seller", WHITE).alias("white_seller"),
@@ -167,63 +121,18 @@ def _contributions(deeds: DataFrame) -> DataFrame:
     )
 
 
-def _count_change_sink(table_dir: str):
-    """Sink that turns each batch's new deed versions into signed neighborhood count changes.
-
-    The versions written by earlier batches hold each deed's previous
-    version; only those of deeds touched by this batch are read back. Rows
-    are written under the batch id, so a replayed batch reads the same earlier
-    batches and rewrites the same files.
-    """
-    versions_dir = os.path.join(table_dir, "versions")
-    changes_dir = os.path.join(table_dir, "changes")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Store this batch's versions first and read them back, so the rest of
-        # the step is a plain batch job over files.
-        here = os.path.join(versions_dir, f"batch_id={batch_id}")
-        batch.write.mode("overwrite").parquet(here)
-        touched = spark.read.parquet(here)
-        earlier = spark.read.parquet(versions_dir).where(F.col("batch_id") < batch_id).drop("batch_id")
-        prev = latest_per_key(earlier.join(touched.select("deed_id"), "deed_id", "left_semi"), ["deed_id"], ["recorded_at"])
-        prev = prev.select("deed_id", *[F.col(c).alias(f"_prev_{c}") for c in prev.columns if c != "deed_id"])
-        pair = touched.join(prev, "deed_id", "left").where(
-            F.col("_prev_recorded_at").isNull() | (F.col("recorded_at") > F.col("_prev_recorded_at"))
-        )
-        added = pair.select("npa_id", *_COUNT_FIELDS)
-        removed = pair.where(F.col("_prev_recorded_at").isNotNull()).select(
-            F.col("_prev_npa_id").alias("npa_id"), *[(-F.col(f"_prev_{c}")).alias(c) for c in _COUNT_FIELDS]
-        )
-        delta = added.unionByName(removed).groupBy("npa_id").agg(*[F.sum(c).alias(c) for c in _COUNT_FIELDS])
-        delta.write.mode("overwrite").parquet(os.path.join(changes_dir, f"batch_id={batch_id}"))
-
-    return sink
+def _bucket_counts(deeds: DataFrame) -> DataFrame:
+    return deeds.groupBy("bucket", "npa_id").agg(*[F.sum(c).alias(c) for c in _COUNT_FIELDS])
 
 
 def region_count_changes(spark: SparkSession, source: str, table_dir: str, checkpoint: str, files_per_batch: int | None = None):
-    """Stream deeds from ``source`` and store signed neighborhood count changes at ``table_dir``.
-
-    The latest version of each deed lives in the state store; each batch's
-    changed deeds retract their previous version's counts and add the new.
-    """
+    """Stream deeds from ``source`` and keep their neighborhood counts at ``table_dir``."""
     stream = _contributions(clean_deeds(read_stream(spark, source, schemas.DEEDS, files_per_batch)))
-    latest = _latest_state(stream, ["deed_id"], ["recorded_at"])
-    return (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_count_change_sink(table_dir))
-        .trigger(availableNow=True)
-        .start()
-    )
+    return run_merge(stream, merge_sink(table_dir, DEED_KEYS, DEED_VERSION, count=_bucket_counts), checkpoint)
 
 
 def region_counts_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current counts per neighborhood with at least one current deed."""
-    path = os.path.join(table_dir, "changes")
-    fields = [T.StructField("npa_id", T.IntegerType())] + [T.StructField(c, T.LongType()) for c in _COUNT_FIELDS[1:]]
-    if file_status(spark, path) is None:  # no record has arrived yet
-        return spark.createDataFrame([], T.StructType(fields))
-    changes = spark.read.parquet(path)
-    sums = changes.groupBy("npa_id").agg(*[F.sum(c).cast("long").alias(c) for c in _COUNT_FIELDS])
-    return sums.where(F.col("deeds") > 0).drop("deeds")
+    fields = [T.StructField("npa_id", T.IntegerType())] + [T.StructField(c, T.LongType()) for c in _COUNT_FIELDS]
+    counts = read_table(spark, table_dir, T.StructType(fields), "counts")
+    return counts.groupBy("npa_id").agg(*[F.sum(c).alias(c) for c in _COUNT_FIELDS])
