@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tractlens.models import design, draws, linear
+from tractlens.models import curves, design, draws, linear
 from test_models import SCHEMA, _rows, _Spec
 
 
@@ -194,26 +194,51 @@ def test_scenario_draws_match_direct_computation(spark):
         assert r["value"] == pytest.approx(np.exp(x @ np.nan_to_num(beta[d]) + sig[d] * noise), rel=1e-9)
 
 
-def test_replicated_values_are_the_seeded_predictive_draws(spark):
-    _, re, _, x, y, g = _fits(spark, n=400, groups=5)
-    frame = spark.createDataFrame(_rows(400, seed=11, groups=5), SCHEMA)
-    des = design.build_design(frame, _Spec())
-    rows = design.with_features(frame, des)
-    post = draws.posterior(re)
-    n_draws = 30
-    got = draws.replicate_values(rows, post, n_draws, np.exp, limits=(0.0, 400000.0)).toPandas()
-    sig, beta, u = _local_draws(post, n_draws)
-    pos = {gid: i for i, gid in enumerate(post.group_ids)}
-    pdf = rows.select("deed_id", "npa_id", "x").toPandas()
-    want = []
-    for deed, npa, xv in zip(pdf["deed_id"], pdf["npa_id"], pdf["x"]):
-        noise = np.random.default_rng([draws.DEFAULT_SEED, 1, int(deed)]).standard_normal(n_draws)
-        mu = np.nan_to_num(beta) @ np.asarray(xv) + u[:, pos[npa]]
-        rep = np.exp(mu + sig * noise)
-        want += [(d, v) for d, v in enumerate(rep) if 0.0 <= v <= 400000.0]
-    assert len(got) == len(want) and 0 < len(want) < 400 * n_draws
-    got_sorted = sorted(zip(got["draw"], got["value"]))
-    assert np.array(got_sorted) == pytest.approx(np.array(sorted(want)), rel=1e-9)
+def _silverman(v):
+    # R's bw.nrd0: the smaller of sd and IQR / 1.34, falling back to the other when one is 0.
+    q1, q3 = np.percentile(v, [25, 75])
+    spread = [s for s in (np.std(v, ddof=1), (q3 - q1) / 1.34) if s > 0]
+    return 0.9 * min(spread) * len(v) ** (-0.2)
+
+
+def _curve(v, grid):
+    h = _silverman(v)
+    return np.exp(-0.5 * ((grid[:, None] - v[None, :]) / h) ** 2).sum(axis=1) / (len(v) * h * np.sqrt(2 * np.pi)), h
+
+
+def test_weighted_density_equals_kernel_sums_over_every_row():
+    rng = np.random.default_rng(8)
+    grid = np.linspace(-20.0, 1050.0, 400)
+    for values in (rng.normal(300.0, 60.0, 3000).round(), np.concatenate([np.full(700, 250.0), rng.uniform(0, 1000, 301)])):
+        got, h = curves.weighted_density(*np.unique(values, return_counts=True), grid)
+        want, exact = _curve(values, grid)
+        assert h == pytest.approx(exact, rel=0.01) and np.abs(got - want).max() < 0.01 * want.max()
+    assert curves.weighted_density(np.array([5.0]), np.array([3]), grid) is None
+    assert curves.weighted_density(np.zeros(0), np.zeros(0), grid) is None
+
+
+def test_replicated_curves_are_spread_like_those_of_replicated_rows(spark):
+    _, re, feats, x, y, npa = _fits(spark, n=1500, groups=5)
+    post, n, limits = draws.posterior(re), 200, (0.0, float(np.exp(np.quantile(y, 0.9))))
+    grid = np.linspace(*limits, 60)
+    rows = curves.replicated_densities(feats.repartition(3), post, n, np.exp, limits, grid).toPandas()
+    got = rows.pivot(index="draw", columns="point_index", values="density").to_numpy()
+    sig, beta, u = _local_draws(post, n)
+    mean = x @ np.nan_to_num(beta).T + u[:, np.searchsorted(post.group_ids, npa)].T
+    rng, want, sizes = np.random.default_rng(0), [], []
+    for d in range(n):
+        prices = np.exp(mean[:, d] + sig[d] * rng.standard_normal(len(y)))
+        prices = prices[(prices >= limits[0]) & (prices <= limits[1])]
+        want.append(_curve(prices, grid)[0])
+        sizes.append(len(prices))
+    want = np.array(want)
+    assert got.shape == want.shape
+    error = want.std(axis=0) * np.sqrt(2 / n)
+    assert (np.abs(got.mean(axis=0) - want.mean(axis=0)) < 4.5 * error + 1e-3 * want.max()).all()
+    assert np.mean(got.std(axis=0)) == pytest.approx(np.mean(want.std(axis=0)), rel=0.1)
+    size = rows.groupby("draw")["rows"].first()
+    assert size.mean() == pytest.approx(np.mean(sizes), abs=5 * np.std(sizes) * np.sqrt(2 / n))
+    assert size.std() == pytest.approx(np.std(sizes), rel=0.3)
 
 
 def test_stored_replicates_are_computed_once_and_reused(spark, data_root, monkeypatch, tmp_path):

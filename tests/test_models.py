@@ -168,42 +168,6 @@ def test_many_responses_in_one_pass_match_one_at_a_time(spark):
         assert groups[t][2] == pytest.approx(s, rel=1e-12)
 
 
-def _silverman(v):
-    # R's bw.nrd0: the smaller of sd and IQR / 1.34, falling back to the other when one is 0.
-    q1, q3 = np.percentile(v, [25, 75])
-    spread = [s for s in (np.std(v, ddof=1), (q3 - q1) / 1.34) if s > 0]
-    return 0.9 * min(spread) * len(v) ** (-0.2)
-
-
-def test_binned_density_is_close_to_exact_kernel_sums_per_curve(spark):
-    from tractlens.operators.density import binned_density
-
-    rng = np.random.default_rng(8)
-    curves = {
-        1: rng.normal(300.0, 60.0, 3000),
-        2: rng.gamma(2.0, 90.0, 800),
-        3: np.array([5.0, 5.0, 5.0]),
-        4: np.array([40.0]),
-        # A hot value holding most of a curve, so quartiles fall on ties inside one bin.
-        5: np.concatenate([np.full(700, 250.0), rng.uniform(0.0, 1000.0, 301)]),
-    }
-    rows = [(k, float(v)) for k, vs in curves.items() for v in vs]
-    # Odd rows: missing values and values beyond the limits, which must not count.
-    rows += [(1, None), (2, None), (1, -50.0), (2, 1200.0)]
-    df = spark.createDataFrame(rows, "draw long, value double")
-    grid = np.linspace(-20.0, 1050.0, 400)
-    got = binned_density(df, "draw", "value", grid, 0.0, 1000.0, bins=2048).toPandas()
-    assert sorted(got["draw"].unique()) == [1, 2, 5]
-    for k in (1, 2, 5):
-        v = curves[k][(curves[k] >= 0) & (curves[k] <= 1000)]
-        h = _silverman(v)
-        want = np.exp(-0.5 * ((grid[:, None] - v[None, :]) / h) ** 2).sum(axis=1) / (len(v) * h * np.sqrt(2 * np.pi))
-        c = got[got["draw"] == k].sort_values("point_index")
-        assert c["bandwidth"].iloc[0] == pytest.approx(h, rel=1e-12)
-        assert int(c["rows"].iloc[0]) == len(v)
-        assert np.abs(c["density"].to_numpy() - want).max() < 2e-3 * want.max()
-
-
 def test_grid_models_label_every_fitted_model(spark, data_root):
     import os
 

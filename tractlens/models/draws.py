@@ -436,66 +436,3 @@ def scenario_draws(
 
     out = draws.select("draw", "sigma", "beta").mapInPandas(score, f"draw bigint, {types}, value double")
     return out.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
-
-
-def replicate_values(
-    rows: DataFrame,
-    post: Posterior,
-    n_draws: int,
-    to_scale=None,
-    limits: tuple[float, float] | None = None,
-    seed: int = DEFAULT_SEED,
-    row_id: str = "deed_id",
-    group: str = "npa_id",
-) -> DataFrame:
-    """(draw, value): the replicated Gaussian outcome of every fitted row under each of ``n_draws`` draws.
-
-    A replicate is x'b plus the row's group intercept plus noise with the
-    draw's sigma, mapped by ``to_scale`` (e.g. back to dollars). The noise of
-    a row comes from the same generator as in :func:`replicate_group_means`,
-    seeded by (seed, row id), so these replicates are the first ``n_draws``
-    of the ones behind the group-mean checks, whatever the partitioning.
-    Values outside ``limits`` (inclusive) are dropped inside the task. The
-    output is a deterministic function of ``rows``, so a job may read it
-    several times and Spark recomputes the same values each time.
-    """
-    shared = rows.sparkSession.sparkContext.broadcast(post)
-    lab = rows.select(F.col(row_id).cast("long").alias("_id"), *([F.col(group)] if post.mixed else []), "x")
-    block = 512
-
-    def replicate(batches):
-        p = shared.value
-        betas = np.empty((n_draws, int(p.keep.sum())))
-        sig = np.empty(n_draws)
-        us = None
-        for d in range(n_draws):
-            s, b, u = p.draw(d, seed)
-            sig[d] = s
-            betas[d] = b[p.keep]
-            if u is not None:
-                if us is None:
-                    us = np.empty((n_draws, len(u)))
-                us[d] = u
-        pos = {g: i for i, g in enumerate(p.group_ids)} if p.mixed else None
-        draw_ids = np.arange(n_draws, dtype=np.int64)
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.vstack(pdf["x"].to_numpy())[:, p.keep]
-            ids = pdf["_id"].to_numpy()
-            gi = None if pos is None else np.array([pos[g] for g in pdf[group].to_numpy()])
-            for a in range(0, len(ids), block):
-                eta = x[a : a + block] @ betas.T
-                if gi is not None:
-                    eta += us[:, gi[a : a + block]].T
-                noise = np.vstack([np.random.default_rng([seed, 1, int(i)]).standard_normal(n_draws) for i in ids[a : a + block]])
-                rep = eta + noise * sig[None, :]
-                if to_scale is not None:
-                    rep = to_scale(rep)
-                dr = np.broadcast_to(draw_ids[None, :], rep.shape)
-                keep = np.isfinite(rep)
-                if limits is not None:
-                    keep &= (rep >= limits[0]) & (rep <= limits[1])
-                yield pd.DataFrame({"draw": dr[keep], "value": rep[keep]})
-
-    return lab.mapInPandas(replicate, "draw bigint, value double")

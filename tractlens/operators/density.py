@@ -1,4 +1,4 @@
-"""Gaussian kernel densities of a column, one curve exactly or many curves binned.
+"""Gaussian kernel density of a column.
 
 The bandwidth follows Silverman's rule as R's ``bw.nrd0`` does:
 h = 0.9 * min(sd, IQR / 1.34) * n^(-1/5), falling back to the other spread
@@ -6,26 +6,19 @@ when one is 0. :func:`kernel_density` evaluates one curve exactly on an
 equally spaced grid from min - 3h to max + 3h: each partition adds its rows'
 kernel contributions to every grid point with NumPy on Arrow batches and
 emits one partial sum per grid point, so only grid-sized data is shuffled.
-:func:`binned_density` draws many curves at once (one per key) from binned
-weights, for inputs where rows x curves x grid points is too much work.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractlens.operators.quantiles import exact_quantiles
-from tractlens.session import materialize
 
 GRID_POINTS = 1024
-# Linear-binning points between the value limits for many-curve densities.
-BINS = 2048
 _CHUNK = 4096
-# Values buffered per task before their bin weights are added in one pass.
-_FLUSH_VALUES = 1 << 20
 
 
 def density_grid(values: DataFrame, column: str, points: int = GRID_POINTS) -> tuple[int, float, np.ndarray] | None:
@@ -78,180 +71,3 @@ def kernel_density(values: DataFrame, column: str, points: int = GRID_POINTS, gr
         pd.DataFrame({"point_index": np.arange(points, dtype=np.int32), "x": xs}), "point_index int, x double"
     )
     return grid_df.join(sums, "point_index").select("point_index", "x", (F.col("s") * F.lit(norm)).alias("density"))
-
-
-def binned_density(
-    values: DataFrame, key: str, value: str, grid: np.ndarray, lo: float, hi: float, bins: int = BINS
-) -> DataFrame:
-    """(key, point_index, x, density, bandwidth, rows): one Gaussian kernel density curve per ``key`` on ``grid``.
-
-    For many curves over many rows (the replicated price vectors of a
-    predictive check), exact kernel sums cost rows x curves x grid points.
-    Instead one pass over the values gives, per task and curve, linear-binning
-    weights on ``bins`` equally spaced points (as R's ``density`` does), exact
-    counts per bin interval and the moment sums; Spark adds them, so a task
-    sends at most curves x bins rows however many values it holds. The
-    bandwidth follows Silverman's rule with exact quartiles
-    (:func:`_histogram_bandwidths`), and each curve is the FFT convolution of
-    its bin weights with the kernel, interpolated linearly to ``grid``. The
-    bins span [lo, hi] and the grid; values outside [lo, hi] take no part, in
-    the weights or the bandwidths.
-    """
-    xs = np.asarray(grid, dtype=float)
-    start = min(lo, float(xs.min()))
-    stop = max(hi, float(xs.max()))
-    step = (stop - start) / (bins - 1)
-    centers = start + step * np.arange(bins)
-    shift = (lo + hi) / 2.0
-
-    def bin_partial(batches):
-        # Per task: one weight, count and moment row per curve met; values are buffered and added per flush.
-        slot: dict[int, int] = {}
-        weight = np.zeros((0, bins))
-        count = np.zeros((0, bins), dtype=np.int64)
-        moments = np.zeros((0, 2))
-        buf: list[tuple] = []
-        buffered = 0
-
-        def flush():
-            nonlocal weight, count, moments, buf, buffered
-            if not buffered:
-                return
-            grow = len(slot) - weight.shape[0]
-            if grow > 0:
-                weight = np.vstack([weight, np.zeros((grow, bins))])
-                count = np.vstack([count, np.zeros((grow, bins), dtype=np.int64)])
-                moments = np.vstack([moments, np.zeros((grow, 2))])
-            rows = np.concatenate([b[0] for b in buf])
-            t = np.concatenate([b[1] for b in buf])
-            d = np.concatenate([b[2] for b in buf])
-            left = np.minimum(np.floor(t).astype(np.int64), bins - 2)
-            frac = t - left
-            cell = np.minimum(np.floor(t).astype(np.int64), bins - 1)
-            size = len(slot) * bins
-            weight += (
-                np.bincount(rows * bins + left, weights=1.0 - frac, minlength=size)
-                + np.bincount(rows * bins + left + 1, weights=frac, minlength=size)
-            ).reshape(len(slot), bins)
-            count += np.bincount(rows * bins + cell, minlength=size).reshape(len(slot), bins)
-            moments[:, 0] += np.bincount(rows, weights=d, minlength=len(slot))
-            moments[:, 1] += np.bincount(rows, weights=d * d, minlength=len(slot))
-            buf, buffered = [], 0
-
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            keys_here, inverse = np.unique(pdf["k"].to_numpy(), return_inverse=True)
-            rows_here = np.array([slot.setdefault(int(kv), len(slot)) for kv in keys_here], dtype=np.int64)
-            v = pdf["v"].to_numpy(dtype=float)
-            buf.append((rows_here[inverse], (v - start) / step, v - shift))
-            buffered += len(v)
-            if buffered >= _FLUSH_VALUES:
-                flush()
-        flush()
-        for key_value, row in slot.items():
-            nz = np.flatnonzero(count[row] | (weight[row] != 0))
-            yield pd.DataFrame(
-                {
-                    "k": key_value,
-                    "bin": np.concatenate([[-1], nz]).astype(np.int32),
-                    "w": np.concatenate([[0.0], weight[row, nz]]),
-                    "c": np.concatenate([[int(count[row].sum())], count[row, nz]]).astype(np.int64),
-                    "s1": np.concatenate([[moments[row, 0]], np.zeros(len(nz))]),
-                    "s2": np.concatenate([[moments[row, 1]], np.zeros(len(nz))]),
-                }
-            )
-
-    kept = values.select(F.col(key).alias("k"), F.col(value).cast("double").alias("v")).where(F.col("v").between(lo, hi))
-    hist = materialize(
-        kept.mapInPandas(bin_partial, "k bigint, bin int, w double, c bigint, s1 double, s2 double")
-        .groupBy("k", "bin")
-        .agg(*[F.sum(c).alias(c) for c in ("w", "c", "s1", "s2")])
-    )
-    bw = _histogram_bandwidths(kept, hist, start, step, bins).where(F.col("bandwidth").isNotNull())
-    points = len(xs)
-    size = 1 << int(np.ceil(np.log2(3 * bins)))
-    offsets = step * np.arange(-(bins - 1), bins)
-
-    def evaluate(pdf: pd.DataFrame) -> pd.DataFrame:
-        h = float(pdf["bandwidth"].iloc[0])
-        n = int(pdf["rows"].iloc[0])
-        w = np.zeros(bins)
-        w[pdf["bin"].to_numpy()] = pdf["w"].to_numpy(dtype=float)
-        kernel = np.exp(-0.5 * (offsets / h) ** 2)
-        full = np.fft.irfft(np.fft.rfft(w, size) * np.fft.rfft(kernel, size), size)
-        on_bins = full[bins - 1 : 2 * bins - 1] / (n * h * np.sqrt(2 * np.pi))
-        dens = np.maximum(np.interp(xs, centers, on_bins), 0.0)
-        return pd.DataFrame(
-            {"k": int(pdf["k"].iloc[0]), "point_index": np.arange(points, dtype=np.int32), "x": xs, "density": dens, "bandwidth": h, "rows": n}
-        )
-
-    curves = (
-        hist.where(F.col("bin") >= 0)
-        .select("k", "bin", "w")
-        .join(bw, "k")
-        .groupBy("k")
-        .applyInPandas(evaluate, "k bigint, point_index int, x double, density double, bandwidth double, rows bigint")
-    )
-    return curves.withColumnRenamed("k", key)
-
-
-def _histogram_bandwidths(kept: DataFrame, hist: DataFrame, start: float, step: float, bins: int) -> DataFrame:
-    """(k, rows, bandwidth): Silverman's rule per curve, quartiles exact, from the histogram of :func:`binned_density`.
-
-    The exact bin counts place each needed order statistic (positions
-    floor and ceil of (n - 1) p, as R's type 7) in one bin and give its rank
-    inside the bin; only the values of those bins are read again and ranked,
-    a bin width apart at most, instead of every value. sd comes from the
-    moment sums (centered on the middle of the limits).
-    """
-    moments = hist.where(F.col("bin") == -1).select(
-        "k",
-        F.col("c").alias("rows"),
-        F.when(
-            F.col("c") >= 2,
-            F.sqrt(F.greatest(F.lit(0.0), (F.col("s2") - F.col("s1") * F.col("s1") / F.col("c")) / (F.col("c") - 1))),
-        ).alias("sd"),
-    )
-    w = Window.partitionBy("k").orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = (
-        hist.where((F.col("bin") >= 0) & (F.col("c") > 0))
-        .select("k", "bin", "c")
-        .withColumn("_end", F.sum("c").over(w))
-        .withColumn("_start", F.col("_end") - F.col("c"))
-    )
-    need = F.array(
-        *[
-            F.struct(F.lit(i).alias("pidx"), F.lit(j).alias("which"), rank.alias("r"))
-            for i, p in enumerate((0.25, 0.75))
-            for j, rank in enumerate(
-                (F.floor((F.col("rows") - 1) * F.lit(p)), F.ceil((F.col("rows") - 1) * F.lit(p)))
-            )
-        ]
-    )
-    targets = (
-        cum.join(moments.where(F.col("rows") >= 2).select("k", "rows"), "k")
-        .select("k", "bin", "_start", "_end", F.explode(need).alias("_n"))
-        .select("k", "bin", "_start", "_end", "_n.*")
-        .where((F.col("_start") <= F.col("r")) & (F.col("r") < F.col("_end")))
-        .select("k", "bin", "pidx", "which", (F.col("r") - F.col("_start")).alias("j"))
-    )
-    cell = F.least(F.floor((F.col("v") - F.lit(start)) / F.lit(step)), F.lit(bins - 1)).cast("int")
-    candidates = kept.select("k", "v", cell.alias("bin")).join(targets, ["k", "bin"])
-    order = Window.partitionBy("k", "pidx", "which").orderBy("v")
-    picked = candidates.withColumn("_rn", F.row_number().over(order) - 1).where(F.col("_rn") == F.col("j"))
-    per_q = picked.groupBy("k", "pidx").agg(
-        F.max(F.when(F.col("which") == 0, F.col("v"))).alias("v0"), F.max(F.when(F.col("which") == 1, F.col("v"))).alias("v1")
-    )
-    pos = (F.col("rows") - 1) * F.when(F.col("pidx") == 0, F.lit(0.25)).otherwise(F.lit(0.75))
-    q = per_q.join(moments.select("k", "rows"), "k").select(
-        "k", "pidx", (F.col("v0") + (pos - F.floor(pos)) * (F.col("v1") - F.col("v0"))).alias("q")
-    )
-    quart = q.groupBy("k").agg(
-        F.max(F.when(F.col("pidx") == 0, F.col("q"))).alias("q1"), F.max(F.when(F.col("pidx") == 1, F.col("q"))).alias("q3")
-    )
-    spread = F.least(
-        F.when(F.col("sd") > 0, F.col("sd")), F.when(F.col("q3") > F.col("q1"), (F.col("q3") - F.col("q1")) / 1.34)
-    )
-    h = F.when(F.col("rows") >= 2, F.lit(0.9) * spread * F.pow(F.col("rows").cast("double"), F.lit(-0.2)))
-    return moments.join(quart, "k", "left").select("k", "rows", h.alias("bandwidth"))

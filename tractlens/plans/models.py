@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tractlens.functions import targets
 from tractlens.models import contrasts, design, draws, linear, logistic
+from tractlens.models.curves import replicated_densities
 from tractlens.operators import describe, shares, summaries
-from tractlens.operators.density import binned_density, density_grid, kernel_density
+from tractlens.operators.density import density_grid, kernel_density
 from tractlens.plans import inputs
 from tractlens.plans.sqlparts import ANALYSIS_CHAIN, CHAINS_CTE
 from tractlens.schemas import HOUSE_LABELS, HOUSE_NUMERIC
@@ -807,8 +808,7 @@ def predictive_price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     ``DENSITY_DRAWS`` replicated price vectors (group intercepts and noise,
     back in dollars, the same limits) gets its own curve with its own
     bandwidth, evaluated on the observed curve's grid so the curves overlay
-    point by point. Replicated curves use linear binning (see
-    :func:`binned_density`). ``draw`` is null on the observed curve.
+    point by point. ``draw`` is null on the observed curve.
     """
     out = None
     # Rows complete for the dollar-scale model; each response keeps the rows where it is defined.
@@ -829,11 +829,9 @@ def predictive_price_density(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(None).cast("bigint").alias("draw"), "point_index", "x", "density",
             F.lit(h).alias("bandwidth"), F.lit(n).cast("bigint").alias("rows"),
         )
-        reps = draws.replicate_values(
-            design.with_features(frame, des), draws.posterior(fit), DENSITY_DRAWS,
-            targets.inverse_array(target), PRICE_LIMITS, group=spec.group,
+        curves = replicated_densities(
+            feats, draws.posterior(fit), DENSITY_DRAWS, targets.inverse_array(target), PRICE_LIMITS, xs, group=spec.group
         )
-        curves = binned_density(reps, "draw", "value", xs, *PRICE_LIMITS)
         both = observed.unionByName(curves.select("draw", "point_index", "x", "density", "bandwidth", "rows"))
         both = both.select(F.lit(target).alias("model"), "*")
         out = both if out is None else out.unionByName(both)
