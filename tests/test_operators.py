@@ -199,6 +199,9 @@ def test_outline_of_two_adjacent_squares(spark):
     assert regions.region_outline(df).count() == 6
     check = {r["npa2020_no"]: r for r in regions.region_check(df).collect()}
     assert check[1]["closed"] and check[2]["closed"] and check[2]["vertex_count"] == 6 and check[1]["max_x"] == 1.0
+    opened = df.unionByName(spark.createDataFrame([(7, "c", 1.0, [sq1[0][:-1]])], schemas.REGIONS))
+    with pytest.raises(Exception, match="region 7 has a ring that is not closed"):
+        regions.region_outline(opened).count()
 
 
 def test_boxplot_drops_out_of_range_prices(spark):

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractlens.operators.parties import group_indicator_columns
@@ -236,14 +236,23 @@ def ring_edges(regions: DataFrame) -> DataFrame:
     ).where(~((F.col("x1") == F.col("x2")) & (F.col("y1") == F.col("y2"))))
 
 
+def _closed(ring: Column) -> Column:
+    first, last = ring[0], F.element_at(ring, -1)
+    return (F.size(ring) >= 4) & (first["x"] == last["x"]) & (first["y"] == last["y"])
+
+
 def region_outline(regions: DataFrame) -> DataFrame:
     """Edges that occur exactly once over all rings: the outer boundary of the union of polygons.
 
     Valid when polygons do not overlap and neighbors share vertices, so a shared
-    edge appears once in each polygon and cancels.
+    edge appears once in each polygon and cancels. An open ring would leave a
+    gap, so it raises an error that names its region.
     """
+    name = F.coalesce(F.col("npa2020_no").cast("string"), F.lit("without a number"))
+    error = F.raise_error(F.concat(F.lit("region "), name, F.lit(" has a ring that is not closed")))
+    is_open = F.exists("rings", lambda ring: ~F.coalesce(_closed(ring), F.lit(False)))
     return (
-        ring_edges(regions)
+        ring_edges(regions.withColumn("rings", F.when(is_open, error).otherwise(F.col("rings"))))
         .groupBy("x1", "y1", "x2", "y2")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") == 1)
@@ -254,10 +263,7 @@ def region_outline(regions: DataFrame) -> DataFrame:
 def region_check(regions: DataFrame) -> DataFrame:
     """Per region: ring and vertex counts, closure of every ring and the bounding box."""
     points = F.flatten("rings")
-    closed = F.forall(
-        "rings",
-        lambda r: (F.size(r) >= 4) & (r[0]["x"] == F.element_at(r, -1)["x"]) & (r[0]["y"] == F.element_at(r, -1)["y"]),
-    )
+    closed = F.forall("rings", _closed)
     return regions.select(
         "npa2020_no",
         F.size("rings").cast("int").alias("ring_count"),

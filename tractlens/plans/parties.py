@@ -275,3 +275,16 @@ SELECT column_name, label,
        CAST(coalesce(declared, 7 + row_number() OVER (PARTITION BY column_name, declared IS NULL
                                                      ORDER BY CAST(label AS BLOB))) AS INTEGER) AS rank
 FROM r"""
+
+
+# Written tables -------------------------------------------------------------
+
+
+def write_analysis_table(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the prepared sales table partitioned by sale_year."""
+    analysis_table(spark, data_dir).write.mode("overwrite").partitionBy("sale_year").parquet(out_path)
+
+
+def write_resale_chains(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the resale table."""
+    resale_chains(spark, data_dir).write.mode("overwrite").parquet(out_path)
