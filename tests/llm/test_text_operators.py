@@ -100,6 +100,9 @@ def test_broken_archives_are_noticed():
     data = gzip.decompress(whole)
     assert [r[-1] for r in warc.read_records(gzip.compress(data.replace(b"xxx", b"xyx", 1)))] == [False]
     assert base64.b32encode(hashlib.sha1(b"x" * 3000).digest()) in data
+    head = data[: data.index(b"Content-Length: ") + len(b"Content-Length: ")]
+    for cut in (head, head + b"3", head + b"x\r\n\r\n"):
+        assert [r[-1] for r in warc.read_records(gzip.compress(cut))] == [False]
 
 
 def test_main_text_drops_furniture_and_keeps_every_article_block():

@@ -90,7 +90,8 @@ def read_records(archive: bytes) -> Iterator[tuple]:
             continue
         head, _, rest = data.partition(b"\r\n\r\n")
         fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
-        length = int(fields.get("Content-Length", "0"))
+        stated = fields.get("Content-Length", "")  # empty if the header was cut there
+        length = int(stated) if stated.isdecimal() else 0
         block = rest[:length]
         http, _, payload = block.partition(b"\r\n\r\n")
         revisit = fields.get("WARC-Type") == "revisit"
