@@ -260,3 +260,16 @@ def test_items_with_longer_names_and_added_words_are_found(spark):
     got = {(r["doc_id"], r["item_id"]) for r in decontamination.leaked_items(spark.createDataFrame(list(enumerate(texts)), DOCS), bench).collect()}
     assert got == {(0, 1), (1, 1), (2, 1)}
     assert decontamination.template("If Anna Lee met Tom. Lee left")[1] == ["anna lee", "tom", "lee"]
+
+
+def test_neighbour_search_compares_few_pivot_orders(monkeypatch):
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    held, asking, pivots = unit(rng.normal(size=(3000, 16))), unit(rng.normal(size=(20, 16))), unit(rng.normal(size=(64, 16)))
+    order = lambda x: np.argsort(-(x @ pivots.T), axis=1)[:, :32].astype(np.uint8)
+    compared, footrule = [], neighbors.footrule
+    monkeypatch.setattr(neighbors, "footrule", lambda query, others, *rest: compared.append(len(others)) or footrule(query, others, *rest))
+    sides = [(np.arange(len(x)) + start, x, order(x)) for x, start in ((asking, 5000), (held, 0))]
+    got = neighbors.best_of_block(*sides, 64, 5, 1.0)
+    assert got["vec_id"].tolist() == np.argsort(-(asking @ held.T), axis=1)[:, :5].ravel().tolist()
+    assert sum(compared) <= 20 * 25  # not all 60,000 pairs

@@ -2,9 +2,9 @@
 
 A bounded set of vectors serves as pivots. Every vector is represented by the
 order of its nearest pivots and is posted in the inverted files of the first
-few. A query visits the files of its own nearest pivots, drops the vectors
-whose pivot order is too far from its own by the footrule distance, and ranks
-the rest by exact cosine. Queries that find too few neighbours this way search
+few. A query visits the files of its own nearest pivots and ranks what they hold
+by exact cosine, leaving out vectors whose pivot order is too far from its own by
+the footrule distance. The share of the files that it visits falls as the table grows. Queries that find too few neighbours this way search
 every file without the footrule filter, which is exact.
 """
 
@@ -24,7 +24,7 @@ from tractlens.session import materialize
 
 @dataclass(frozen=True)
 class Settings:
-    """``order``: share of the pivots in a representation, which has ``least_order`` of them at least. ``postings``: files that hold a vector. ``visits``: share of the files a query reads.
+    """``order``: share of the pivots in a representation, which has ``least_order`` of them at least. ``postings``: files that hold a vector. ``visits``: files a query reads, as a multiple of the square root of the pivots.
 
     ``reach`` is the footrule distance up to which vectors are ranked, as a
     share of the largest possible. It suits orders that grow with the pivots:
@@ -36,15 +36,17 @@ class Settings:
     order: float = 0.25
     least_order: int = 32
     postings: int = 4
-    visits: float = 0.25
+    visits: float = 2.5
     reach: float = 0.8
     most_pivots: int = 1024
 
 
 def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
-    """``k`` and ``v`` (doubles) of the rows whose vector has a direction: not null or zero, and every part finite."""
+    """``k`` and ``v`` (doubles, or floats if given as such) of the rows whose vector has a direction: not null or zero, and every part finite."""
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.select(F.col(key).cast("long").alias("k"), F.col(vector).cast("array<double>").alias("v"))
+    kind = vectors.select(vector).schema[0].dataType.simpleString()
+    parts = F.col(vector) if kind == "array<float>" else F.col(vector).cast("array<double>")
+    rows = vectors.select(F.col(key).cast("long").alias("k"), parts.alias("v"))
     return rows.where(F.col("k").isNotNull() & F.col("v").isNotNull() & finite & F.exists("v", lambda x: x != 0))
 
 
@@ -68,36 +70,65 @@ def packed(pivots: int) -> np.dtype:
 
 
 def posted(rows: DataFrame, pivots: np.ndarray, order: int, files: int) -> DataFrame:
-    """Each vector once for each of the ``files`` pivots nearest to it, with its ``order`` nearest pivots in turn as packed numbers."""
+    """Each vector with the ``files`` pivots nearest to it, and its ``order`` nearest pivots in turn as packed numbers."""
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), 1000):
                 part = batch.iloc[i : i + 1000]
                 near = np.argsort(-(_units(part["v"]) @ pivots.T), axis=1, kind="stable")
-                yield pd.DataFrame(
-                    {
-                        "pivot": near[:, :files].ravel(),
-                        "k": np.repeat(part["k"].to_numpy(), min(files, len(pivots))),
-                        "v": part["v"].repeat(min(files, len(pivots))).to_numpy(),
-                        "near": [x.tobytes() for x in near[:, :order].astype(packed(len(pivots))) for _ in range(min(files, len(pivots)))],
-                    }
-                )
-
-    return rows.mapInPandas(post, "pivot int, k bigint, v array<double>, near binary")
-
-
-def footrule(query: np.ndarray, others: np.ndarray, pivots: int) -> np.ndarray:
-    """Footrule distance of pivot orders, as a share of the largest; a pivot missing from an order stands behind its end."""
-    n = len(query)
-    place = np.full(pivots, n)
-    place[query] = np.arange(n)
-    at = place[others]
+                packs = [x.tobytes() for x in near[:, :order].astype(packed(len(pivots)))]
+                yield pd.DataFrame({"k": part["k"].to_numpy(), "v": part["v"].to_numpy(), "near": packs, "files": list(near[:, :files])})
+
+    return rows.mapInPandas(post, f"k bigint, v {rows.schema['v'].dataType.simpleString()}, near binary, files array<int>")
+
+
+def footrule(query: np.ndarray, others: np.ndarray, pivots: int, row: np.ndarray | int = 0) -> np.ndarray:
+    """Footrule distance of pivot orders, as a share of the largest; a pivot missing from an order stands behind its end.
+
+    ``query`` is one order or several; ``row`` says with which of them each of ``others`` is compared.
+    """
+    query = np.atleast_2d(query).astype(np.int64)
+    n = query.shape[1]
+    place = np.full((len(query), pivots), n, dtype=np.int32)
+    np.put_along_axis(place, query, np.arange(n, dtype=np.int32)[None, :], axis=1)
+    at = place[np.reshape(row, (-1, 1)), others]
     apart = np.abs(at - np.arange(n)).sum(axis=1) + n * (n + 1) // 2 - (n - at).sum(axis=1)
     return apart / (n * (n + 1))
 
 
 BEST = "query_id bigint, vec_id bigint, score double"
+#: Pairs of a query and a vector that are scored at a time, pairs whose orders are compared at a time, and how far a
+#: score from a matrix product may be from the exact one.
+PAIRS, COMPARED, SLACK = 4_000_000, 20_000, 1e-11
+
+
+def best_of_block(
+    asking: tuple[np.ndarray, np.ndarray, np.ndarray], held: tuple[np.ndarray, np.ndarray, np.ndarray], pivots: int, neighbours: int, reach: float
+) -> pd.DataFrame:
+    """The best ``neighbours`` of each query among the held vectors, with their cosines.
+
+    Both sides are keys, unit vectors and pivot orders. One matrix product scores
+    all pairs; of those that may be among a query's best, pairs whose orders are not within ``reach`` are left out.
+    """
+    keys, units, orders = held
+    several = min(4 * neighbours + 1, len(keys))
+    size = max(1, PAIRS // len(keys))
+    found = [pd.DataFrame({"query_id": keys[:0], "vec_id": keys[:0], "score": units[:0, 0]})]
+    for i in range(0, len(asking[0]), size):
+        names, queries, nears = (side[i : i + size] for side in asking)
+        scores = queries @ units.T
+        least = np.partition(scores, len(keys) - several, axis=1)[:, len(keys) - several] - SLACK
+        q, v = np.nonzero(scores >= least[:, None])
+        for j in range(0, len(q), COMPARED):
+            a, b = q[j : j + COMPARED], v[j : j + COMPARED]
+            close = (keys[b] != names[a]) & (footrule(nears[a[0] : a[-1] + 1], orders[b], pivots, a - a[0]) <= reach)
+            a, b = a[close], b[close]
+            # Row sums add in the same order everywhere, so equal vectors get equal scores in every block.
+            found.append(pd.DataFrame({"query_id": names[a], "vec_id": keys[b], "score": (units[b] * queries[a]).sum(axis=1)}))
+    pairs = pd.concat(found, ignore_index=True)
+    pairs = pairs.iloc[np.lexsort((pairs["vec_id"], -pairs["score"].round(12), pairs["query_id"]))]
+    return pairs[pairs.groupby("query_id").cumcount() < neighbours]
 
 
 def search(
@@ -108,22 +139,18 @@ def search(
     ``blocks`` says into how many blocks each pivot's file is dealt. A query
     goes to all blocks of a file, a posting to one, so a long file is read by many tasks.
     """
-    dealt = index.join(F.broadcast(blocks), "pivot").withColumn("block", F.pmod(F.xxhash64("k"), "blocks"))
-    asked = queries.join(F.broadcast(blocks), "pivot").withColumn(
+    by_file = lambda rows: rows.withColumn("pivot", F.explode("files")).join(F.broadcast(blocks), "pivot")
+    dealt = by_file(index).withColumn("block", F.pmod(F.xxhash64("k"), "blocks"))
+    asked = by_file(queries).withColumn(
         "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     )
 
     def nearest(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(asking) and len(held):
-            keys, units, orders = held["k"].to_numpy(), _units(held["v"]), np.frombuffer(b"".join(held["near"]), packed(pivots)).reshape(len(held), -1)
-            for k, unit, near in zip(asking["k"], _units(asking["v"]), asking["near"]):
-                close = np.flatnonzero((footrule(np.frombuffer(near, packed(pivots)), orders, pivots) <= reach) & (keys != k))
-                # Row sums add in the same order everywhere, so equal vectors get equal scores in every block.
-                score = (units[close] * unit).sum(axis=1)
-                best = np.lexsort((keys[close], -score.round(12)))[:neighbours]
-                out += [(k, v, s) for v, s in zip(keys[close][best], score[best])]
-        return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
+        if not len(asking) or not len(held):
+            return pd.DataFrame(columns=["query_id", "vec_id", "score"])
+        orders = lambda rows: np.frombuffer(b"".join(rows["near"]), packed(pivots)).reshape(len(rows), -1)
+        both = ((rows["k"].to_numpy(), _units(rows["v"]), orders(rows)) for rows in (asking, held))
+        return best_of_block(*both, pivots, neighbours, reach)
 
     sides = [
         rows.select(F.col("pivot").alias("file"), F.col("block").alias("part"), "k", "v", "near").groupBy("file", "part")
@@ -151,7 +178,7 @@ def nearest_neighbours(
     order = min(max(settings.least_order, math.ceil(settings.order * n)), n)
     index = materialize(posted(rows, pivots, order, settings.postings))
     size = max(256, 2 * count * settings.postings // n)  # postings in a block
-    blocks = index.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / size).alias("blocks"))  # one row per pivot
+    blocks = index.select(F.explode("files").alias("pivot")).groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / size).alias("blocks"))  # one row per pivot
     by_query = Window.partitionBy("query_id").orderBy(F.round("score", 12).desc(), "vec_id")
 
     def ranked(visits: int, reach: float, some: DataFrame) -> DataFrame:
@@ -159,7 +186,7 @@ def nearest_neighbours(
         best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         return best.withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= neighbours)
 
-    first = materialize(ranked(math.ceil(settings.visits * n), settings.reach, asking))
+    first = materialize(ranked(min(n, math.ceil(settings.visits * math.sqrt(n))), settings.reach, asking))
     full = first.groupBy("query_id").count().where(F.col("count") >= min(neighbours, count - 1))
     short = asking.join(full, F.col("k") == F.col("query_id"), "left_anti")
     if not short.isEmpty():
