@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tractlens.operators import comparables, current, linkage, ownership, parties, quality
 from tractlens.plans import inputs
 from tractlens.plans.sqlparts import ANALYSIS_CHAIN, CURRENT_DEEDS_CTE, ENTITIES_CTE, TYPED_CTE, trim
-from tractlens.session import checkpoint_dir, complete_tables, materialize
+from tractlens.session import checkpoint_dir, complete_tables, in_columns, materialize
 from tractlens.sources import tables
 
 
@@ -83,13 +83,13 @@ def refresh(spark: SparkSession, data_dir: str, root: str) -> dict[str, str]:
     place = lambda name: f"{root}/{folder}/{name}"
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(place(name))
+        rows.write.option("compression", "zstd").parquet(place(name))
         return spark.read.parquet(place(name))
 
     deeds, parcels = tables.read_deeds(spark, data_dir), tables.read_parcels(spark, data_dir)
     accepted, bad = quality.split_quarantine(deeds, parcels)
     quarantined = stored("quarantined", bad)
-    now = materialize(current.deed_current(accepted))
+    now = in_columns(current.deed_current(accepted))
     sales = stored("sales", parties.analysis_table(linkage.transfer_table(now, parcels, tables.read_assessments(spark, data_dir))))
     cohorts = {
         "sold_by_person": stored("sold_by_person", parties.cohort_sold_by_person(sales)),
