@@ -84,14 +84,20 @@ def _newton_sums(rows: DataFrame, group: str, posterior: Posterior, states: list
     def partial(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = np.zeros((len(states), 1 + p + p * p + g * (p + 2)))
         for z, y, at in _scored(batches, posterior, group, 20 * BLOCK):
+            order = np.argsort(at, kind="stable")  # rows of a group stand together, so its sums are those of a slice
+            z, y, at = z[order], y[order], at[order]
+            present, first = np.unique(at, return_index=True)
             for total, (b, u) in zip(totals, states):
                 eta = z @ b + u[at]
                 chance = 1 / (1 + np.exp(-eta))
                 w = chance * (1 - chance)
                 total[0] += y @ eta - np.logaddexp(0, eta).sum()
                 total[1 : 1 + p] += (y - chance) @ z
-                total[1 + p : 1 + p + p * p] += ((z * w[:, None]).T @ z).ravel()
-                np.add.at(total[1 + p + p * p :].reshape(g, p + 2), at, np.column_stack([z * w[:, None], w, y - chance]))
+                weighted = z * w[:, None]
+                total[1 + p : 1 + p + p * p] += (weighted.T @ z).ravel()
+                by_group = total[1 + p + p * p :].reshape(g, p + 2)
+                by_group[present, :p] += np.add.reduceat(weighted, first)
+                by_group[present, p:] += np.add.reduceat(np.column_stack([w, y - chance]), first)
         yield pd.DataFrame({"key": range(len(states)), "sums": list(totals)})
 
     found = sum_arrays(rows.select("x", "y", group).mapInPandas(partial, "key bigint, sums array<double>"))
