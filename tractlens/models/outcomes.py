@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractlens.models import blocks
 from tractlens.models.sums import sum_arrays
 
 #: Standard deviation of the prior of every coefficient.
@@ -77,65 +78,18 @@ def _scored(batches: Iterable[pd.DataFrame], posterior: Posterior, group: str, s
             yield posterior.standardized(np.stack(part["x"].to_numpy())), part["y"].to_numpy(float), np.searchsorted(posterior.groups, part[group].to_numpy())
 
 
-def _newton_sums(rows: DataFrame, group: str, posterior: Posterior, states: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple]:
-    """Log-likelihood, gradient and curvature at each state, from one pass over the rows."""
-    p, g = len(posterior.mean), len(posterior.groups)
-
-    def partial(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((len(states), 1 + p + p * p + g * (p + 2)))
-        for z, y, at in _scored(batches, posterior, group, 20 * BLOCK):
-            order = np.argsort(at, kind="stable")  # rows of a group stand together, so its sums are those of a slice
-            z, y, at = z[order], y[order], at[order]
-            present, first = np.unique(at, return_index=True)
-            for total, (b, u) in zip(totals, states):
-                eta = z @ b + u[at]
-                chance = 1 / (1 + np.exp(-eta))
-                w = chance * (1 - chance)
-                total[0] += y @ eta - np.logaddexp(0, eta).sum()
-                total[1 : 1 + p] += (y - chance) @ z
-                weighted = z * w[:, None]
-                total[1 + p : 1 + p + p * p] += (weighted.T @ z).ravel()
-                by_group = total[1 + p + p * p :].reshape(g, p + 2)
-                by_group[present, :p] += np.add.reduceat(weighted, first)
-                by_group[present, p:] += np.add.reduceat(np.column_stack([w, y - chance]), first)
-        yield pd.DataFrame({"key": range(len(states)), "sums": list(totals)})
-
-    found = sum_arrays(rows.select("x", "y", group).mapInPandas(partial, "key bigint, sums array<double>"))
-    out = []
-    for k in range(len(states)):
-        s = found[k]
-        by_group = s[1 + p + p * p :].reshape(g, p + 2)
-        out.append((s[0], s[1 : 1 + p], s[1 + p : 1 + p + p * p].reshape(p, p), by_group[:, :p], by_group[:, p], by_group[:, p + 1]))
-    return out
-
-
-def _modes(rows: DataFrame, group: str, posterior: Posterior, starts: list[tuple[np.ndarray, np.ndarray]], taus: np.ndarray) -> list[Mode]:
-    """The mode for each tau, all of them a Newton step further with every pass."""
-    states = list(starts)
-    for _ in range(STEPS):
-        modes, largest = [], 0.0
-        for k, (sums, tau) in enumerate(zip(_newton_sums(rows, group, posterior, states), taus)):
-            loglik, gradient, hessian, cross, weight, residual = sums
-            b, u = states[k]
-            curvature = weight + tau**-2
-            pull = residual - u / tau**2
-            schur = hessian + np.eye(len(b)) / PRIOR**2 - (cross / curvature[:, None]).T @ cross
-            cov = np.linalg.inv(schur)
-            db = cov @ (gradient - b / PRIOR**2 - cross.T @ (pull / curvature))
-            du = (pull - cross @ db) / curvature
-            density = loglik - b @ b / (2 * PRIOR**2) - u @ u / (2 * tau**2) - np.log1p(tau**2 * weight).sum() / 2
-            density += -np.linalg.slogdet(schur)[1] / 2 - tau + np.log(tau)
-            modes.append(Mode(tau, b, u, (cov + cov.T) / 2, cross, curvature, density))
-            step = max(np.abs(db).max(), np.abs(du).max())
-            states[k] = (b + db * min(1, 2 / step), u + du * min(1, 2 / step)) if step > 0 else (b, u)
-            largest = max(largest, step)
-        if largest < TOLERANCE:
-            break
-    return modes
+def _weighed(mode: blocks.Mode) -> Mode:
+    """The posterior around a mode, given the curvature there."""
+    b, u, tau, weight = mode.b, mode.u, mode.tau, mode.sums.weight
+    schur = mode.schur(np.arange(len(b)), PRIOR**-2)
+    cov = np.linalg.inv(schur)
+    density = mode.penalized(PRIOR**-2) - np.log1p(tau**2 * weight).sum() / 2
+    density += -np.linalg.slogdet(schur)[1] / 2 - tau + np.log(tau)
+    return Mode(tau, b, u, (cov + cov.T) / 2, mode.sums.cross, weight + tau**-2, density)
 
 
 def fit(rows: DataFrame, group: str) -> Posterior:
-    """The posterior given rows with ``x`` (the first term is the intercept), ``y`` (0 or 1) and ``group``. ``rows`` are read often."""
+    """The posterior given rows with ``x`` (the first term is the intercept), ``y`` (0 or 1) and ``group``. ``rows`` are read three times."""
     p = len(rows.first()["x"])
     x = F.col("x")
     n, *stats = rows.agg(F.count(F.lit(1)), *(F.avg(x[i]) for i in range(p)), *(F.stddev_samp(x[i]) for i in range(p))).first()
@@ -144,15 +98,27 @@ def fit(rows: DataFrame, group: str) -> Posterior:
     groups = np.array(sorted(r[0] for r in rows.select(group).distinct().collect()))
     posterior = Posterior(mean, sd, groups, [], n)
     wide = np.linspace(*RANGE, POINTS)
-    found = _modes(rows, group, posterior, [(np.zeros(p), np.zeros(len(groups)))] * POINTS, np.exp(wide))
+    scale = np.divide(1.0, sd, out=np.zeros(p), where=sd > 0)
+    shift = mean.copy()
+    shift[0], scale[0] = 0.0, 1.0
+    packed = blocks.in_blocks(rows, group, groups, shift, scale)
+
+    def solve(starts: list[blocks.Mode], taus: np.ndarray) -> list[blocks.Mode]:
+        return blocks.find_modes(packed, starts, taus.tolist(), np.arange(p), PRIOR**-2, TOLERANCE, STEPS)[0]
+
+    first = packed.sums([(np.zeros(p), np.zeros(len(groups)))], [True])[0]
+    start = solve([blocks.Mode(0.0, np.zeros(p), np.zeros(len(groups)), first, first)], np.exp(wide[POINTS // 2 :][:1]))
+    solved = blocks.with_curvature(packed, solve(start * POINTS, np.exp(wide)))
+    found = [_weighed(m) for m in solved]
     fine = np.linspace(*RANGE, 2001)
     density = np.interp(fine, wide, [m.density for m in found])
     best = int(np.argmax([m.density for m in found]))
     for _ in range(3):  # narrow the range until the density between its points is smooth
         likely = fine[density > density.max() - NEGLIGIBLE]
         points = np.linspace(likely[0], likely[-1], POINTS)
-        starts = [min(found, key=lambda m: abs(np.log(m.tau) - at)) for at in points]
-        found = _modes(rows, group, posterior, [(m.b, m.u) for m in starts], np.exp(points))
+        starts = [min(solved, key=lambda m: abs(np.log(m.tau) - at)) for at in points]
+        solved = blocks.with_curvature(packed, solve(starts, np.exp(points)))
+        found = [_weighed(m) for m in solved]
         values = np.array([m.density for m in found])
         if (values > values.max() - NEGLIGIBLE).sum() > POINTS // 2:
             break
