@@ -162,7 +162,11 @@ class Mode:
 def inverted(a: np.ndarray) -> np.ndarray:
     """Inverse of a positive matrix whose columns differ widely in size."""
     d = np.sqrt(np.clip(np.diag(a), 1e-300, None))
-    return np.linalg.inv(a / d[:, None] / d) / d[:, None] / d
+    scaled = a / d[:, None] / d
+    try:
+        return np.linalg.inv(scaled) / d[:, None] / d
+    except np.linalg.LinAlgError:  # a term separates the outcomes, so the likelihood is flat along it
+        return np.linalg.inv(scaled + 1e-9 * np.eye(len(d))) / d[:, None] / d
 
 
 def find_modes(
