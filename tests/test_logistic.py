@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tractlens.models import design, draws, logistic
+from tractlens.models import blocks, design, draws, logistic
 
 RACES = ["Black/African American", "White", "Other"]
 SCHEMA = "deed_id long, y double, npa_id int, race_desc_seller string, ib_intermediary int, finished_area double"
@@ -102,3 +102,26 @@ def test_logistic_draws_center_on_the_fit(spark):
     assert got.mean(axis=0) == pytest.approx(fit.estimate, abs=5 * se.max() / np.sqrt(6000))
     assert got.std(axis=0, ddof=1) == pytest.approx(se, rel=0.05)
     assert us.mean(axis=0) == pytest.approx(fit.group_effect, abs=0.05)
+
+
+def test_curvature_is_summed_for_few_of_the_states(spark, monkeypatch):
+    des, feats, *_ = _frame(spark, n=1500)
+    counts, sums = [], blocks.Blocks.sums
+
+    def counted(self, states, curved):
+        counts.append((len(states), sum(curved)))
+        return sums(self, states, curved)
+
+    monkeypatch.setattr(blocks.Blocks, "sums", counted)
+    assert logistic.fit_logistic_mixed(feats, des).converged
+    states, curved = map(sum, zip(*counts))
+    assert curved < states / 3, counts
+
+
+def test_a_term_that_separates_the_outcomes_ends_the_search_unsettled(spark):
+    rows = [(i, float(i % 4 == 1), i % 5, RACES[i % 3], i % 2, float(i % 7)) for i in range(600)]  # none sold where ib_intermediary is 0
+    frame = spark.createDataFrame(rows, SCHEMA)
+    des = design.build_design(frame, _Spec())
+    fit = logistic.fit_logistic_mixed(design.with_features(frame, des), des, random_intercept=False)
+    assert not fit.converged and fit.steps < logistic.MAX_STEPS
+    assert fit.estimate[des.terms.index("ib_intermediary=1")] > 10

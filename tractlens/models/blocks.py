@@ -21,6 +21,8 @@ from tractlens.session import materialize
 
 #: The curvature is kept while each step is at most this share of the one before.
 SHRINKING = 0.2
+#: A term that separates the outcomes moves on for ever while the likelihood hardly rises: steps above the first number that gain less than this share.
+RUNAWAY, FLAT = 0.1, 1e-10
 
 
 @dataclass
@@ -133,6 +135,7 @@ class Mode:
     sums: Sums
     curve: Sums  # the latest sums with a curvature
     converged: bool = False
+    flat: bool = False  # given up, because some coefficient has no finite best value
     share: float = field(default=1.0, repr=False)  # of a step that is taken
     moved: float = field(default=0.0, repr=False)  # size of the last step
 
@@ -187,7 +190,7 @@ def find_modes(
     while taken < passes:
         tried, curved = [], []
         for m in modes:
-            if m.converged:
+            if m.converged or m.flat:
                 continue
             db, du = m.step(keep, ridge)
             size = max(np.abs(db).max(initial=0.0), np.abs(du).max(initial=0.0))
@@ -207,6 +210,7 @@ def find_modes(
             if after >= before - 1e-9 * abs(before) or m.share < 1e-4:
                 m.b, m.u, m.sums, m.share, m.moved = new.b, new.u, sums, 1.0, new.moved
                 m.curve = m.curve if sums.hessian is None else sums
+                m.flat = m.moved > RUNAWAY and after - before < FLAT * abs(before)
             else:
                 m.share /= 2
     return modes, taken

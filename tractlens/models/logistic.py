@@ -4,7 +4,7 @@ The model is logit P(y = 1) = X b + u[group], u ~ N(0, tau^2). For a given
 tau the joint mode of (b, u) is found by Newton steps. One step needs, at the
 current (b, u), the global X'WX and X'r and per group the sums A_j = sum W x,
 sum W and sum r (W = p (1 - p), r = y - p): each partition adds these up on
-Arrow batches and Spark sums the cells, so a step is one pass over the rows
+packed rows and Spark sums the arrays, so a step is one pass over the rows
 and only term- and group-sized arrays reach the driver. The group block of the
 Hessian is diagonal, so b is solved through its p x p Schur complement and
 each u_j follows from its own scalar equation.
@@ -22,13 +22,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tractlens.models.blocks import Mode, find_modes, in_blocks, inverted, with_curvature
 from tractlens.models.design import Design
 from tractlens.models.linear import estimable
-from tractlens.session import materialize
 
 MAX_STEPS = 60
 STEP_TOL = 1e-8
@@ -68,155 +66,12 @@ def group_ids(features: DataFrame, group: str) -> np.ndarray:
     return np.array(sorted(r[group] for r in found))
 
 
-def newton_sums(features: DataFrame, group: str, ids: np.ndarray, states: list[tuple[np.ndarray, np.ndarray]]) -> list[dict]:
-    """The sums a Newton step needs, for each state (coefficients over all terms with 0 for aliased, intercepts).
-
-    All states are scored in the same pass over the rows, so searching over
-    several variance values costs one pass per Newton step, not one per value.
-    """
-    p, g = len(states[0][0]), len(ids)
-    pos = {k: i for i, k in enumerate(ids.tolist())}
-    head = p * p + p + 2
-    cells = head + g * (p + 2)
-    betas = np.vstack([b for b, _ in states])
-    us = np.vstack([u for _, u in states]) if g else np.zeros((len(states), 0))
-
-    def partial(batches):
-        acc = np.zeros((len(states), cells))
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.vstack(pdf["x"].to_numpy())
-            y = pdf["y"].to_numpy(dtype=float)
-            gi = pdf[group].map(pos).to_numpy(dtype=np.int64)
-            etas = x @ betas.T + us[:, gi].T
-            # rows sorted by group, so per-group sums are contiguous segment sums
-            order = np.argsort(gi, kind="stable")
-            present, starts = np.unique(gi[order], return_index=True)
-            xs = x[order]
-            for k in range(len(states)):
-                eta = etas[:, k]
-                prob = 1.0 / (1.0 + np.exp(-eta))
-                w = prob * (1.0 - prob)
-                r = y - prob
-                out = acc[k]
-                out[: p * p] += ((x * w[:, None]).T @ x).ravel()
-                out[p * p : p * p + p] += x.T @ r
-                # log(1 + e^eta) computed without overflow
-                out[p * p + p] += float(np.sum(y * eta - np.logaddexp(0.0, eta)))
-                out[p * p + p + 1] += len(y)
-                wo, ro = w[order], r[order]
-                seg = np.add.reduceat(np.column_stack([xs * wo[:, None], wo, ro]), starts, axis=0)
-                gs = out[head:].reshape(g, p + 2)
-                gs[present] += seg
-        flat = acc.ravel()
-        nz = np.flatnonzero(flat)
-        yield pd.DataFrame({"cell": nz.astype(np.int64), "value": flat[nz]})
-
-    sums = (
-        features.select("x", "y", group)
-        .mapInPandas(partial, "cell bigint, value double")
-        .groupBy("cell")
-        .agg(F.sum("value").alias("value"))
-        .toPandas()
-    )
-    flat = np.zeros(len(states) * cells)
-    flat[sums["cell"].to_numpy(dtype=np.int64)] = sums["value"].to_numpy(dtype=float)
-    out = []
-    for k in range(len(states)):
-        f = flat[k * cells : (k + 1) * cells]
-        gs = f[head:].reshape(g, p + 2)
-        out.append(
-            {
-                "xtwx": f[: p * p].reshape(p, p),
-                "xtr": f[p * p : p * p + p],
-                "loglik": f[p * p + p],
-                "n": int(round(f[p * p + p + 1])),
-                "cross": gs[:, :p],
-                "wsum": gs[:, p],
-                "rsum": gs[:, p + 1],
-            }
-        )
-    return out
-
-
-def _step(s: dict, idx: np.ndarray, u: np.ndarray, tau2: float | None):
-    """Newton direction (d_beta over idx, d_u) and the inverse Schur complement; tau2 None keeps u at zero."""
-    h = s["xtwx"][np.ix_(idx, idx)]
-    gb = s["xtr"][idx]
-    if tau2 is None:
-        schur = h
-        rhs = gb
-    else:
-        a = s["cross"][:, idx]
-        curv = s["wsum"] + 1.0 / tau2
-        gu = s["rsum"] - u / tau2
-        schur = h - (a / curv[:, None]).T @ a
-        rhs = gb - a.T @ (gu / curv)
-    d = np.sqrt(np.clip(np.diag(schur), 1e-300, None))
-    inv = np.linalg.inv(schur / d[:, None] / d[None, :]) / d[:, None] / d[None, :]
-    db = inv @ rhs
-    if tau2 is None:
-        return db, np.zeros_like(u), inv
-    du = (gu - a @ db) / curv
-    return db, du, inv
-
-
-def _penalized(s: dict, u: np.ndarray, tau2: float | None) -> float:
-    return s["loglik"] - (0.0 if tau2 is None else float(u @ u) / (2.0 * tau2))
-
-
-def _laplace(s: dict, u: np.ndarray, tau2: float | None) -> float:
-    if tau2 is None:
-        return s["loglik"]
-    return s["loglik"] - float(u @ u) / (2.0 * tau2) - 0.5 * float(np.sum(np.log1p(tau2 * s["wsum"])))
-
-
-def _modes(features, group, ids, idx, starts, taus) -> tuple[list[dict], int]:
-    """Joint modes for several fixed tau^2 values (None: no random intercept), Newton steps in lockstep.
-
-    A step that lowers the penalized log-likelihood is halved and retried in
-    the next pass.
-    """
-    cur = [{"beta": b.copy(), "u": u.copy(), "scale": 1.0, "done": False} for b, u in starts]
-    for c, s in zip(cur, newton_sums(features, group, ids, [(c["beta"], c["u"]) for c in cur])):
-        c["s"] = s
-    for c, t in zip(cur, taus):
-        c["pen"] = _penalized(c["s"], c["u"], t)
-    passes = 1
-    while passes < MAX_STEPS:
-        trial = {}
-        for k, c in enumerate(cur):
-            if c["done"]:
-                continue
-            db, du, c["inv"] = _step(c["s"], idx, c["u"], taus[k])
-            if max(np.max(np.abs(db)), np.max(np.abs(du)) if len(du) else 0.0) < STEP_TOL:
-                c["done"] = True
-                continue
-            nb = c["beta"].copy()
-            nb[idx] += c["scale"] * db
-            trial[k] = (nb, c["u"] + c["scale"] * du)
-        if not trial:
-            break
-        results = newton_sums(features, group, ids, list(trial.values()))
-        passes += 1
-        for (k, (nb, nu)), s in zip(trial.items(), results):
-            c = cur[k]
-            npen = _penalized(s, nu, taus[k])
-            if npen >= c["pen"] - 1e-9 * abs(c["pen"]) or c["scale"] < 1e-4:
-                c.update(beta=nb, u=nu, s=s, pen=npen, scale=1.0)
-            else:
-                c["scale"] /= 2.0
-    for k, c in enumerate(cur):
-        if "inv" not in c or not c["done"]:
-            _, _, c["inv"] = _step(c["s"], idx, c["u"], taus[k])
-        c["laplace"] = _laplace(c["s"], c["u"], taus[k])
-        c["tau2"] = 0.0 if taus[k] is None else taus[k]
-    return cur, passes
+def _laplace(m: Mode) -> float:
+    return m.penalized(0.0) - 0.5 * float(np.sum(np.log1p(m.tau**2 * m.sums.weight)))
 
 
 def fit_logistic_mixed(features: DataFrame, design: Design, random_intercept: bool = True, grid: int = 7) -> LogisticFit:
-    """Fit rows with ``x`` (array), ``y`` (0/1) and the group column; ``features`` should be materialized.
+    """Fit rows with ``x`` (array), ``y`` (0/1) and the group column; ``features`` are read twice.
 
     log tau is searched on three nested grids of ``grid`` points, each solved in
     lockstep and warm started from the nearest earlier solution, and then by
@@ -226,67 +81,63 @@ def fit_logistic_mixed(features: DataFrame, design: Design, random_intercept: bo
     group = design.spec.group
     terms = design.terms
     p = len(terms)
-    spark = features.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if features.rdd.getNumPartitions() < cores:
-        # Every Newton step is CPU work on the rows: spread a small frame over all cores once.
-        features = materialize(features.repartition(cores))
     ids = group_ids(features, group)
     g = len(ids)
-    zero = (np.zeros(p), np.zeros(g))
-    first = newton_sums(features, group, ids, [zero])[0]
-    idx = np.flatnonzero(estimable(first["xtwx"]))
-
+    blocks = in_blocks(features, group, ids, np.zeros(p), np.ones(p))
+    first = blocks.sums([(np.zeros(p), np.zeros(g))], [True])[0]
+    idx = np.flatnonzero(estimable(first.hessian))
+    total = 1
+
+    def solve(starts: list[Mode], taus: list[float]) -> list[Mode]:
+        nonlocal total
+        found, passes = find_modes(blocks, starts, taus, idx, 0.0, STEP_TOL, MAX_STEPS)
+        total += passes
+        return found
+
+    zero = Mode(0.0, np.zeros(p), np.zeros(g), first, first)
     points = np.linspace(np.log(0.02), np.log(4.0), grid) if random_intercept and g > 1 else np.array([])
-    taus = [None] + [float(np.exp(2 * x)) for x in points]
-    found, total = _modes(features, group, ids, idx, [zero] * len(taus), taus)
-    solved = list(zip([None, *points], found))
+    # One mode is found from zero, all others from there.
+    start = solve([zero], [float(np.exp(points[grid // 2])) if len(points) else 0.0])[0]
+    found = solve([start] * (len(points) + 1), [0.0, *np.exp(points).tolist()])
+    plain, solved = found[0], list(zip(points, found[1:]))
     width = points[1] - points[0] if len(points) > 1 else 0.0
     for _ in range(2 if len(points) > 1 else 0):
-        best_x = max((x for x in solved if x[0] is not None), key=lambda x: x[1]["laplace"])[0]
+        best_x = max(solved, key=lambda v: _laplace(v[1]))[0]
         new = np.linspace(best_x - width, best_x + width, grid)
         width = new[1] - new[0]
-        starts = []
-        for x in new:
-            near = min((v for v in solved if v[0] is not None), key=lambda v: abs(v[0] - x))[1]
-            starts.append((near["beta"], near["u"]))
-        more, k = _modes(features, group, ids, idx, starts, [float(np.exp(2 * x)) for x in new])
-        total += k
-        solved += list(zip(new, more))
+        starts = [min(solved, key=lambda v: abs(v[0] - x))[1] for x in new]
+        solved += list(zip(new, solve(starts, np.exp(new).tolist())))
     for _ in range(10 if len(points) > 1 else 0):
-        line = sorted(((x, c) for x, c in solved if x is not None), key=lambda v: v[0])
-        at = max(range(len(line)), key=lambda i: line[i][1]["laplace"])
+        line = sorted(solved, key=lambda v: v[0])
+        at = max(range(len(line)), key=lambda i: _laplace(line[i][1]))
         if not 0 < at < len(line) - 1:
             break  # the maximum lies at the edge of the searched range
-        (a, fa), (b, fb), (c, fc) = ((x, s["laplace"]) for x, s in line[at - 1 : at + 2])
+        (a, fa), (b, fb), (c, fc) = ((x, _laplace(m)) for x, m in line[at - 1 : at + 2])
         bend = (b - a) * (fb - fc) - (b - c) * (fb - fa)
         peak = b - 0.5 * ((b - a) ** 2 * (fb - fc) - (b - c) ** 2 * (fb - fa)) / bend if bend else b
         if abs(peak - b) < TAU_TOL:
             break
-        near = line[at][1]
-        more, k = _modes(features, group, ids, idx, [(near["beta"], near["u"])], [float(np.exp(2 * peak))])
-        total += k
-        solved.append((peak, more[0]))
-    best = max((v[1] for v in solved), key=lambda c: c["laplace"])
-    tau2, beta, u, s, inv = best["tau2"], best["beta"], best["u"], best["s"], best["inv"]
+        solved.append((peak, solve([line[at][1]], [float(np.exp(peak))])[0]))
+    best = with_curvature(blocks, [max([plain, *(m for _, m in solved)], key=_laplace)])[0]
+    beta, s, inv = best.b, best.sums, inverted(best.schur(idx, 0.0))
     est = np.full(p, np.nan)
     est[idx] = beta[idx]
     cov = np.full((p, p), np.nan)
     cov[np.ix_(idx, idx)] = inv
-    curv = s["wsum"] + (1.0 / tau2 if tau2 > 0 else np.inf)
+    curv = s.weight + (best.tau**-2 if best.tau else np.inf)
     return LogisticFit(
         list(terms),
         est,
         cov,
-        float(np.sqrt(tau2)),
-        float(s["loglik"]),
-        float(best["laplace"]),
-        s["n"],
+        best.tau,
+        float(s.loglik),
+        _laplace(best),
+        s.rows,
         len(idx),
         ids,
-        u,
+        best.u,
         curv,
-        s["cross"][:, idx],
-        total,
-        best["done"],
+        s.cross[:, idx],
+        total + 1,
+        best.converged,
     )
