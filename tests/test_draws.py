@@ -155,6 +155,12 @@ def test_replicated_group_means_match_row_by_row(spark):
         assert r["rows"] == n and r["mean"] == pytest.approx(mean, rel=1e-9)
 
 
+@pytest.mark.parametrize("row", [0, 5, 2**32 - 1, 2**32, 1000000638042])
+def test_row_generators_give_the_noise_of_their_seed_and_row(row):
+    want = np.random.default_rng([draws.DEFAULT_SEED, 1, row]).standard_normal(9)
+    assert (draws.row_generator(draws.DEFAULT_SEED, row).standard_normal(9) == want).all()
+
+
 def test_predictive_check_summarizes_replicates(spark):
     rng = np.random.default_rng(2)
     reps = [("g", "a", d, float(v)) for d, v in enumerate(rng.normal(10, 2, 999))]

@@ -34,6 +34,8 @@ from tractlens.operators.quantiles import exact_quantiles
 DEFAULT_DRAWS = 50000
 DEFAULT_SEED = 20221231
 DRAWS_PER_TASK = 5000
+#: Rows and draws whose replicated values a task works on at a time.
+TILE = (64, 500)
 
 
 @dataclass
@@ -292,6 +294,17 @@ def waic(features: DataFrame, post: Posterior, group: str = "npa_id") -> DataFra
     )
 
 
+def _words(n: int) -> list[int]:
+    """The 32-bit words of a number, lowest first."""
+    return [n >> k & 0xFFFFFFFF for k in range(0, max(n.bit_length(), 1), 32)]
+
+
+def row_generator(seed: int, row: int) -> np.random.Generator:
+    """The generator ``np.random.default_rng([seed, 1, row])``, made in half the time."""
+    entropy = np.array([*_words(seed), 1, *_words(row)], dtype=np.uint32)
+    return np.random.Generator(np.random.PCG64(np.random.SeedSequence(entropy)))
+
+
 def replicate_group_means(
     rows: DataFrame,
     post: Posterior,
@@ -317,56 +330,59 @@ def replicate_group_means(
         F.col(row_id).cast("long").alias("_id"),
         *([F.col(group)] if post.mixed else []),
         "x",
-        *[F.coalesce(c.cast("string"), F.lit("NA")).alias(f"_g{k}") for k, c in enumerate(groupings.values())],
+        F.array(*[F.coalesce(c.cast("string"), F.lit("NA")) for c in groupings.values()]).alias("_labels"),
     )
     shared = rows.sparkSession.sparkContext.broadcast(post)
-    block = 512
 
     def partial(batches):
         p = shared.value
-        betas = np.empty((n_draws, int(p.keep.sum())))
-        sig = np.empty(n_draws)
-        us = None
-        for d in range(n_draws):
-            s, b, u = p.draw(d, seed)
-            sig[d] = s
-            betas[d] = b[p.keep]
-            if u is not None:
-                if us is None:
-                    us = np.empty((n_draws, len(u)))
-                us[d] = u
-        pos = {g: i for i, g in enumerate(p.group_ids)} if p.mixed else None
-        sums: dict[tuple[int, str], list] = {}
+        drawn = [p.draw(d, seed) for d in range(n_draws)]
+        sig = np.array([s for s, _, _ in drawn])
+        betas = np.array([b[p.keep] for _, b, _ in drawn]).T.copy()
+        us = np.array([u for _, _, u in drawn]).T.copy() if p.mixed else None
+        del drawn
+        pos = pd.Index(p.group_ids) if p.mixed else None
+        # A tile of rows and draws at a time, in the same memory, so that all it needs stays in the processor's cache.
+        tiles = [slice(d, min(d + TILE[1], n_draws)) for d in range(0, n_draws, TILE[1])]
+        betas, value, noise = [betas[:, t].copy() for t in tiles], np.empty(TILE), np.empty(TILE)
+        sums: dict[tuple[str, ...], list] = {}  # by all labels of a row
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             x = np.vstack(pdf["x"].to_numpy())[:, p.keep]
-            ids = pdf["_id"].to_numpy()
-            gi = None if pos is None else np.array([pos[g] for g in pdf[group].to_numpy()])
-            labels = [pdf[f"_g{k}"].to_numpy() for k in range(len(names))]
-            for a in range(0, len(ids), block):
-                eta = x[a : a + block] @ betas.T
+            ids = pdf["_id"].tolist()
+            gi = None if pos is None else pos.get_indexer(pdf[group])
+            for labels, at in pdf.groupby(pdf["_labels"].map(tuple)).indices.items():
+                acc = sums.setdefault(labels, [np.zeros(n_draws), 0])
+                acc[1] += len(at)
                 if gi is not None:
-                    eta += us[:, gi[a : a + block]].T
-                gens = [np.random.default_rng([seed, 1, int(i)]) for i in ids[a : a + block]]
-                if outcome == "bernoulli":
-                    noise = np.vstack([g.random(n_draws) for g in gens])
-                    rep = (noise < 1.0 / (1.0 + np.exp(-eta))).astype(float)
-                else:
-                    noise = np.vstack([g.standard_normal(n_draws) for g in gens])
-                    rep = eta + noise * sig[None, :]
-                    if to_scale is not None:
-                        rep = to_scale(rep)
-                for k in range(len(names)):
-                    lk = labels[k][a : a + block]
-                    for value in np.unique(lk):
-                        m = lk == value
-                        acc = sums.setdefault((k, value), [np.zeros(n_draws), 0])
-                        acc[0] += rep[m].sum(axis=0)
-                        acc[1] += int(m.sum())
-        out = []
-        for (k, value), (total, count) in sums.items():
-            out.append(pd.DataFrame({"grouping": names[k], "group_label": value, "draw": np.arange(n_draws), "total": total, "rows": count}))
+                    at = at[np.argsort(gi[at], kind="stable")]
+                for a in range(0, len(at), TILE[0]):
+                    some = at[a : a + TILE[0]]
+                    generators = [row_generator(seed, ids[i]) for i in some]
+                    xs = x[some]
+                    for t, b in zip(tiles, betas):
+                        rep, own = (v.ravel()[: len(some) * b.shape[1]].reshape(len(some), -1) for v in (value, noise))
+                        np.matmul(xs, b, out=rep)
+                        if gi is not None:
+                            rep += us[gi[some], t]
+                        if outcome == "bernoulli":
+                            for rng, row in zip(generators, own):
+                                rng.random(out=row)
+                            np.exp(np.negative(rep, out=rep), out=rep)
+                            rep += 1.0
+                            acc[0][t] += (own < np.reciprocal(rep, out=rep)).sum(axis=0)
+                        else:
+                            for rng, row in zip(generators, own):
+                                rng.standard_normal(out=row)
+                            own *= sig[t]
+                            rep += own
+                            acc[0][t] += (rep if to_scale is None else to_scale(rep)).sum(axis=0)
+        out = [
+            pd.DataFrame({"grouping": name, "group_label": label, "draw": np.arange(n_draws), "total": total, "rows": count})
+            for labels, (total, count) in sums.items()
+            for name, label in zip(names, labels)
+        ]
         if out:
             yield pd.concat(out, ignore_index=True)
 
