@@ -161,6 +161,20 @@ def test_row_generators_give_the_noise_of_their_seed_and_row(row):
     assert (draws.row_generator(draws.DEFAULT_SEED, row).standard_normal(9) == want).all()
 
 
+def test_replicated_shares_match_row_by_row(spark):
+    from pyspark.sql import functions as F
+
+    n, post = 150, draws.Posterior(["intercept", "a"], np.array([True, True]), np.array([0.2, -0.5]), np.eye(2) / 9, 1.0, 0, fixed_scale=True)
+    rows = spark.range(n).select(F.col("id").alias("deed_id"), F.array(F.lit(1.0), F.col("id") % 7 / 3.0).alias("x"))
+    got = draws.replicate_group_means(rows, post, {"half": F.col("deed_id") % 2}, 700, "bernoulli").toPandas()
+    betas = np.array([post.draw(d, draws.DEFAULT_SEED)[1] for d in range(700)])
+    chance = 1 / (1 + np.exp(-np.column_stack([np.ones(n), np.arange(n) % 7 / 3]) @ betas.T))
+    sold = np.array([np.random.default_rng([draws.DEFAULT_SEED, 1, i]).random(700) for i in range(n)]) < chance
+    for half in (0, 1):
+        own = got[got["group_label"] == str(half)].sort_values("draw")
+        assert (own["rows"] == n / 2).all() and own["mean"].to_numpy() == pytest.approx(sold[half::2].mean(axis=0))
+
+
 def test_predictive_check_summarizes_replicates(spark):
     rng = np.random.default_rng(2)
     reps = [("g", "a", d, float(v)) for d, v in enumerate(rng.normal(10, 2, 999))]
