@@ -1,6 +1,7 @@
 """Operators on small rows built here, including odd rows, checked against brute force."""
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from tractlens import schemas
 from tractlens.functions import labels, targets
 from tractlens.models import contrasts, design
 from tractlens.operators import current, describe, linkage, parties, quantiles, regions, shares
+from tractlens.plans import inputs
 
 
 def test_exact_quantiles_match_numpy_with_hot_group_ties_and_nulls(spark):
@@ -35,6 +37,31 @@ def test_exact_quantiles_global_group(spark):
     assert row["lo"] == pytest.approx(1.075) and row["hi"] == pytest.approx(9.475)
 
 
+@pytest.fixture
+def large_tables(spark):
+    """Joins are planned as for tables too large to broadcast."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    yield
+    spark.conf.set(threshold, before)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_exact_quantiles_do_not_shuffle_the_values(spark, large_tables):
+    df = spark.range(1000).selectExpr("id % 3 AS g", "CAST(id AS DOUBLE) AS v")
+    plan = plan_of(quantiles.exact_quantiles(df, ["g"], "v", [0.5]))
+    assert re.search(r"BroadcastHashJoin \[g#\d+L\], \[g#\d+L\], Inner, BuildRight", plan)
+
+
+def test_sales_with_chains_are_shuffled_once_by_parcel(spark, data_root, large_tables):
+    plan = plan_of(inputs.analysis_with_chains(spark, f"{data_root}/sf0.001"))
+    assert len(re.findall(r"Exchange hashpartitioning\(parcel_id", plan)) == 2  # the sales with their assessments, and the parcels
+
+
 def test_approx_quantiles_are_values_within_rank_error(spark):
     vals = list(range(1, 20001))
     df = spark.createDataFrame([("a", float(v)) for v in vals], "g string, v double")
