@@ -119,6 +119,22 @@ def test_stored_models_are_not_fitted_again(spark, folder, store, summary, monke
     assert back.agg(F.sum("estimate")).first()[0] == pytest.approx(summary["estimate"].sum(), rel=1e-4)
 
 
+def test_sales_of_all_cohorts_are_prepared_in_one_pass(spark, folder, store, summary, monkeypatch):
+    passes, plain = [], inputs.analysis
+    monkeypatch.setattr(inputs, "analysis", lambda *given: passes.append(given) or plain(*given))
+    grid.fit_missing_models(spark, folder, store)
+    assert len(passes) == 1
+
+
+def test_rows_expand_to_what_spark_encodes(spark):
+    spec = solver.WideSpec(numeric_columns=("a", "b"), factor_columns=("sale_year",), product_columns=(("a", "b"),))
+    values = [(1.5, 2.0, 2019, "White", "iBuyer"), (0.0, -1.0, 2020, "Black/African American", "Other"), (3.0, 4.0, 2021, "White", "Other")]
+    rows = spark.createDataFrame(values, f"a double, b double, sale_year int, {spec.race_col} string, {spec.type_col} string")
+    des = design.build_design(rows, spec)
+    got = rows.select(des.encode().alias("x"), F.array("a", "b").alias("n"), des.places().alias("p")).toPandas()
+    assert np.array_equal(des.expand(np.stack(got["n"]), np.stack(got["p"])), np.stack(got["x"]))
+
+
 def test_undetermined_contrasts_are_null():
     x = np.column_stack([np.ones(6), [0, 0, 0, 1, 1, 1], [0, 0, 0, 1, 1, 1], [0, 1, 0, 1, 0, 1]]).astype(float)
     y = np.arange(6.0)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -240,6 +241,23 @@ class Design:
                 parts.append(((rv == rl) & (tv == tl)).cast("double"))
         return F.array(*parts)
 
+    def places(self) -> Column:
+        """Array with the place of each factor's value among its levels, from 1."""
+        return F.array(*(F.array_position(F.array(*map(F.lit, self.levels[f])), F.col(f).cast("string")) for f in self.spec.factors))
+
+    def expand(self, numeric: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """What ``encode`` gives, as a matrix, from the numeric columns and ``places`` of many rows."""
+        spec, n = self.spec, len(numeric)
+        held = {f: {lvl: at == i for i, lvl in enumerate(self.levels[f], 1) if lvl != self.bases[f]} for f, at in zip(spec.factors, places.T)}
+        at = {c: i for i, c in enumerate(spec.numeric)}
+        columns = [np.ones(n), *numeric.T, *(numeric[:, at[a]] * numeric[:, at[b]] for a, b in spec.products)]
+        columns += [v for f in spec.factors for v in held[f].values()]
+        columns += [r & t for r in held[spec.race_col].values() for t in held[spec.type_col].values()]
+        out = np.empty((n, len(columns)))
+        for i, column in enumerate(columns):
+            out[:, i] = column
+        return out
+
 
 def build_design(frame: DataFrame, spec: ModelSpec) -> Design:
     """Discover factor levels present in ``frame`` and fix the base levels.

@@ -27,6 +27,10 @@ from tractlens.models.design import Design, ModelSpec
 from tractlens.models.sums import sum_arrays
 
 
+#: Columns averaged in one pass; Spark compiles no code for aggregates of many more.
+AVERAGES = 40
+
+
 @dataclass(frozen=True)
 class WideSpec(ModelSpec):
     """All columns that any model of a grid may use."""
@@ -90,45 +94,45 @@ class Sums:
         return gram, (self.groups[some], n[some], by_group[np.ix_(some, at)], by_group[some, y]), at
 
 
-def present(c: str) -> Column:
-    return F.col(f"`{c}`").isNotNull() & ~F.isnan(F.col(f"`{c}`").cast("double"))
-
-
 def pattern_sums(frame: DataFrame, design: Design, sets: dict[str, tuple[str, ...]], targets: dict[str, Column]) -> Sums:
     """Sum ``frame`` by pattern. Every set is present where all its numeric columns are; labels always are."""
     spec = design.spec
     values = {**{c: F.col(f"`{c}`") for c in spec.numeric}, **targets}
-    means = frame.select(*[F.avg(v).alias(f"m{i}") for i, v in enumerate(values.values())]).first()
+    averages = [F.avg(v).alias(f"m{i}") for i, v in enumerate(values.values())]
+    means = [m for i in range(0, len(averages), AVERAGES) for m in frame.select(*averages[i : i + AVERAGES]).first()]
     centers = {c: m or 0.0 for c, m in zip(values, means)}
     groups = np.array(sorted(r[0] for r in frame.select(spec.group).distinct().collect()))
-    has = [F.lit(True) if not (own := [c for c in cols if c in spec.numeric]) else _all(present(c) for c in own) for cols in sets.values()]
-    has += [v.isNotNull() for v in targets.values()]
-    pattern = sum((F.when(h, 1 << i).otherwise(0) for i, h in enumerate(has)), F.lit(0))
-    centred = frame.withColumns({f"_{t}": F.coalesce(v - centers[t], F.lit(0.0)) for t, v in targets.items()} | {"_pattern": pattern})
-    centred = centred.withColumns({c: F.when(present(c), F.col(f"`{c}`") - centers[c]).otherwise(0.0) for c in spec.numeric})
-    rows = centred.select(F.col("_pattern").alias("pattern"), F.col(spec.group).alias("g"), F.concat(design.encode(), F.array(*(f"_{t}" for t in targets))).alias("z"))
-    width = len(design.terms) + len(targets)
+    # Rows are centred and encoded in NumPy, many at a time.
+    raw = F.array(*(F.coalesce(v.cast("double"), F.lit(float("nan"))) for v in values.values()))
+    rows = frame.select(F.col(spec.group).alias("g"), raw.alias("values"), design.places().alias("places"))
+    width, k = len(design.terms) + len(targets), len(spec.numeric)
+    needs = [[spec.numeric.index(c) for c in cols if c in spec.numeric] for cols in sets.values()] + [[k + i] for i in range(len(targets))]
+    centre = np.array(list(centers.values()))
 
     def partial(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for key, part in batch.groupby("pattern"):
-                z = np.stack(part["z"].to_numpy())
+            if batch.empty:
+                continue
+            found = np.stack(batch["values"].to_numpy())
+            known = ~np.isnan(found)
+            patterns = sum(known[:, own].all(axis=1).astype(np.int64) << i for i, own in enumerate(needs))
+            found = np.where(known, found - centre, 0.0)
+            x = np.column_stack([design.expand(found[:, :k], np.stack(batch["places"].to_numpy())), found[:, k:]])
+            by_row = np.searchsorted(groups, batch["g"].to_numpy())
+            for key in np.unique(patterns):
+                part = np.flatnonzero(patterns == key)
+                part = part[np.argsort(by_row[part], kind="stable")]
+                z, at = x[part], by_row[part]
+                first = np.flatnonzero(np.diff(at, prepend=-1))
                 total = sums.setdefault(int(key), np.zeros(width * (width + len(groups))))
                 total[: width * width] += (z.T @ z).ravel()
-                np.add.at(total[width * width :].reshape(-1, width), np.searchsorted(groups, part["g"].to_numpy()), z)
+                total[width * width :].reshape(-1, width)[at[first]] += np.add.reduceat(z, first, axis=0)
         yield pd.DataFrame({"key": list(sums), "sums": list(sums.values())})
 
     return Sums(design, sets, tuple(targets), groups, centers, sum_arrays(rows.mapInPandas(partial, "key bigint, sums array<double>")))
 
 
-def _all(conditions: Iterable[Column]) -> Column:
-    out = F.lit(True)
-    for c in conditions:
-        out = out & c
-    return out
-
-
 def contrast(fit: linear.LinearFit, c: np.ndarray) -> tuple[float | None, float | None]:
     """Estimate and standard error of ``c'b``; nulls if the fitted rows do not determine it."""
     kept = ~np.isnan(fit.estimate)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tractlens.functions import targets
 from tractlens.models import design, grid
-from tractlens.operators import current
+from tractlens.operators import current, parties
 from tractlens.plans import inputs
 from tractlens.schemas import HOUSE_LABELS, HOUSE_NUMERIC
 from tractlens.session import checkpoint_dir, complete_tables, materialize
@@ -52,11 +53,26 @@ def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return last.groupBy("npa").pivot("name", [*design.NEIGHBORHOOD_FEATURES, *design.DEMOGRAPHIC_FEATURES]).agg(F.first("value"))
 
 
-def cohort_frame(spark: SparkSession, data_dir: str, spec: grid.WideSpec) -> DataFrame:
-    """Rows of a cohort with every column that a model of the grid may use."""
+def own_columns(spec: grid.WideSpec) -> list[str]:
+    """Columns of a cohort's sales that some model of the grid may use."""
     columns = {*spec.numeric, *spec.factors} - {*design.NEIGHBORHOOD_FEATURES, *design.DEMOGRAPHIC_FEATURES}
-    rows = inputs.cohort_rows(spark, data_dir, spec.cohort).select("deed_id", "npa_id", *sorted(columns | {"profit", "sale_price"}))
-    return materialize(rows.join(latest_features(spark, data_dir), F.col("npa_id") == F.col("npa"), "left").drop("npa"))
+    return ["deed_id", "npa_id", *sorted(columns | {"profit", "sale_price"})]
+
+
+def prepared(spark: SparkSession, data_dir: str, specs: Iterable[grid.WideSpec]) -> tuple[DataFrame, DataFrame]:
+    """The sales that the cohorts are taken from, prepared in one pass, and the features of all neighborhoods; each is written once."""
+    sides = ["entity_type_coarse_seller", "entity_type_coarse_buyer"]
+    columns = dict.fromkeys(sides + [c for spec in specs for c in own_columns(spec)])
+    sales = inputs.analysis(spark, data_dir).where(" or ".join(f"{c} = '{parties.PERSONAL}'" for c in sides))
+    return materialize(sales.select(*columns)), materialize(latest_features(spark, data_dir))
+
+
+def cohort_frame(spark: SparkSession, data_dir: str, spec: grid.WideSpec, tables_: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Rows of a cohort with every column that a model of the grid may use, from ``prepared`` tables if given."""
+    sales, features = tables_ or prepared(spark, data_dir, [spec])
+    rows = inputs.SALE_COHORTS[spec.cohort](sales).select(*own_columns(spec))
+    # Shuffled by neighborhood, the sales of a large one would all go to one task.
+    return rows.join(F.broadcast(features), F.col("npa_id") == F.col("npa"), "left").drop("npa")
 
 
 def cohort_sums(frame: DataFrame, spec: grid.WideSpec) -> grid.Sums:
@@ -87,9 +103,10 @@ def stored_fits(spark: SparkSession, store: str) -> DataFrame | None:
 def fit_missing_models(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
     """Every model of the grid for the given data: stored fits, after those still missing were fitted and stored."""
     wanted = None
-    for cohort in COHORTS:
-        spec = wide_spec(cohort)
-        frame = cohort_frame(spark, data_dir, spec)
+    specs = {cohort: wide_spec(cohort) for cohort in COHORTS}
+    both = prepared(spark, data_dir, specs.values())
+    for cohort, spec in specs.items():
+        frame = cohort_frame(spark, data_dir, spec, both)
         columns = sorted(frame.columns)
         count, hashed = frame.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()
         key = f"{cohort}-{count}-{hashed or 0}"
